@@ -108,7 +108,8 @@ def scd2(
     else:
         run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         kept = kept.withColumn(START_AT, F.max(F.when(F.col("__opens"), F.col(sequence))).over(run))
-        versions = kept.filter(F.coalesce(F.lead("__opens").over(w), F.lit(True)))
+        kept = kept.withColumn("__closes", F.coalesce(F.lead("__opens").over(w), F.lit(True)))
+        versions = kept.filter("__closes").drop("__closes")
     versions = versions.withColumn(END_AT, F.lead(START_AT).over(w))
     return versions.drop("__next_seq", "__opens", *exclude)
 
