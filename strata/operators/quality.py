@@ -23,10 +23,11 @@ DEFAULT_RULE_NAME = "quality_check"
 class ExpectationFailed(RuntimeError):
     """A FAIL rule had violating rows; nothing was published."""
 
-    def __init__(self, rule: str, failed: int):
+    def __init__(self, rule: str, failed: int, counts: list | None = None):
         super().__init__(f"expectation {rule} failed on {failed} rows")
         self.rule = rule
         self.failed = failed
+        self.counts = counts or []
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ class CheckedFrame:
             self._precounted = _counts_from(flagged.agg(*_metric_exprs(rules)).first().asDict(), rules)
             for rname, action, _, failed in self._precounted:
                 if action == FAIL and failed:
-                    raise ExpectationFailed(rname, failed)
+                    raise ExpectationFailed(rname, failed, self._precounted)
             observed = flagged
             self._obs = None
         else:
