@@ -60,7 +60,8 @@ class LandingZone:
         return df if feed is None else df.filter(F.col("feed") == feed)
 
     def lines(self, feed: str) -> DataFrame:
-        return self.table(FEED_LINES[feed])
+        """Landed lines of a feed: the table named in ``FEED_LINES``, else ``<feed>_feed``."""
+        return self.table(FEED_LINES.get(feed, f"{feed}_feed"))
 
     def frozen_columns(self, feed: str, files: DataFrame | None = None) -> list[str]:
         """Header columns of the feed's first file by landing time, then ``file_path``.
