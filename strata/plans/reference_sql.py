@@ -290,3 +290,345 @@ WITHOUT_STAMP = {
     "dim_customers": DIM_CUSTOMERS_SQL,
     "fact_sales": FACT_SALES_SQL,
 }
+
+
+# -- further reference queries ------------------------------------------------------------
+
+_PRODUCT_LATEST = """
+product_latest AS (
+  SELECT product_id, product_key, product_name, category, product_line, unit_cost, start_date FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY product_id ORDER BY f.file_time DESC,
+        product_key DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST,
+        product_line DESC NULLS LAST, unit_cost DESC NULLS LAST, start_date DESC NULLS LAST) AS rn
+    FROM product_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'products'
+  ) WHERE rn = 1
+),
+dim_products AS (
+  SELECT * FROM (
+    SELECT """ + _f(_INT, "trim(product_id, ' ')") + """ AS product_id, product_key, trim(product_name, ' ') AS product_name,
+           category, nullif(trim(product_line, ' '), '') AS product_line, """ + _f(_MONEY, "unit_cost") + """ AS unit_cost,
+           """ + _f(_ISO, "start_date") + """ AS start_date
+    FROM product_latest
+  ) WHERE product_id IS NOT NULL
+)"""
+
+FACT_TWO_DIMS_ROWS = f"""
+{DIM_CUSTOMERS_ROWS},
+{SALES_CLEAN.strip()},
+{_PRODUCT_LATEST.strip()},
+fact2 AS (
+  SELECT s.order_id AS sale_id, s.line_item_id, s.customer_id, s.product_key, p.category, p.unit_cost,
+         s.order_date, s.quantity, s.amount
+  FROM sales_latest s JOIN dim d ON s.customer_id = d.customer_id
+  LEFT JOIN dim_products p ON s.product_key = p.product_key
+)"""
+
+FACT_SALES_TWO_DIMS_SQL = FACT_TWO_DIMS_ROWS + "\nSELECT * FROM fact2\n"
+
+DIM_PRODUCTS_SQL = "WITH " + _PRODUCT_LATEST.strip() + "\nSELECT * FROM dim_products\n"
+
+SALES_BY_MONTH_CATEGORY_SQL = FACT_TWO_DIMS_ROWS + """
+SELECT date_trunc('month', order_date)::DATE AS order_month, category, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(amount) AS DECIMAL(20,2)) AS amount,
+       count(DISTINCT customer_id) AS customers
+FROM fact2 GROUP BY ALL
+"""
+
+PRODUCT_RANK_IN_CATEGORY_SQL = FACT_TWO_DIMS_ROWS + """
+, per AS (SELECT category, product_key, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+                 CAST(sum(amount) AS DECIMAL(20,2)) AS amount
+          FROM fact2 WHERE category IS NOT NULL GROUP BY ALL)
+SELECT category, position, product_key, quantity, amount FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY quantity DESC, product_key) AS INTEGER) AS position
+  FROM per
+) WHERE position <= 3
+"""
+
+PRODUCT_COST_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT l.product_key, {_f(_ISO, "l.start_date")} AS valid_from, {_f(_MONEY, "l.unit_cost")} AS unit_cost,
+         trim(l.product_name, ' ') AS product_name, l.category, f.file_time
+  FROM product_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'products'
+),
+k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_key, valid_from ORDER BY file_time DESC,
+        unit_cost DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST) AS rn
+    FROM c WHERE product_key IS NOT NULL AND valid_from IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT product_key, valid_from, lead(valid_from) OVER (PARTITION BY product_key ORDER BY valid_from) AS valid_to,
+       unit_cost, product_name, category
+FROM k
+"""
+
+SALES_COST_AT_ORDER_DATE_SQL = f"""
+WITH {SALES_CLEAN.strip()},
+ph AS ({PRODUCT_COST_HISTORY_SQL.replace(chr(10) + 'WITH c AS', 'WITH c AS', 1)})
+SELECT s.order_id, s.line_item_id, s.product_key, s.order_date, p.valid_from, p.unit_cost,
+       CAST(s.amount - p.unit_cost * s.quantity AS DECIMAL(22,2)) AS margin
+FROM sales_latest s LEFT JOIN ph p ON s.product_key = p.product_key AND p.valid_from <= s.order_date
+     AND (p.valid_to IS NULL OR s.order_date < p.valid_to)
+"""
+
+SALES_CUSTOMER_VERSION_AT_ORDER_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("WHERE cst_id IS NOT NULL").strip()},
+{SALES_CLEAN.strip()}
+SELECT s.order_id, s.line_item_id, s.customer_id, h.__START_AT AS version_start,
+       h.cst_marital_status AS marital_status, h.cst_lastname AS last_name
+FROM sales_latest s LEFT JOIN crm_history h ON h.cst_id = s.customer_id
+     AND h.__START_AT <= CAST(s.order_date AS TIMESTAMPTZ)
+     AND (h.__END_AT IS NULL OR CAST(s.order_date AS TIMESTAMPTZ) < h.__END_AT)
+"""
+
+CDC_DEDUP_SQL = f"""
+WITH {SALES_CLEAN.strip()}
+SELECT order_id, line_item_id, sequence_time, product_key, customer_id, order_date, quantity, amount, op, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id, sequence_time ORDER BY {_SALES_DESC}) AS rn,
+         count(*) OVER (PARTITION BY order_id, line_item_id, sequence_time) AS copies
+  FROM sales_clean
+) WHERE rn = 1
+"""
+
+SCD2_AUDIT_VIEW_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("WHERE cst_id IS NOT NULL").strip()}
+SELECT cst_id, cst_key, cst_marital_status, cst_lastname, __START_AT AS valid_from, __END_AT AS valid_to,
+       __END_AT IS NULL AS is_current
+FROM crm_history
+"""
+
+ORPHAN_SALES_SQL = f"""
+{DIM_CUSTOMERS_ROWS},
+{SALES_CLEAN.strip()}
+SELECT order_id, line_item_id, customer_id,
+       CASE WHEN customer_id IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason, amount
+FROM sales_latest s WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.customer_id = s.customer_id)
+"""
+
+CUSTOMERS_WITH_SALES_SQL = f"""
+{DIM_CUSTOMERS_ROWS},
+{SALES_CLEAN.strip()}
+SELECT customer_id, customer_number,
+       EXISTS (SELECT 1 FROM sales_latest s WHERE s.customer_id = d.customer_id) AS has_sales
+FROM dim d
+"""
+
+NULL_PROFILE_SQL = DIM_CUSTOMERS_ROWS + """
+SELECT column_name, total, non_null, total - non_null AS nulls FROM (
+  UNPIVOT (SELECT count(*) AS total, count(customer_id) AS customer_id, count(customer_number) AS customer_number,
+                  count(first_name) AS first_name, count(last_name) AS last_name, count(marital_status) AS marital_status,
+                  count(gender) AS gender, count(birth_date) AS birth_date, count(created_date) AS created_date FROM dim)
+  ON customer_id, customer_number, first_name, last_name, marital_status, gender, birth_date, created_date
+  INTO NAME column_name VALUE non_null
+)
+"""
+
+LAYER_RECONCILIATION_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("").strip()},
+{ERP_CLEAN.strip()},
+dim AS (
+  SELECT c.cst_id FROM (SELECT * FROM crm_history WHERE __END_AT IS NULL) c
+  LEFT JOIN (SELECT * FROM erp_history WHERE __END_AT IS NULL) e ON e.cid = c.cst_key
+  WHERE c.cst_id IS NOT NULL
+)
+SELECT 'Silver CRM Customers' AS source, count(*) AS record_count FROM crm_history WHERE __END_AT IS NULL
+UNION ALL SELECT 'Gold Dim Customers', count(*) FROM dim
+"""
+
+RECENT_CUSTOMERS_TOP20_SQL = DIM_CUSTOMERS_ROWS + """
+SELECT customer_id, first_name, last_name, created_date, CAST(DATE '2026-06-30' - created_date AS INTEGER) AS days_since_created
+FROM dim WHERE created_date IS NOT NULL ORDER BY created_date DESC, customer_id LIMIT 20
+"""
+
+CUSTOMER_ORDER_SPAN_SQL = FACT_SALES_SQL.replace(
+    "\nSELECT s.order_id AS sale_id", "\n, fact AS (SELECT s.order_id AS sale_id", 1
+) + """)
+SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order, count(DISTINCT sale_id) AS orders,
+       count(*) AS lines, CAST(sum(amount) AS DECIMAL(20,2)) AS amount,
+       CAST(max(order_date) - min(order_date) AS INTEGER) AS active_days
+FROM fact GROUP BY customer_id
+"""
+
+REVENUE_BY_SEGMENT_MONTH_SQL = FACT_SALES_SQL.replace(
+    "\nSELECT s.order_id AS sale_id", "\n, fact AS (SELECT d.gender, d.marital_status, s.order_id AS sale_id", 1
+) + """)
+, per AS (SELECT date_trunc('month', order_date)::DATE AS order_month, gender, marital_status, customer_id,
+                 count(*) AS n, sum(amount) AS amt FROM fact GROUP BY ALL)
+SELECT order_month, gender, marital_status, CAST(sum(n) AS BIGINT) AS lines, CAST(sum(amt) AS DECIMAL(20,2)) AS revenue,
+       count(*) AS buyers, max(n) / sum(n) AS hot_share
+FROM per GROUP BY ALL
+"""
+
+CUSTOMER_MATCH_FULL_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("WHERE cst_id IS NOT NULL").strip()},
+{ERP_CLEAN.strip()},
+j AS (
+  SELECT c.cst_key, e.cid, e.birthday
+  FROM (SELECT cst_key FROM crm_history WHERE __END_AT IS NULL AND cst_key IS NOT NULL) c
+  FULL JOIN (SELECT cid, birthday FROM erp_history WHERE __END_AT IS NULL) e ON e.cid = c.cst_key
+)
+SELECT CASE WHEN cst_key IS NOT NULL AND cid IS NOT NULL THEN 'both' WHEN cst_key IS NOT NULL THEN 'crm_only'
+            ELSE 'erp_only' END AS match,
+       count(*) AS customers, count(birthday) AS with_birthday
+FROM j GROUP BY ALL
+"""
+
+CUSTOMER_KEY_NORMALISE_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("").strip()},
+{ERP_CLEAN.strip()},
+keys AS (SELECT DISTINCT cst_key AS k FROM crm_history WHERE __END_AT IS NULL AND cst_key IS NOT NULL)
+SELECT CASE WHEN e.cid IN (SELECT k FROM keys) THEN 'plain' WHEN e.cid_no IN (SELECT k FROM keys) THEN 'prefixed'
+            ELSE 'unmatched' END AS cid_form, count(*) AS erp_customers
+FROM erp_history e WHERE e.__END_AT IS NULL GROUP BY ALL
+"""
+
+GENDER_SOURCE_PRECEDENCE_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("").strip()},
+{ERP_CLEAN.strip()}
+SELECT c.cst_gndr AS crm_gender, e.gender AS erp_gender,
+       CASE WHEN c.cst_gndr != 'n/a' THEN c.cst_gndr ELSE coalesce(e.gender, 'n/a') END AS gender, count(*) AS customers
+FROM (SELECT * FROM crm_history WHERE __END_AT IS NULL) c
+LEFT JOIN (SELECT * FROM erp_history WHERE __END_AT IS NULL) e ON e.cid = c.cst_key
+WHERE c.cst_id IS NOT NULL GROUP BY ALL
+"""
+
+UNPARSEABLE_VALUES_REPORT_SQL = f"""
+WITH cols AS (
+  SELECT 'crm_customer' AS feed, 'cst_id' AS column_name, cst_id AS v, {_f(_INT, "trim(cst_id, ' ')")} IS NOT NULL AS ok FROM crm_customer_feed
+  UNION ALL SELECT 'crm_customer', 'cst_create_date', cst_create_date, {_f(_US, "trim(cst_create_date, ' ')")} IS NOT NULL FROM crm_customer_feed
+  UNION ALL SELECT 'erp_customer', 'BDATE', BDATE, {_f(_ISO, "BDATE")} IS NOT NULL FROM erp_customer_feed
+  UNION ALL SELECT 'sales', 'sls_line_item_id', sls_line_item_id, {_f(_INT, "sls_line_item_id")} IS NOT NULL FROM sales_feed
+  UNION ALL SELECT 'sales', 'sls_quantity', sls_quantity, {_f(_INT, "sls_quantity")} IS NOT NULL FROM sales_feed
+  UNION ALL SELECT 'sales', 'sls_cust_id', sls_cust_id, {_f(_INT, "trim(sls_cust_id, ' ')")} IS NOT NULL FROM sales_feed
+  UNION ALL SELECT 'sales', 'sls_order_dt', sls_order_dt, {_f(_ISO, "sls_order_dt")} IS NOT NULL FROM sales_feed
+  UNION ALL SELECT 'sales', 'sls_ship_dt', sls_ship_dt, {_f(_ISO, "sls_ship_dt")} IS NOT NULL FROM sales_feed
+  UNION ALL SELECT 'sales', 'sls_price', sls_price, regexp_full_match(sls_price, '-?[0-9]{{1,8}}([.][0-9]{{1,2}})?') FROM sales_feed
+  UNION ALL SELECT 'sales', 'sls_sales', sls_sales, regexp_full_match(sls_sales, '-?[0-9]{{1,8}}([.][0-9]{{1,2}})?') FROM sales_feed
+)
+SELECT feed, column_name, count(*) AS lines, count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT coalesce(ok, false)) AS unparseable
+FROM cols GROUP BY ALL
+"""
+
+DERIVE_COLUMNS_SQL = f"""
+SELECT upper(trim(CID, ' ')) AS cid,
+       CASE upper(trim(GEN, ' ')) WHEN 'M' THEN 'Male' WHEN 'MALE' THEN 'Male' WHEN 'F' THEN 'Female' WHEN 'FEMALE' THEN 'Female' END AS gender,
+       file_path, {_f(_ISO, "BDATE")} AS birthday,
+       CASE WHEN CID IS NULL THEN NULL ELSE substr(upper(trim(CID, ' ')), 4) END AS cid_no
+FROM erp_customer_feed
+"""
+
+RENAME_COLUMNS_SQL = """
+SELECT sls_ord_num AS sale_ref, sls_line_item_id AS line_item_id, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt,
+       sls_quantity, sls_price, sls_sales, sls_op, file_path
+FROM sales_feed
+"""
+
+CONTROL_TABLE_UPDATE_SQL = """
+SELECT config_id, scd_type, CASE WHEN coalesce(scd_type = 2 AND is_active, false) THEN false ELSE is_active END AS is_active,
+       coalesce(scd_type = 2 AND is_active, false) AS changed
+FROM silver_config
+"""
+
+CONTROL_TABLE_DELETE_SQL = """
+SELECT config_id, target_gold_table, table_type FROM gold_config WHERE NOT coalesce(is_active = false, false)
+"""
+
+CONTROL_TABLE_APPEND_SQL = """
+SELECT config_id, target_silver_table, scd_type, is_active, layer FROM silver_config
+UNION ALL SELECT (SELECT max(config_id) + 1 FROM silver_config), 'dw.silver.products_history', 2, true, 'silver'
+"""
+
+_ACTIVE_FEED_LINES = """
+feed_lines AS (
+  SELECT 'crm_customer' AS feed, file_path, cst_key IS NULL AS dropped,
+         cst_email IS NOT NULL AND cst_key IS NOT NULL AS rescued FROM crm_customer_feed
+  UNION ALL SELECT 'erp_customer', file_path, CID IS NULL, false FROM erp_customer_feed
+  UNION ALL SELECT 'sales', file_path, sls_ord_num IS NULL, false FROM sales_feed
+  UNION ALL SELECT 'products', file_path, false, false FROM product_feed
+)"""
+
+BRONZE_NOT_NULL_GATE_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+lines AS (SELECT l.* FROM feed_lines l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = l.feed)
+SELECT b.table_name AS feed, b.data_quality_rules AS rule_column,
+       count(*) FILTER (WHERE NOT dropped) AS passed, count(*) FILTER (WHERE dropped) AS dropped
+FROM bronze_config b JOIN lines l ON l.feed = b.table_name WHERE b.is_active GROUP BY ALL
+"""
+
+FILE_INGEST_AUDIT_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+o AS (
+  SELECT f.*, EXISTS (SELECT 1 FROM landed_files g WHERE g.feed = f.feed AND g.landed_at < f.landed_at
+                      AND g.file_time > f.file_time) AS out_of_order
+  FROM landed_files f
+)
+SELECT o.file_path, o.feed, count(l.file_path) AS lines, count(*) FILTER (WHERE l.dropped) AS dropped,
+       count(*) FILTER (WHERE l.rescued) AS rescued,
+       (o.landed_at > o.file_time + INTERVAL 1 DAY OR o.out_of_order) AS late
+FROM o JOIN bronze_config b ON b.table_name = o.feed AND b.is_active
+LEFT JOIN feed_lines l ON l.file_path = o.file_path AND l.feed = o.feed
+GROUP BY o.file_path, o.feed, o.landed_at, o.file_time, o.out_of_order
+"""
+
+INGEST_INCREMENTAL_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+files AS (SELECT f.feed, date_trunc('month', f.landed_at)::DATE AS batch_month, f.file_path FROM landed_files f
+          JOIN bronze_config b ON b.table_name = f.feed AND b.is_active)
+SELECT f.feed, f.batch_month, count(DISTINCT f.file_path) AS new_files,
+       count(l.file_path) FILTER (WHERE NOT l.dropped) AS new_lines
+FROM files f LEFT JOIN feed_lines l ON l.file_path = f.file_path AND l.feed = f.feed
+GROUP BY ALL
+"""
+
+GATE_METRICS_STREAM_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+files AS (SELECT f.feed, date_trunc('month', f.landed_at)::DATE AS batch_month, f.file_path FROM landed_files f
+          JOIN bronze_config b ON b.table_name = f.feed AND b.is_active)
+SELECT f.feed, f.batch_month, count(l.file_path) FILTER (WHERE NOT l.dropped) AS passed,
+       count(l.file_path) FILTER (WHERE l.dropped) AS dropped
+FROM files f LEFT JOIN feed_lines l ON l.file_path = f.file_path AND l.feed = f.feed
+GROUP BY ALL
+"""
+
+BY_QUERY.update({
+    "dim_products": None,
+    "product_cost_history": PRODUCT_COST_HISTORY_SQL,
+    "sales_cost_at_order_date": SALES_COST_AT_ORDER_DATE_SQL,
+    "sales_customer_version_at_order": SALES_CUSTOMER_VERSION_AT_ORDER_SQL,
+    "cdc_dedup": CDC_DEDUP_SQL,
+    "scd2_audit_view": SCD2_AUDIT_VIEW_SQL,
+    "orphan_sales": ORPHAN_SALES_SQL,
+    "customers_with_sales": CUSTOMERS_WITH_SALES_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "layer_reconciliation": LAYER_RECONCILIATION_SQL,
+    "recent_customers_top20": RECENT_CUSTOMERS_TOP20_SQL,
+    "customer_order_span": CUSTOMER_ORDER_SPAN_SQL,
+    "revenue_by_segment_month": REVENUE_BY_SEGMENT_MONTH_SQL,
+    "customer_match_full": CUSTOMER_MATCH_FULL_SQL,
+    "customer_key_normalise": CUSTOMER_KEY_NORMALISE_SQL,
+    "gender_source_precedence": GENDER_SOURCE_PRECEDENCE_SQL,
+    "unparseable_values_report": UNPARSEABLE_VALUES_REPORT_SQL,
+    "derive_columns": DERIVE_COLUMNS_SQL,
+    "rename_columns": RENAME_COLUMNS_SQL,
+    "control_table_update": CONTROL_TABLE_UPDATE_SQL,
+    "control_table_delete": CONTROL_TABLE_DELETE_SQL,
+    "control_table_append": CONTROL_TABLE_APPEND_SQL,
+    "sales_by_month_category": SALES_BY_MONTH_CATEGORY_SQL,
+    "product_rank_in_category": PRODUCT_RANK_IN_CATEGORY_SQL,
+    "bronze_not_null_gate": BRONZE_NOT_NULL_GATE_SQL,
+    "file_ingest_audit": FILE_INGEST_AUDIT_SQL,
+    "ingest_incremental": INGEST_INCREMENTAL_SQL,
+    "gate_metrics_stream": GATE_METRICS_STREAM_SQL,
+})
+del BY_QUERY["dim_products"]
+WITHOUT_STAMP.update({
+    "dim_products": DIM_PRODUCTS_SQL,
+    "fact_sales_two_dims": FACT_SALES_TWO_DIMS_SQL,
+})

@@ -1,10 +1,10 @@
-"""Each job against its reference SQL, row for row, at two scales."""
+"""Each job against its reference SQL, row for row (order-insensitive)."""
 
 from __future__ import annotations
 
 import pytest
 
-from strata.plans import gold, reports, silver
+from strata.plans import gold, maintenance, reports, silver, warehouse
 from strata.plans import reference_sql as R
 from tests.compare import assert_same_rows
 
@@ -18,6 +18,11 @@ JOBS = {
     "scd2_current": silver.scd2_current,
     "customers_as_of": silver.customers_as_of,
     "customer_version_counts": silver.customer_version_counts,
+    "product_cost_history": silver.product_cost_history,
+    "cdc_dedup": silver.cdc_dedup,
+    "scd2_audit_view": silver.scd2_audit_view,
+    "derive_columns": silver.derive_columns_job,
+    "rename_columns": silver.rename_columns_job,
     "missing_field_report": reports.missing_field_report,
     "segment_counts": reports.segment_counts,
     "age_distribution": reports.age_distribution,
@@ -26,9 +31,40 @@ JOBS = {
     "create_date_parse_report": reports.create_date_parse_report,
     "duplicate_keys": reports.duplicate_keys,
     "late_file_report": reports.late_file_report,
+    "sales_cost_at_order_date": reports.sales_cost_at_order_date,
+    "sales_customer_version_at_order": reports.sales_customer_version_at_order,
+    "orphan_sales": reports.orphan_sales,
+    "customers_with_sales": reports.customers_with_sales,
+    "null_profile": reports.null_profile,
+    "layer_reconciliation": reports.layer_reconciliation,
+    "recent_customers_top20": reports.recent_customers_top20,
+    "customer_order_span": reports.customer_order_span,
+    "revenue_by_segment_month": reports.revenue_by_segment_month,
+    "customer_match_full": reports.customer_match_full,
+    "customer_key_normalise": reports.customer_key_normalise,
+    "gender_source_precedence": reports.gender_source_precedence,
+    "unparseable_values_report": reports.unparseable_values_report,
+    "sales_by_month_category": reports.sales_by_month_category,
+    "product_rank_in_category": reports.product_rank_in_category,
+    "control_table_update": maintenance.control_table_update,
+    "control_table_delete": maintenance.control_table_delete,
+    "control_table_append": maintenance.control_table_append,
+    "bronze_not_null_gate": warehouse.bronze_not_null_gate,
+    "file_ingest_audit": warehouse.file_ingest_audit,
+    "ingest_incremental": warehouse.ingest_incremental,
+    "gate_metrics_stream": warehouse.gate_metrics_stream,
 }
 
-STAMPED = {"dim_customers": gold.dim_customers, "fact_sales": gold.fact_sales}
+STAMPED = {
+    "dim_customers": gold.dim_customers,
+    "fact_sales": gold.fact_sales,
+    "dim_products": gold.dim_products,
+    "fact_sales_two_dims": gold.fact_sales_two_dims,
+}
+
+
+def test_every_reference_has_a_job():
+    assert set(R.BY_QUERY) == set(JOBS) and set(R.WITHOUT_STAMP) == set(STAMPED)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -38,9 +74,18 @@ def test_matches_reference(spark, medium_dir, name):
 
 @pytest.mark.parametrize("name", sorted(STAMPED))
 def test_gold_matches_reference(spark, medium_dir, name):
-    assert_same_rows(STAMPED[name](spark, medium_dir), medium_dir, R.WITHOUT_STAMP[name], drop=("gold_processed_timestamp",))
+    assert_same_rows(STAMPED[name](spark, medium_dir), medium_dir, R.WITHOUT_STAMP[name],
+                     drop=("gold_processed_timestamp",))
 
 
-@pytest.mark.parametrize("name", ["crm_customers_scd2", "sales_lines_scd1"])
+@pytest.mark.parametrize("name", ["crm_customers_scd2", "sales_lines_scd1", "customer_match_full"])
 def test_small_scale(spark, small_dir, name):
     assert_same_rows(JOBS[name](spark, small_dir), small_dir, R.BY_QUERY[name])
+
+
+@pytest.mark.parametrize("name", ["crm_customers_scd2", "erp_customers_scd2", "sales_lines_scd1", "orphan_sales"])
+def test_odd_rows(spark, name):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(JOBS[name](spark, odd), odd, R.BY_QUERY[name])
