@@ -8,8 +8,12 @@ lowest, text by code point). NULL key values form one group.
 
 Physical shape: SCD 1 is a ``row_number() = 1`` window, which Spark turns into
 a partial group limit before the shuffle, so repeated keys shrink map-side.
-SCD 2 stacks three windows over the same partitioning and ordering, which
-costs one exchange and one sort.
+SCD 2 first collapses each (key, sequence) group to its kept row with a
+partial aggregation, so copies of a line (re-sent files, repeated lines)
+shrink before any shuffle and a key's window group holds one row per
+distinct sequence value, however many lines it has; the versioning windows
+then share one exchange and one sort. ``precombine=False`` skips the first
+step (one shuffle in all) for logs known to hold no copies.
 """
 
 from __future__ import annotations
@@ -80,6 +84,7 @@ def scd2(
     track: Sequence[str] | None = None,
     exclude: Sequence[str] = (),
     update_in_place: bool = False,
+    precombine: bool = True,
 ) -> DataFrame:
     """SCD type 2 history: one row per version.
 
@@ -97,8 +102,12 @@ def scd2(
     w = Window.partitionBy(*keys).orderBy(F.col(sequence).asc(), *_asc(order))
     tracked = F.struct(*[F.col(c) for c in track])
 
-    nxt = F.lead(sequence).over(w)
-    kept = df.withColumn("__next_seq", nxt).filter(F.col("__next_seq").isNull() | (F.col("__next_seq") != F.col(sequence)))
+    if precombine:
+        kept = keep_greatest(df, keys, sequence, order)
+    else:
+        nxt = F.lead(sequence).over(w)
+        kept = df.withColumn("__next_seq", nxt).filter(
+            F.col("__next_seq").isNull() | (F.col("__next_seq") != F.col(sequence))).drop("__next_seq")
     kept = kept.withColumn(
         "__opens",
         (F.row_number().over(w) == 1) | ~tracked.eqNullSafe(F.lag(tracked).over(w)),
@@ -111,7 +120,22 @@ def scd2(
         kept = kept.withColumn("__closes", F.coalesce(F.lead("__opens").over(w), F.lit(True)))
         versions = kept.filter("__closes").drop("__closes")
     versions = versions.withColumn(END_AT, F.lead(START_AT).over(w))
-    return versions.drop("__next_seq", "__opens", *exclude)
+    return versions.drop("__opens", *exclude)
+
+
+def keep_greatest(df: DataFrame, keys: Sequence[str], sequence: str, order: Sequence[str]) -> DataFrame:
+    """One row per (key, sequence): the greatest by ``order`` (then by the other columns), NULL lowest.
+
+    An aggregation with a map-side partial step, so copies collapse before
+    the shuffle. Columns keep their order.
+    """
+    rest = [c for c in df.columns if c not in keys and c != sequence and c not in order]
+    packed = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in rest]).alias("__rest"))
+    agg = df.groupBy(*keys, sequence).agg(F.max(packed).alias("__w"))
+    cols = {k: F.col(k) for k in [*keys, sequence]}
+    cols.update({c: F.col("__w")[c] for c in order})
+    cols.update({c: F.col("__w")["__rest"][c] for c in rest})
+    return agg.select(*[cols[c].alias(c) for c in df.columns])
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -97,11 +97,14 @@ def arrivals_path(wh: Warehouse, feed: str) -> str:
     return wh.location(f"arrivals/{feed}")
 
 
-def publish_arrivals(wh: Warehouse, files: DataFrame, feed: str, before=None) -> list:
-    """Announce the feed's landed files not announced yet, one arrivals file per landing month.
+def publish_arrivals(wh: Warehouse, files: DataFrame, feed: str, before=None, monthly: bool = True) -> list:
+    """Announce the feed's landed files not announced yet.
 
+    With ``monthly`` each landing month gets its own arrivals file, written
+    oldest first, so a stream taking one file per trigger sees one month per
+    micro-batch; otherwise all new files go into one arrivals file.
     ``before`` (a timestamp string or None) limits the files to those landed
-    earlier. Returns the months written, oldest first.
+    earlier. Returns the months announced, oldest first.
     """
     spark = wh.spark
     path = arrivals_path(wh, feed)
@@ -113,6 +116,9 @@ def publish_arrivals(wh: Warehouse, files: DataFrame, feed: str, before=None) ->
         new = new.join(seen, FILE_PATH, "left_anti")
     new = new.select(*[f.name for f in LOG_SCHEMA.fields]).withColumn("__month", F.trunc("landed_at", "month"))
     months = [r[0] for r in new.select("__month").distinct().orderBy("__month").collect()]
+    if months and not monthly:
+        new.drop("__month").coalesce(1).write.mode("append").parquet(path)
+        return months
     for m in months:
         (new.filter(F.col("__month") == F.lit(m)).drop("__month")
          .coalesce(1).write.mode("append").parquet(path))
@@ -203,7 +209,7 @@ def ingest(
 ) -> list[BatchMetrics]:
     """Announce newly landed files and ingest them; one call is one run."""
     files = files if files is not None else zone.files()
-    publish_arrivals(wh, files, spec.table_name, before)
+    publish_arrivals(wh, files, spec.table_name, before, monthly=monthly)
     return run_bronze(zone, wh, spec, files, files_per_batch=1 if monthly else None)
 
 
