@@ -118,7 +118,7 @@ def staged(zone: LandingZone, model: FeedModel, files: DataFrame | None = None)
 
 def crm_history(zone: LandingZone, keep_null_ids: bool = False, files: DataFrame | None = None) -> DataFrame:
     """CRM customers as SCD 2 by ``cst_id``; NULL ids dropped unless kept as one key."""
-    rows = staged(zone, CRM, files)
+    rows = staged(zone, CRM, files).select(*CRM_COLUMNS, SEQUENCE)
     if not keep_null_ids:
         rows = rows.filter(F.col("cst_id").isNotNull())
     hist = cdc.scd2(rows, CRM.keys, SEQUENCE, CRM.business)
@@ -127,7 +127,7 @@ def crm_history(zone: LandingZone, keep_null_ids: bool = False, files: DataFrame
 
 def crm_tracked_history(zone: LandingZone, track: list[str]) -> DataFrame:
     """CRM history opening versions only on changes of ``track``; other columns update in place."""
-    rows = staged(zone, CRM).filter(F.col("cst_id").isNotNull())
+    rows = staged(zone, CRM).select(*CRM_COLUMNS, SEQUENCE).filter(F.col("cst_id").isNotNull())
     hist = cdc.scd2(rows, CRM.keys, SEQUENCE, CRM.business, track=track, update_in_place=True)
     return hist.select(*CRM_COLUMNS, cdc.START_AT, cdc.END_AT)
 
@@ -139,7 +139,8 @@ def crm_latest(zone: LandingZone) -> DataFrame:
 
 def erp_history(zone: LandingZone, files: DataFrame | None = None) -> DataFrame:
     """ERP customers as SCD 2 by normalised ``cid`` (NULL one key)."""
-    hist = cdc.scd2(staged(zone, ERP, files), ERP.keys, SEQUENCE, ERP.business)
+    rows = staged(zone, ERP, files).select("cid", "cid_no", *ERP.business, SEQUENCE)
+    hist = cdc.scd2(rows, ERP.keys, SEQUENCE, ERP.business)
     return hist.select("cid", "cid_no", "birthday", "gender", cdc.START_AT, cdc.END_AT)
 
 

@@ -36,7 +36,8 @@ def crm_customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = CheckedFrame(M.staged(zone, M.CRM), CRM_RULES, name="crm_staging")
     staging = wh.refresh(checked.frame, "crm_customer_silver_staging")
     wh.record_rule_counts("crm_customer_silver_staging", checked.counts())
-    hist = cdc.scd2(staging, M.CRM.keys, M.SEQUENCE, M.CRM.business).select(*M.CRM_COLUMNS, cdc.START_AT, cdc.END_AT)
+    rows = staging.select(*M.CRM_COLUMNS, M.SEQUENCE)
+    hist = cdc.scd2(rows, M.CRM.keys, M.SEQUENCE, M.CRM.business).select(*M.CRM_COLUMNS, cdc.START_AT, cdc.END_AT)
     return wh.refresh(hist, "silver.crm_customer_history", comment="Silver layer table with SCD Type 2")
 
 
