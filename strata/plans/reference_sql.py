@@ -632,3 +632,147 @@ WITHOUT_STAMP.update({
     "dim_products": DIM_PRODUCTS_SQL,
     "fact_sales_two_dims": FACT_SALES_TWO_DIMS_SQL,
 })
+
+
+def _generic_history(table: str, key: str, seq: str, tie: str, track: str) -> str:
+    return f"""
+WITH k AS (
+  SELECT * FROM (
+    SELECT {key}, {seq}, {tie}, {track},
+           row_number() OVER (PARTITION BY {key}, {seq} ORDER BY {tie} DESC NULLS LAST, {track} DESC NULLS LAST) AS rn
+    FROM {table}
+  ) WHERE rn = 1
+),
+f AS (
+  SELECT *, (row_number() OVER w = 1 OR {track} IS DISTINCT FROM lag({track}) OVER w) AS opens
+  FROM k WINDOW w AS (PARTITION BY {key} ORDER BY {seq})
+)
+SELECT {key}, {track}, {tie}, {seq} AS __START_AT, lead({seq}) OVER (PARTITION BY {key} ORDER BY {seq}) AS __END_AT
+FROM f WHERE opens
+"""
+
+
+EVENTS_HISTORY_SQL = _generic_history("events", "user_id", "ts", "event_id", "event_type")
+ORDER_STATUS_HISTORY_SQL = _generic_history("orders", "o_custkey", "o_orderdate", "o_orderkey", "o_orderstatus")
+BY_QUERY.update({"events_history": EVENTS_HISTORY_SQL, "order_status_history": ORDER_STATUS_HISTORY_SQL})
+
+
+BRONZE_INGEST_FEEDS_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+lines AS (SELECT l.* FROM feed_lines l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = l.feed)
+SELECT b.table_name, (SELECT count(*) FROM landed_files f WHERE f.feed = b.table_name) AS files,
+       count(l.file_path) AS rows_in, count(*) FILTER (WHERE l.dropped) AS rows_dropped,
+       count(*) FILTER (WHERE NOT l.dropped) AS rows_written, count(*) FILTER (WHERE l.rescued) AS rows_rescued
+FROM bronze_config b LEFT JOIN lines l ON l.feed = b.table_name WHERE b.is_active GROUP BY b.table_name
+"""
+
+INGEST_RESCUED_DATA_SQL = """
+SELECT 'crm_customer' AS feed, l.file_path, json_object('cst_email', l.cst_email)::VARCHAR AS rescued
+FROM crm_customer_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'crm_customer'
+WHERE l.cst_email IS NOT NULL AND list_contains(list_transform(string_split(f.header, ','), lambda x: trim(x)), 'cst_email')
+"""
+
+INGEST_LINEAGE_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()}
+SELECT f.feed, f.file_path, regexp_extract(f.file_path, '([^/]*)$', 1) AS file_name, f.file_time AS file_modification_time,
+       count(l.file_path) FILTER (WHERE NOT l.dropped) AS lines
+FROM landed_files f JOIN bronze_config b ON b.table_name = f.feed AND b.is_active
+LEFT JOIN feed_lines l ON l.file_path = f.file_path AND l.feed = f.feed
+GROUP BY f.feed, f.file_path, f.file_time
+"""
+
+BRONZE_RESTART_RESUME_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+runs AS (SELECT * FROM (VALUES (1), (2), (3)) t(run)),
+files AS (
+  SELECT f.feed, f.file_path, CASE WHEN f.landed_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 1 ELSE 2 END AS run
+  FROM landed_files f JOIN bronze_config b ON b.table_name = f.feed AND b.is_active
+),
+per AS (
+  SELECT f.feed, f.run, count(DISTINCT f.file_path) AS files_read, count(l.file_path) FILTER (WHERE NOT l.dropped) AS rows_written
+  FROM files f LEFT JOIN feed_lines l ON l.file_path = f.file_path AND l.feed = f.feed GROUP BY ALL
+)
+SELECT b.table_name, CAST(r.run AS INTEGER) AS run, coalesce(p.files_read, 0) AS files_read, coalesce(p.rows_written, 0) AS rows_written
+FROM bronze_config b CROSS JOIN runs r LEFT JOIN per p ON p.feed = b.table_name AND p.run = r.run
+WHERE b.is_active
+"""
+
+INGEST_SCHEMA_TRACKING_SQL = """
+WITH firsts AS (
+  SELECT feed, arg_min(header, (landed_at, file_path)) AS header FROM landed_files GROUP BY feed
+),
+frozen AS (SELECT feed, list_append(list_transform(string_split(header, ','), lambda x: trim(x)), 'file_path') AS cols FROM firsts),
+hdrs AS (SELECT feed, list_transform(string_split(header, ','), lambda x: trim(x)) AS h FROM landed_files),
+drift AS (
+  SELECT d.feed, list_sort(list_distinct(list(d.c))) AS drifted FROM (
+    SELECT h.feed, unnest(h.h) AS c FROM hdrs h
+  ) d JOIN frozen z ON z.feed = d.feed WHERE NOT list_contains(z.cols, d.c) GROUP BY d.feed
+),
+missing AS (
+  SELECT h.feed, count(*) FILTER (WHERE len(list_filter(z.cols, lambda c: c != 'file_path' AND NOT list_contains(h.h, c))) > 0) AS n
+  FROM hdrs h JOIN frozen z ON z.feed = h.feed GROUP BY h.feed
+)
+SELECT z.feed, z.cols AS frozen_columns, coalesce(d.drifted, []::VARCHAR[]) AS drifted_columns, m.n AS missing_files
+FROM frozen z LEFT JOIN drift d ON d.feed = z.feed LEFT JOIN missing m ON m.feed = z.feed
+"""
+
+EXPECT_RULE_SET_SQL = DIM_CUSTOMERS_ROWS.replace("  WHERE c.cst_id IS NOT NULL\n", "") + """
+SELECT 'valid_customer_id' AS rule_name, 'DROP' AS action, count(*) FILTER (WHERE customer_id IS NOT NULL) AS passed,
+       count(*) FILTER (WHERE customer_id IS NULL) AS failed FROM dim
+UNION ALL SELECT 'adult', 'WARN', count(*) FILTER (WHERE coalesce(birth_date <= DATE '2008-06-30', false)),
+       count(*) FILTER (WHERE NOT coalesce(birth_date <= DATE '2008-06-30', false)) FROM dim
+UNION ALL SELECT 'known_gender', 'DROP', count(*) FILTER (WHERE coalesce(gender != 'n/a', false)),
+       count(*) FILTER (WHERE NOT coalesce(gender != 'n/a', false)) FROM dim
+UNION ALL SELECT 'quality_check', 'DROP', count(created_date), count(*) - count(created_date) FROM dim
+"""
+
+FILTER_WHERE_RESOLVABLE_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("").strip()},
+{ERP_CLEAN.strip()}
+SELECT c.cst_id, c.cst_key, e.birthday, e.gender
+FROM (SELECT * FROM crm_history WHERE __END_AT IS NULL AND cst_marital_status = 'Married') c
+LEFT JOIN (SELECT * FROM erp_history WHERE __END_AT IS NULL) e ON e.cid = c.cst_key
+"""
+
+ENRICHED_SALES_SQL = FACT_SALES_SQL.replace(
+    "\nSELECT s.order_id AS sale_id, s.line_item_id, s.customer_id, d.first_name || ' ' || d.last_name AS customer_name,\n"
+    "       s.order_date, s.amount, s.quantity",
+    "\nSELECT s.order_id AS sale_id, d.first_name || ' ' || d.last_name AS customer_name, s.amount", 1,
+).replace("WHERE s.order_id IS NOT NULL", "WHERE coalesce(s.amount > 0, false)")
+
+SALES_SUMMARY_SQL = f"""
+WITH {SALES_CLEAN.strip()}
+SELECT order_date, amount AS total_sales, quantity FROM sales_latest WHERE order_date >= DATE '2025-01-01'
+"""
+
+CURRENT_CUSTOMERS_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("").strip()}
+SELECT cst_id AS customer_id, cst_firstname || ' ' || cst_lastname AS full_name FROM crm_history WHERE __END_AT IS NULL
+"""
+
+SELECT_LIST_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("WHERE cst_id IS NOT NULL").strip()}
+SELECT lower(cst_key) AS cst_key, lower(cst_key) AS key_copy, cst_id AS customer_id,
+       substr(cst_firstname, 1, 1) || substr(cst_lastname, 1, 1) AS initials
+FROM crm_history WHERE __END_AT IS NULL
+"""
+
+BY_QUERY.update({
+    "bronze_ingest_feeds": BRONZE_INGEST_FEEDS_SQL,
+    "ingest_rescued_data": INGEST_RESCUED_DATA_SQL,
+    "ingest_lineage": INGEST_LINEAGE_SQL,
+    "bronze_restart_resume": BRONZE_RESTART_RESUME_SQL,
+    "ingest_schema_tracking": INGEST_SCHEMA_TRACKING_SQL,
+    "expect_rule_set": EXPECT_RULE_SET_SQL,
+    "filter_where_resolvable": FILTER_WHERE_RESOLVABLE_SQL,
+})
+WITHOUT_STAMP.update({
+    "enriched_sales": ENRICHED_SALES_SQL,
+    "sales_summary": SALES_SUMMARY_SQL,
+    "current_customers": CURRENT_CUSTOMERS_SQL,
+    "gold_fail_rule_keeps_table": DIM_CUSTOMERS_SQL,
+    "select_list": SELECT_LIST_SQL,
+})

@@ -224,3 +224,24 @@ def filter_where_resolvable_job(spark: SparkSession, data_dir: str) -> DataFrame
     filtered = filter_where_resolvable([crm, erp], ["__END_AT IS NULL", "cst_marital_status = 'Married'"])
     joined = join_sources(filtered, [JoinStep("left", "crm", "erp", "erp.cid = crm.cst_key")])
     return joined.select("cst_id", "cst_key", "erp.birthday", "erp.gender")
+
+
+# -- change histories of the generic tables --------------------------------------------
+
+
+def events_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-type history per user: SCD 2 over the events table, ordered by event time.
+
+    Within one instant the greatest event id wins; a version opens when the
+    event type changes.
+    """
+    events = LandingZone(spark, data_dir).table("events").select("user_id", "ts", "event_id", "event_type")
+    hist = cdc.scd2(events, ["user_id"], "ts", ["event_id", "event_type"], track=["event_type"])
+    return hist.select("user_id", "event_type", "event_id", cdc.START_AT, cdc.END_AT)
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-status history per customer: SCD 2 over the orders table, ordered by order date."""
+    orders = LandingZone(spark, data_dir).table("orders").select("o_custkey", "o_orderdate", "o_orderkey", "o_orderstatus")
+    hist = cdc.scd2(orders, ["o_custkey"], "o_orderdate", ["o_orderkey", "o_orderstatus"], track=["o_orderstatus"])
+    return hist.select("o_custkey", "o_orderstatus", "o_orderkey", cdc.START_AT, cdc.END_AT)

@@ -44,6 +44,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_OWNED_ROOTS: set[str] = set()
+
+
 def new_run_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared root for one run of one job."""
-    return f"{shared_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder below the shared root for one run of one job.
+
+    The folder is remembered as made by this process, so that retention and
+    clean-up steps may remove files below it (and nowhere else).
+    """
+    root = f"{shared_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+    _OWNED_ROOTS.add(root)
+    return root
+
+
+def made_by_this_run(path: str) -> bool:
+    """Whether a path lies below a run root this process created."""
+    plain = path.removeprefix("file:")
+    return any(plain == r.removeprefix("file:") or plain.startswith(r.removeprefix("file:").rstrip("/") + "/")
+               for r in _OWNED_ROOTS)

@@ -70,7 +70,7 @@ def load_frozen(wh: Warehouse, location: str) -> list[str] | None:
 
 def save_frozen(wh: Warehouse, location: str, columns: list[str]) -> None:
     text = json.dumps({"columns": columns, "types": "string"})
-    wh.spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("overwrite").text(wh.location(location))
+    wh.spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("errorifexists").text(wh.location(location))
 
 
 def frozen_schema(wh: Warehouse, spec: BronzeSpec, files: DataFrame) -> list[str]:

@@ -23,6 +23,8 @@ JOBS = {
     "scd2_audit_view": silver.scd2_audit_view,
     "derive_columns": silver.derive_columns_job,
     "rename_columns": silver.rename_columns_job,
+    "events_history": silver.events_history,
+    "order_status_history": silver.order_status_history,
     "missing_field_report": reports.missing_field_report,
     "segment_counts": reports.segment_counts,
     "age_distribution": reports.age_distribution,
@@ -53,6 +55,13 @@ JOBS = {
     "file_ingest_audit": warehouse.file_ingest_audit,
     "ingest_incremental": warehouse.ingest_incremental,
     "gate_metrics_stream": warehouse.gate_metrics_stream,
+    "bronze_ingest_feeds": warehouse.bronze_ingest_feeds,
+    "ingest_rescued_data": warehouse.ingest_rescued_data,
+    "ingest_lineage": warehouse.ingest_lineage,
+    "bronze_restart_resume": warehouse.bronze_restart_resume,
+    "ingest_schema_tracking": warehouse.ingest_schema_tracking,
+    "expect_rule_set": reports.expect_rule_set,
+    "filter_where_resolvable": silver.filter_where_resolvable_job,
 }
 
 STAMPED = {
@@ -60,6 +69,11 @@ STAMPED = {
     "fact_sales": gold.fact_sales,
     "dim_products": gold.dim_products,
     "fact_sales_two_dims": gold.fact_sales_two_dims,
+    "enriched_sales": gold.enriched_sales,
+    "sales_summary": gold.sales_summary,
+    "current_customers": gold.current_customers,
+    "gold_fail_rule_keeps_table": maintenance.gold_fail_rule_keeps_table,
+    "select_list": silver.select_list,
 }
 
 
