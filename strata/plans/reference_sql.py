@@ -776,3 +776,107 @@ WITHOUT_STAMP.update({
     "gold_fail_rule_keeps_table": DIM_CUSTOMERS_SQL,
     "select_list": SELECT_LIST_SQL,
 })
+
+
+GOLD_STREAMING_SALES_SQL = f"""
+{DIM_CUSTOMERS_ROWS},
+{SALES_CLEAN.strip()}
+SELECT s.order_id, s.line_item_id, s.customer_id, d.first_name || ' ' || d.last_name AS customer_name,
+       s.order_date, s.amount, s.op, s.sequence_time
+FROM sales_clean s JOIN dim d ON s.customer_id = d.customer_id
+"""
+
+STREAM_TABLE_READ_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+lines AS (SELECT l.* FROM feed_lines l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = l.feed)
+SELECT b.table_name AS feed, count(*) FILTER (WHERE NOT l.dropped) AS staging_rows
+FROM bronze_config b JOIN silver_config s ON split_part(s.source_bronze_table, '.', -1) = b.table_name AND s.is_active
+JOIN lines l ON l.feed = b.table_name WHERE b.is_active GROUP BY b.table_name
+"""
+
+INGEST_FORMATS_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+lines AS (SELECT l.* FROM feed_lines l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = l.feed),
+formats AS (SELECT * FROM (VALUES ('csv'), ('json'), ('parquet')) t(file_format))
+SELECT b.table_name AS feed, x.file_format, count(*) FILTER (WHERE NOT l.dropped) AS rows_written,
+       count(*) FILTER (WHERE l.rescued) AS rows_rescued
+FROM bronze_config b JOIN lines l ON l.feed = b.table_name CROSS JOIN formats x
+WHERE b.is_active AND b.table_name IN ('crm_customer', 'erp_customer', 'sales') GROUP BY ALL
+"""
+
+
+def _sales_latest_before(cutoff: str | None) -> str:
+    where = "" if cutoff is None else f"WHERE f.landed_at < TIMESTAMPTZ '{cutoff}+00'"
+    return SALES_CLEAN.strip().replace(
+        "FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales'\n)",
+        f"FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales' {where}\n)", 1)
+
+
+CHANGE_FEED_SQL = f"""
+WITH {_sales_latest_before('2026-06-01 00:00:00').replace('sales_clean', 'b_clean').replace('sales_latest', 'b_latest')},
+{_sales_latest_before(None).replace('sales_clean', 'a_clean').replace('sales_latest', 'a_latest')},
+b AS (SELECT * EXCLUDE (op) FROM b_latest WHERE NOT coalesce(upper(trim(op, ' ')) = 'D', false)),
+a AS (SELECT * EXCLUDE (op) FROM a_latest WHERE NOT coalesce(upper(trim(op, ' ')) = 'D', false)),
+j AS (SELECT b.*, a.* AS _a, b.order_id IS NOT NULL AS in_b, a.order_id IS NOT NULL AS in_a,
+             coalesce(b.order_id, a.order_id) AS k_order, coalesce(b.line_item_id, a.line_item_id) AS k_line,
+             a.amount AS a_amount, a.quantity AS a_quantity,
+             (b.product_key IS NOT DISTINCT FROM a.product_key AND b.customer_id IS NOT DISTINCT FROM a.customer_id
+              AND b.order_date IS NOT DISTINCT FROM a.order_date AND b.ship_date IS NOT DISTINCT FROM a.ship_date
+              AND b.quantity IS NOT DISTINCT FROM a.quantity AND b.price IS NOT DISTINCT FROM a.price
+              AND b.amount IS NOT DISTINCT FROM a.amount AND b.sequence_time IS NOT DISTINCT FROM a.sequence_time) AS same
+      FROM b FULL JOIN a ON b.order_id IS NOT DISTINCT FROM a.order_id AND b.line_item_id IS NOT DISTINCT FROM a.line_item_id)
+SELECT k_order AS order_id, k_line AS line_item_id,
+       CASE WHEN NOT in_b THEN 'insert' WHEN NOT in_a THEN 'delete' ELSE 'update' END AS change_type,
+       amount AS amount_before, a_amount AS amount_after, quantity AS quantity_before, a_quantity AS quantity_after
+FROM j WHERE NOT in_b OR NOT in_a OR NOT same
+"""
+
+SCD2_TRACKED_COLUMNS_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+crm_kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cst_id, seq ORDER BY {_CRM_DESC}) AS rn
+    FROM crm_clean WHERE cst_id IS NOT NULL
+  ) WHERE rn = 1
+),
+flagged AS (
+  SELECT *, (row_number() OVER w = 1 OR cst_marital_status IS DISTINCT FROM lag(cst_marital_status) OVER w
+             OR cst_lastname IS DISTINCT FROM lag(cst_lastname) OVER w) AS opens
+  FROM crm_kept WINDOW w AS (PARTITION BY cst_id ORDER BY seq)
+),
+numbered AS (SELECT *, sum(CASE WHEN opens THEN 1 ELSE 0 END) OVER (PARTITION BY cst_id ORDER BY seq) AS version FROM flagged),
+last_rows AS (
+  SELECT *, min(seq) OVER (PARTITION BY cst_id, version) AS start_at,
+         row_number() OVER (PARTITION BY cst_id, version ORDER BY seq DESC) AS rn_last
+  FROM numbered
+)
+SELECT cst_id, {_CRM_COLS}, start_at AS __START_AT, lead(start_at) OVER (PARTITION BY cst_id ORDER BY start_at) AS __END_AT
+FROM last_rows WHERE rn_last = 1
+"""
+
+SILVER_RULE_QUARANTINE_SQL = """
+WITH staged AS (
+  SELECT TRY_CAST(trim(l.cst_id) AS INTEGER) AS cst_id
+  FROM crm_customer_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'crm_customer'
+  WHERE l.cst_key IS NOT NULL
+),
+sales AS (
+  SELECT TRY_CAST(l.sls_quantity AS INTEGER) AS q
+  FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales'
+  WHERE l.sls_ord_num IS NOT NULL
+)
+SELECT CAST(1 AS BIGINT) AS config_id, 'valid_id' AS rule_name, 'DROP' AS action,
+       count(cst_id) AS passed, count(*) - count(cst_id) AS failed FROM staged
+UNION ALL
+SELECT 3, 'positive_quantity', 'WARN', count(*) FILTER (WHERE coalesce(q > 0, false)),
+       count(*) FILTER (WHERE NOT coalesce(q > 0, false)) FROM sales
+"""
+
+BY_QUERY.update({
+    "gold_streaming_sales": GOLD_STREAMING_SALES_SQL,
+    "stream_table_read": STREAM_TABLE_READ_SQL,
+    "ingest_formats": INGEST_FORMATS_SQL,
+    "change_feed": CHANGE_FEED_SQL,
+    "scd2_tracked_columns": SCD2_TRACKED_COLUMNS_SQL,
+    "silver_rule_quarantine": SILVER_RULE_QUARANTINE_SQL,
+})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import gold, maintenance, reports, silver, warehouse
+from strata.plans import gold, incremental, maintenance, reports, silver, warehouse
 from strata.plans import reference_sql as R
 from tests.compare import assert_same_rows
 
@@ -62,6 +62,11 @@ JOBS = {
     "ingest_schema_tracking": warehouse.ingest_schema_tracking,
     "expect_rule_set": reports.expect_rule_set,
     "filter_where_resolvable": silver.filter_where_resolvable_job,
+    "gold_streaming_sales": incremental.gold_streaming_sales,
+    "stream_table_read": incremental.stream_table_read,
+    "change_feed": silver.change_feed,
+    "scd2_tracked_columns": silver.scd2_tracked_columns,
+    "silver_rule_quarantine": maintenance.silver_rule_quarantine,
 }
 
 STAMPED = {
@@ -78,7 +83,8 @@ STAMPED = {
 
 
 def test_every_reference_has_a_job():
-    assert set(R.BY_QUERY) == set(JOBS) and set(R.WITHOUT_STAMP) == set(STAMPED)
+    # Format ingestion needs stand-in files; its comparison runs with the entry-point tests.
+    assert set(R.BY_QUERY) - {"ingest_formats"} == set(JOBS) and set(R.WITHOUT_STAMP) == set(STAMPED)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
