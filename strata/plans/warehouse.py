@@ -10,6 +10,8 @@ or earlier gold tables). Configuration changes take effect on the next run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,18 @@ class RunReport:
     failed: dict[str, str] = field(default_factory=dict)
 
 
+def in_parallel(fn: Callable, items: Iterable) -> list:
+    """Run ``fn`` over independent items concurrently; Spark schedules their jobs side by side.
+
+    Used for the tables of one layer, which never read each other.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(fn, items))
+
+
 class Pipeline:
     """A warehouse driven by the three control tables of a landing zone."""
 
@@ -55,8 +69,9 @@ class Pipeline:
     # -- layers ---------------------------------------------------------------------
     def run_bronze(self, before=None, monthly: bool = False, files: DataFrame | None = None) -> dict:
         files = files if files is not None else self.zone.files()
-        return {s.table_name: B.ingest(self.zone, self.wh, s, before=before, monthly=monthly, files=files)
-                for s in self.bronze_specs}
+        runs = in_parallel(lambda s: B.ingest(self.zone, self.wh, s, before=before, monthly=monthly, files=files),
+                           self.bronze_specs)
+        return {s.table_name: r for s, r in zip(self.bronze_specs, runs)}
 
     def bronze_source(self, spec: S.SilverSpec) -> tuple[str, object]:
         b = self.bronze_spec(spec.bronze_table_name)
@@ -64,15 +79,15 @@ class Pipeline:
         return self.wh.path(b.target), B.bronze_schema(self.zone, b, frozen)
 
     def run_staging(self) -> dict[str, int]:
-        out = {}
-        for spec in self.silver_specs:
+        def one(spec):
             path, schema = self.bronze_source(spec)
-            out[spec.staging_table_name] = SV.run_staging(self.wh, spec, path, schema)
-        return out
+            return SV.run_staging(self.wh, spec, path, schema)
+
+        return dict(zip([s.staging_table_name for s in self.silver_specs], in_parallel(one, self.silver_specs)))
 
     def apply_silver(self) -> dict[str, DataFrame]:
-        return {s.target_silver_table: SV.apply_changes(self.wh, s) for s in self.silver_specs
-                if self.wh.exists(s.staging_table_name)}
+        ready = [s for s in self.silver_specs if self.wh.exists(s.staging_table_name)]
+        return dict(zip([s.target_silver_table for s in ready], in_parallel(lambda s: SV.apply_changes(self.wh, s), ready)))
 
     def build_gold(self) -> tuple[dict[str, DataFrame], dict[str, list], dict[str, str]]:
         built, rules, failed = {}, {}, {}
