@@ -109,9 +109,8 @@ def staged(zone: LandingZone, model: FeedModel, files: DataFrame | None = None)
     ``files`` restricts the landing log (for example to files landed before
     an instant); by default every landed file of the feed counts.
     """
-    files = files if files is not None else zone.files()
-    files = files.filter(F.col("feed") == model.feed)
     frozen = zone.frozen_columns(model.feed, files)
+    files = (files if files is not None else zone.files()).filter(F.col("feed") == model.feed)
     rows = bronze_rows(zone.lines(model.feed), files, frozen)
     return conform(rows, model.renames, model.derive)
 

@@ -51,6 +51,7 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._frozen: dict[str, list[str]] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
@@ -66,13 +67,19 @@ class LandingZone:
     def frozen_columns(self, feed: str, files: DataFrame | None = None) -> list[str]:
         """Header columns of the feed's first file by landing time, then ``file_path``.
 
-        One row reaches the driver: the first header.
+        One row reaches the driver: the first header. Over the whole landing
+        log the answer is remembered for the life of this object.
         """
-        files = files if files is not None else self.files(feed)
-        first = files.filter(F.col("feed") == feed).orderBy("landed_at", FILE_PATH).select("header").first()
+        if files is None and feed in self._frozen:
+            return list(self._frozen[feed])
+        source = files if files is not None else self.files(feed)
+        first = source.filter(F.col("feed") == feed).orderBy("landed_at", FILE_PATH).select("header").first()
         if first is None:
             raise ValueError(f"feed {feed} has no landed files")
-        return frozen_from_header(first["header"])
+        columns = frozen_from_header(first["header"])
+        if files is None:
+            self._frozen[feed] = columns
+        return list(columns)
 
 
 def frozen_from_header(header: str) -> list[str]:
