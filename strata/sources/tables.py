@@ -15,6 +15,7 @@ Logical names are ``catalog.schema.table`` or bare; dots become folders.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -113,12 +114,36 @@ class Warehouse:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(target)
-        if comment:
-            self.comments[name] = comment
-        if properties:
-            self.properties[name] = dict(properties)
+        if comment or properties:
+            self.comments[name] = comment or ""
+            self.properties[name] = dict(properties or {})
+            self._write_properties(target, {"comment": comment, "properties": dict(properties or {})})
         return target
 
+    def _write_properties(self, version_dir: str, doc: dict) -> None:
+        """A small sidecar inside the version folder; names starting with ``_`` are skipped by readers."""
+        fs, p = _fs(self.spark, f"{version_dir}/_properties.json")
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(json.dumps(doc).encode("utf-8")))
+        finally:
+            out.close()
+
+    def table_properties(self, name: str) -> dict:
+        """Comment and properties stored with the current version of a published table."""
+        current = self.current_path(name)
+        if current is None or not path_exists(self.spark, f"{current}/_properties.json"):
+            return {}
+        fs, p = _fs(self.spark, f"{current}/_properties.json")
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads(text)
+
     def read(self, name: str) -> DataFrame:
         """A stored table: the latest committed version, or a stream table's folder."""
         current = self.current_path(name)

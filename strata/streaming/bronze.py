@@ -42,6 +42,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("header", T.StringType()),
     ]
 )
+# Name under which the not-null gate's counts are recorded.
+GATE_RULE = "valid_id"
 # Keep every file, however old its modification time: late files are exactly the late changes.
 NO_AGE_LIMIT = "36500d"
 
@@ -210,7 +212,11 @@ def ingest(
     """Announce newly landed files and ingest them; one call is one run."""
     files = files if files is not None else zone.files()
     publish_arrivals(wh, files, spec.table_name, before, monthly=monthly)
-    return run_bronze(zone, wh, spec, files, files_per_batch=1 if monthly else None)
+    metrics = run_bronze(zone, wh, spec, files, files_per_batch=1 if monthly else None)
+    if metrics:
+        wh.record_rule_counts(spec.target, [(GATE_RULE, "DROP", sum(m.passed for m in metrics),
+                                             sum(m.dropped for m in metrics))])
+    return metrics
 
 
 def metrics_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

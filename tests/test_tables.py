@@ -30,3 +30,10 @@ def test_update_and_delete_treat_null_predicates_as_false(spark):
     upd = update_rows(df, "active", {"active": F.lit(False)}, flag="changed")
     assert sorted((r.id, r.active, r.changed) for r in upd.collect()) == [(1, False, True), (2, None, False), (3, False, False)]
     assert sorted(r.id for r in delete_rows(df, "active = false").collect()) == [1, 2]
+
+
+def test_properties_travel_with_the_version(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.publish(spark.range(2), "s.t", comment="Silver layer table with SCD Type 2", properties={"layer": "silver"})
+    assert wh.table_properties("s.t") == {"comment": "Silver layer table with SCD Type 2", "properties": {"layer": "silver"}}
+    assert wh.read("s.t").count() == 2
