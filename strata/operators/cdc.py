@@ -9,7 +9,7 @@ lowest, text by code point). NULL key values form one group.
 Physical shape: SCD 1 is a ``row_number() = 1`` window, which Spark turns into
 a partial group limit before the shuffle, so repeated keys shrink map-side.
 SCD 2 first collapses each (key, sequence) group to its kept row with a
-partial aggregation, so copies of a line (re-sent files, repeated lines)
+partial group limit, so copies of a line (re-sent files, repeated lines)
 shrink before any shuffle and a key's window group holds one row per
 distinct sequence value, however many lines it has; the versioning windows
 then share one exchange and one sort. ``precombine=False`` skips the first
@@ -124,18 +124,13 @@ def scd2(
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], sequence: str, order: Sequence[str]) -> DataFrame:
-    """One row per (key, sequence): the greatest by ``order`` (then by the other columns), NULL lowest.
+    """One row per (key, sequence): the greatest by ``order``, NULL lowest.
 
-    An aggregation with a map-side partial step, so copies collapse before
-    the shuffle. Columns keep their order.
+    A ``row_number() = 1`` window, which Spark runs with a partial group limit
+    before its shuffle: copies and ties collapse map-side.
     """
-    rest = [c for c in df.columns if c not in keys and c != sequence and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in rest]).alias("__rest"))
-    agg = df.groupBy(*keys, sequence).agg(F.max(packed).alias("__w"))
-    cols = {k: F.col(k) for k in [*keys, sequence]}
-    cols.update({c: F.col("__w")[c] for c in order})
-    cols.update({c: F.col("__w")["__rest"][c] for c in rest})
-    return agg.select(*[cols[c].alias(c) for c in df.columns])
+    w = Window.partitionBy(*keys, sequence).orderBy(*_desc(order))
+    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
 def current_versions(history: DataFrame) -> DataFrame:

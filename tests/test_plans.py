@@ -33,7 +33,7 @@ def test_scd2_versioning_shares_one_exchange(spark):
     one = plan(cdc.scd2(df, ["k"], "seq", ["v"], precombine=False))
     assert one.count("Exchange hashpartitioning") == 1
     two = plan(cdc.scd2(df, ["k"], "seq", ["v"]))
-    assert two.count("Exchange hashpartitioning") == 2 and "partial_max" in two
+    assert two.count("Exchange hashpartitioning") == 2 and "WindowGroupLimit" in two
 
 
 def test_no_python_udfs_in_gold_or_reports(spark, medium_dir):
