@@ -12,6 +12,7 @@ from strata.operators import cdc
 from strata.streaming.silver import FoldPlan, apply_touched
 from strata.sources.tables import Warehouse
 
+# A made-up change log for the test: (key, value, sequence, tie-break).
 SCHEMA = "k INT, v STRING, seq INT, tiebreak INT"
 BATCH1 = [(1, "A", 10, 1), (1, "A", 30, 2), (2, "X", 10, 3), (2, "Y", 10, 4),
           (3, None, 10, 5), (3, None, 20, 6), (3, "Z", 30, 7), (None, "N", 10, 8)]

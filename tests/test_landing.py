@@ -10,6 +10,7 @@ from strata.sources.landing import LandingZone, bronze_rows
 from strata.sources.tables import Warehouse
 from strata.streaming import bronze as B
 
+# A made-up landing zone for the test: drifted headers, a bad value, a NULL key, an old file.
 T0 = dt.datetime(2025, 1, 1)
 LOG = "file_path STRING, feed STRING, file_time TIMESTAMP, landed_at TIMESTAMP, header STRING"
 LINES = "id STRING, n STRING, x STRING, file_path STRING"
