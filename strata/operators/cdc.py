@@ -154,10 +154,15 @@ def diff(
     ``<col>_after`` for every compared column.
     """
     compare = list(compare if compare is not None else [c for c in after.columns if c not in keys])
+    # Presence markers are structs of the row's own keys: never NULL for a row
+    # that exists, NULL on the side an outer join fills in. (A literal marker
+    # could be folded through the join.)
     b = before.select(*[F.col(k).alias(f"__bk_{i}") for i, k in enumerate(keys)],
-                      *[F.col(c).alias(f"{c}_before") for c in compare], F.lit(True).alias("__in_before"))
+                      *[F.col(c).alias(f"{c}_before") for c in compare],
+                      F.struct(*[F.col(k) for k in keys]).alias("__in_before"))
     a = after.select(*[F.col(k).alias(f"__ak_{i}") for i, k in enumerate(keys)],
-                     *[F.col(c).alias(f"{c}_after") for c in compare], F.lit(True).alias("__in_after"))
+                     *[F.col(c).alias(f"{c}_after") for c in compare],
+                     F.struct(*[F.col(k) for k in keys]).alias("__in_after"))
     cond = None
     for i in range(len(keys)):
         c = F.col(f"__bk_{i}").eqNullSafe(F.col(f"__ak_{i}"))

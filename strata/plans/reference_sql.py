@@ -640,7 +640,7 @@ WITH k AS (
   SELECT * FROM (
     SELECT {key}, {seq}, {tie}, {track},
            row_number() OVER (PARTITION BY {key}, {seq} ORDER BY {tie} DESC NULLS LAST, {track} DESC NULLS LAST) AS rn
-    FROM {table}
+    FROM {table} WHERE {seq} IS NOT NULL
   ) WHERE rn = 1
 ),
 f AS (
@@ -817,7 +817,7 @@ WITH {_sales_latest_before('2026-06-01 00:00:00').replace('sales_clean', 'b_clea
 {_sales_latest_before(None).replace('sales_clean', 'a_clean').replace('sales_latest', 'a_latest')},
 b AS (SELECT * EXCLUDE (op) FROM b_latest WHERE NOT coalesce(upper(trim(op, ' ')) = 'D', false)),
 a AS (SELECT * EXCLUDE (op) FROM a_latest WHERE NOT coalesce(upper(trim(op, ' ')) = 'D', false)),
-j AS (SELECT b.*, a.* AS _a, b.order_id IS NOT NULL AS in_b, a.order_id IS NOT NULL AS in_a,
+j AS (SELECT b.*, b.sequence_time IS NOT NULL AS in_b, a.sequence_time IS NOT NULL AS in_a,
              coalesce(b.order_id, a.order_id) AS k_order, coalesce(b.line_item_id, a.line_item_id) AS k_line,
              a.amount AS a_amount, a.quantity AS a_quantity,
              (b.product_key IS NOT DISTINCT FROM a.product_key AND b.customer_id IS NOT DISTINCT FROM a.customer_id
@@ -880,3 +880,67 @@ BY_QUERY.update({
     "scd2_tracked_columns": SCD2_TRACKED_COLUMNS_SQL,
     "silver_rule_quarantine": SILVER_RULE_QUARANTINE_SQL,
 })
+
+
+# The control rows' own silver expressions, in DuckDB, for the config-driven targets.
+_CFG_CRM = """
+cfg_crm AS (
+  SELECT TRY_CAST(trim(l.cst_id) AS INTEGER) AS cst_id, l.cst_key, trim(l.cst_firstname) AS cst_firstname,
+         trim(l.cst_lastname) AS cst_lastname,
+         CASE upper(trim(l.cst_marital_status)) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'Other' END AS cst_marital_status,
+         CASE upper(trim(l.cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr,
+         TRY_CAST(try_strptime(trim(l.cst_create_date), '%m/%d/%Y') AS DATE) AS cst_create_date,
+         l.file_path, f.file_time AS seq
+  FROM crm_customer_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'crm_customer'
+  WHERE l.cst_key IS NOT NULL
+)"""
+
+_CFG_ERP = """
+cfg_erp AS (
+  SELECT upper(trim(l.CID)) AS cid,
+         CASE upper(trim(l.GEN)) WHEN 'M' THEN 'Male' WHEN 'MALE' THEN 'Male' WHEN 'F' THEN 'Female' WHEN 'FEMALE' THEN 'Female' END AS gender,
+         l.file_path, TRY_CAST(try_strptime(l.BDATE, '%Y-%m-%d') AS DATE) AS birthday,
+         substr(upper(trim(l.CID)), 4) AS cid_no, f.file_time AS seq
+  FROM erp_customer_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'erp_customer'
+  WHERE l.CID IS NOT NULL
+)"""
+
+
+def _cfg_scd2(src: str, key: str, business: list[str]) -> str:
+    desc = ", ".join(f"{c} DESC NULLS LAST" for c in business)
+    changed = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in business)
+    return f"""
+{src}_kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, seq ORDER BY {desc}) AS rn FROM {src}) WHERE rn = 1
+),
+{src}_hist AS (
+  SELECT *, lead(seq) OVER (PARTITION BY {key} ORDER BY seq) AS end_at FROM (
+    SELECT *, (row_number() OVER w = 1 OR {changed}) AS opens FROM {src}_kept WINDOW w AS (PARTITION BY {key} ORDER BY seq)
+  ) WHERE opens
+)"""
+
+
+SILVER_APPLY_CHANGES_SQL = f"""
+WITH {_CFG_CRM.strip()},
+{_CFG_ERP.strip()},
+{_cfg_scd2("cfg_crm", "cst_id", ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date", "file_path"]).strip()},
+{_cfg_scd2("cfg_erp", "cid", ["gender", "file_path", "birthday", "cid_no"]).strip()},
+sales_keys AS (
+  SELECT DISTINCT l.sls_ord_num, TRY_CAST(l.sls_line_item_id AS INTEGER) AS line_item_id
+  FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales' WHERE l.sls_ord_num IS NOT NULL
+),
+product_keys AS (
+  SELECT DISTINCT l.product_id FROM product_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'products'
+)
+SELECT 'dw.silver.crm_customer' AS target_silver_table, 2 AS scd_type, count(*) AS rows,
+       count(*) FILTER (WHERE end_at IS NULL) AS current_rows, count(DISTINCT coalesce(cst_id, -2147483648)) AS distinct_keys
+FROM cfg_crm_hist
+UNION ALL
+SELECT 'dw.silver.erp_customers', 2, count(*), count(*) FILTER (WHERE end_at IS NULL), count(DISTINCT coalesce(cid, chr(0))) FROM cfg_erp_hist
+UNION ALL
+SELECT 'dw.silver.crm_sale', 1, count(*), count(*), count(*) FROM sales_keys
+UNION ALL
+SELECT 'dw.silver.products', 1, count(*), count(*), count(*) FROM product_keys
+"""
+
+BY_QUERY["silver_apply_changes"] = SILVER_APPLY_CHANGES_SQL

@@ -129,11 +129,12 @@ def customer_key_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = (cdc.current_versions(M.crm_history(zone, keep_null_ids=True))
             .filter(F.col("cst_key").isNotNull()).select(F.col("cst_key").alias("k")).distinct())
     erp = cdc.current_versions(M.erp_history(zone)).select("cid", "cid_no")
-    plain = keys.select(F.col("k").alias("plain_key"), F.lit(True).alias("is_plain"))
-    prefixed = keys.select(F.col("k").alias("tail_key"), F.lit(True).alias("is_tail"))
+    plain = keys.select(F.col("k").alias("plain_key"))
+    prefixed = keys.select(F.col("k").alias("tail_key"))
     j = (erp.join(plain, erp["cid"] == plain["plain_key"], "left")
          .join(prefixed, erp["cid_no"] == prefixed["tail_key"], "left"))
-    form = F.when(F.col("is_plain"), "plain").when(F.col("is_tail"), "prefixed").otherwise("unmatched")
+    form = (F.when(F.col("plain_key").isNotNull(), "plain").when(F.col("tail_key").isNotNull(), "prefixed")
+            .otherwise("unmatched"))
     return j.groupBy(form.alias("cid_form")).agg(F.count(F.lit(1)).alias("erp_customers"))
 
 

@@ -233,15 +233,21 @@ def events_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-type history per user: SCD 2 over the events table, ordered by event time.
 
     Within one instant the greatest event id wins; a version opens when the
-    event type changes.
+    event type changes. Events without a time cannot be placed in the history
+    and are left out.
     """
-    events = LandingZone(spark, data_dir).table("events").select("user_id", "ts", "event_id", "event_type")
+    events = (LandingZone(spark, data_dir).table("events").select("user_id", "ts", "event_id", "event_type")
+              .filter(F.col("ts").isNotNull()))
     hist = cdc.scd2(events, ["user_id"], "ts", ["event_id", "event_type"], track=["event_type"])
     return hist.select("user_id", "event_type", "event_id", cdc.START_AT, cdc.END_AT)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-status history per customer: SCD 2 over the orders table, ordered by order date."""
-    orders = LandingZone(spark, data_dir).table("orders").select("o_custkey", "o_orderdate", "o_orderkey", "o_orderstatus")
+    """Order-status history per customer: SCD 2 over the orders table, ordered by order date.
+
+    Orders without a date cannot be placed in the history and are left out.
+    """
+    orders = (LandingZone(spark, data_dir).table("orders").select("o_custkey", "o_orderdate", "o_orderkey", "o_orderstatus")
+              .filter(F.col("o_orderdate").isNotNull()))
     hist = cdc.scd2(orders, ["o_custkey"], "o_orderdate", ["o_orderkey", "o_orderstatus"], track=["o_orderstatus"])
     return hist.select("o_custkey", "o_orderstatus", "o_orderkey", cdc.START_AT, cdc.END_AT)

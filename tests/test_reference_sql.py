@@ -67,6 +67,7 @@ JOBS = {
     "change_feed": silver.change_feed,
     "scd2_tracked_columns": silver.scd2_tracked_columns,
     "silver_rule_quarantine": maintenance.silver_rule_quarantine,
+    "silver_apply_changes": warehouse.silver_apply_changes,
 }
 
 STAMPED = {
@@ -103,7 +104,9 @@ def test_small_scale(spark, small_dir, name):
     assert_same_rows(JOBS[name](spark, small_dir), small_dir, R.BY_QUERY[name])
 
 
-@pytest.mark.parametrize("name", ["crm_customers_scd2", "erp_customers_scd2", "sales_lines_scd1", "orphan_sales"])
+@pytest.mark.parametrize("name", ["crm_customers_scd2", "erp_customers_scd2", "sales_lines_scd1", "orphan_sales",
+                                  "change_feed", "customer_key_normalise", "events_history", "order_status_history",
+                                  "silver_apply_changes"])
 def test_odd_rows(spark, name):
     import os
 
