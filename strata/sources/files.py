@@ -31,9 +31,19 @@ def _named(df: DataFrame, names: list[str], value_of) -> DataFrame:
     return df.select(*[value_of(n).alias(n) for n in names], FILE_PATH)
 
 
-def read_csv_files(spark: SparkSession, root: str, base: str | None = None) -> tuple[DataFrame, DataFrame]:
-    ext, base = EXTENSIONS["csv"], base or root
-    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{ext}").text(root).select(
+def _paths(root: str | list[str]) -> list[str]:
+    return [root] if isinstance(root, str) else list(root)
+
+
+def _base(root: str | list[str], base: str | None) -> str:
+    if base is None and not isinstance(root, str):
+        raise ValueError("a list of files needs the base folder their landing paths are relative to")
+    return base or root
+
+
+def read_csv_files(spark: SparkSession, root: str | list[str], base: str | None = None) -> tuple[DataFrame, DataFrame]:
+    ext, base = EXTENSIONS["csv"], _base(root, base)
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{ext}").text(_paths(root)).select(
         "value",
         _relative(F.col("_metadata.file_path"), base, ext).alias(FILE_PATH),
         F.col("_metadata.file_modification_time").alias("file_time"),
@@ -63,10 +73,10 @@ def read_csv_files(spark: SparkSession, root: str, base: str | None = None) -> t
     return _named(parsed, names, value_of), log
 
 
-def read_json_files(spark: SparkSession, root: str, base: str | None = None) -> tuple[DataFrame, DataFrame]:
+def read_json_files(spark: SparkSession, root: str | list[str], base: str | None = None) -> tuple[DataFrame, DataFrame]:
     """JSON lines: an absent key is NULL; a file's header is its keys in order of first position."""
-    ext, base = EXTENSIONS["json"], base or root
-    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{ext}").text(root).select(
+    ext, base = EXTENSIONS["json"], _base(root, base)
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{ext}").text(_paths(root)).select(
         F.from_json("value", "map<string,string>").alias("__m"),
         _relative(F.col("_metadata.file_path"), base, ext).alias(FILE_PATH),
         F.col("_metadata.file_modification_time").alias("file_time"),
@@ -81,11 +91,11 @@ def read_json_files(spark: SparkSession, root: str, base: str | None = None) ->
     return _named(raw, names, lambda n: F.try_element_at("__m", F.lit(n))), log
 
 
-def read_parquet_files(spark: SparkSession, root: str, base: str | None = None) -> tuple[DataFrame, DataFrame]:
+def read_parquet_files(spark: SparkSession, root: str | list[str], base: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parquet files with differing columns, merged by name; a missing column is NULL."""
-    ext, base = EXTENSIONS["parquet"], base or root
+    ext, base = EXTENSIONS["parquet"], _base(root, base)
     df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{ext}")
-          .option("mergeSchema", "true").parquet(root))
+          .option("mergeSchema", "true").parquet(*_paths(root)))
     names = [c for c in df.columns if c != FILE_PATH]
     rows = df.select(*[F.col(c).cast("string").alias(c) for c in names],
                      _relative(F.col("_metadata.file_path"), base, ext).alias(FILE_PATH),
@@ -98,8 +108,8 @@ def read_parquet_files(spark: SparkSession, root: str, base: str | None = None)
 READERS = {"csv": read_csv_files, "json": read_json_files, "parquet": read_parquet_files}
 
 
-def read_landed(spark: SparkSession, root: str, file_format: str, base: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(landed lines, landing log) of the files of one format below ``root``.
+def read_landed(spark: SparkSession, root: str | list[str], file_format: str, base: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(landed lines, landing log) of the files of one format below ``root``, or of a list of files.
 
     ``file_path`` is each file's path below ``base`` (default ``root``) without its extension.
     """

@@ -81,3 +81,31 @@ def test_partitioned_sink(spark, tmp_path):
     assert stored.count() == 5
     assert stored.filter("n = '9'").count() == 1 and stored.filter("n IS NULL").count() == 1
     assert (tmp_path / "wh" / "tables" / "dw" / "bronze" / "demo" / "n=9").exists()
+
+
+def _write_csv(path, header, rows, mtime):
+    import os
+
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(header + "\n" + "\n".join(rows) + "\n")
+    os.utime(path, (mtime, mtime))
+
+
+def test_file_landing_stream(spark, tmp_path):
+    from strata.streaming.files import read_bronze_files, run_bronze_files
+
+    # Made-up landing files for the test: a reordered header with a drifted column and a NULL key.
+    land = tmp_path / "landing" / "demo"
+    _write_csv(land / "2025" / "a.csv", "id,n", ["1,5", "2,oops"], 1_735_689_600)
+    _write_csv(land / "2025" / "b.csv", "n,id,x", ["9,4,q", "7,,z"], 1_735_776_000)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    spec = BronzeSpec("demo", str(land), "/schemas/demo", "csv", "dw", "id")
+    first = run_bronze_files(spark, wh, spec, str(land), "csv", base=str(tmp_path))
+    assert [(m.new_files, m.passed, m.dropped, m.rescued) for m in first] == [(2, 3, 1, 1)]
+    assert run_bronze_files(spark, wh, spec, str(land), "csv", base=str(tmp_path)) == []
+    _write_csv(land / "2019" / "old.csv", "id,n", ["8,1"], 1_556_668_800)
+    late = run_bronze_files(spark, wh, spec, str(land), "csv", base=str(tmp_path))
+    assert [(m.new_files, m.passed) for m in late] == [(1, 1)]
+    rows = {r.id: (r.n, r._rescued_data, r.source_metadata.file_path) for r in read_bronze_files(wh, spec).collect()}
+    assert rows["4"] == ("9", '{"x":"q"}', "/landing/demo/2025/b")
+    assert rows["2"][0] == "oops" and rows["8"][2] == "/landing/demo/2019/old"
