@@ -10,7 +10,6 @@ the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators.marts import GoldSpec, JoinStep, build_mart

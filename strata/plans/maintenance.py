@@ -21,7 +21,7 @@ from strata.plans import gold as G
 from strata.plans import specs as S
 from strata.plans.warehouse import Pipeline, pipeline_for
 from strata.sources.landing import LandingZone
-from strata.sources.tables import Warehouse, _fs, append_rows, count_data_files, delete_rows, update_rows
+from strata.sources.tables import Warehouse, hadoop_fs, append_rows, count_data_files, delete_rows, update_rows
 from strata.streaming import silver as SV
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -66,7 +66,7 @@ def control_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bytes(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 

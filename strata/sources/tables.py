@@ -28,19 +28,19 @@ SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
@@ -48,7 +48,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Parquet data files below a folder (recursively)."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return 0
     it = fs.listFiles(p, True)
@@ -122,7 +122,7 @@ class Warehouse:
 
     def _write_properties(self, version_dir: str, doc: dict) -> None:
         """A small sidecar inside the version folder; names starting with ``_`` are skipped by readers."""
-        fs, p = _fs(self.spark, f"{version_dir}/_properties.json")
+        fs, p = hadoop_fs(self.spark, f"{version_dir}/_properties.json")
         out = fs.create(p, False)
         try:
             out.write(bytearray(json.dumps(doc).encode("utf-8")))
@@ -134,7 +134,7 @@ class Warehouse:
         current = self.current_path(name)
         if current is None or not path_exists(self.spark, f"{current}/_properties.json"):
             return {}
-        fs, p = _fs(self.spark, f"{current}/_properties.json")
+        fs, p = hadoop_fs(self.spark, f"{current}/_properties.json")
         stream = fs.open(p)
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(

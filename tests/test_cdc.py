@@ -6,7 +6,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strata.operators import cdc
 from strata.streaming.silver import FoldPlan, apply_touched
