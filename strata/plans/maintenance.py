@@ -245,7 +245,7 @@ def replay_config_change(p: Pipeline, new: S.SilverSpec) -> DataFrame:
     so later bronze rows are staged with the new rules.
     """
     path, schema = p.bronze_source(new)
-    bronze = p.spark.read.schema(schema).parquet(path)
+    bronze = p.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
     replay_name = f"{new.staging_table_name}_v{new.config_id}_replayed"
     log = p.wh.refresh(SV.staging_frame(bronze, new), replay_name)
     return SV.apply_changes(p.wh, new, log=log)

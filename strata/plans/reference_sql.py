@@ -944,3 +944,29 @@ SELECT 'dw.silver.products', 1, count(*), count(*), count(*) FROM product_keys
 """
 
 BY_QUERY["silver_apply_changes"] = SILVER_APPLY_CHANGES_SQL
+
+
+SILVER_STAGING_LOG_SQL = f"""
+WITH {_ACTIVE_FEED_LINES.strip()},
+lines AS (SELECT l.* FROM feed_lines l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = l.feed),
+cols AS (
+  SELECT * FROM (VALUES
+    ('crm_customer_silver_staging', ['cst_id', 'cst_key', 'cst_firstname', 'cst_lastname', 'cst_marital_status', 'cst_gndr',
+                                     'cst_create_date', 'file_path'], []::VARCHAR[]),
+    ('erp_customers_silver_staging', ['cid', 'gender', 'file_path'], ['birthday', 'cid_no']),
+    ('crm_sale_silver_staging', ['order_id', 'line_item_id', 'sls_prd_key', 'sls_cust_id', 'sls_order_dt', 'sls_ship_dt',
+                                 'sls_quantity', 'sls_price', 'sls_sales', 'sls_op', 'file_path'], ['revenue']),
+    ('products_silver_staging', ['product_id', 'product_key', 'product_name', 'category', 'product_line', 'unit_cost',
+                                 'start_date', 'file_path'], []::VARCHAR[])
+  ) t(staging_table_name, landed, appended)
+)
+SELECT s.staging_table_name, count(*) FILTER (WHERE NOT l.dropped) AS rows,
+       list_concat(list_concat(list_concat(any_value(c.landed),
+                   ['_rescued_data', 'ingest_timestamp', 'source_metadata', '_metadata_time']),
+                   any_value(c.appended)), ['silver_processed_timestamp']) AS column_names
+FROM silver_config s JOIN cols c ON c.staging_table_name = s.staging_table_name
+JOIN lines l ON l.feed = split_part(s.source_bronze_table, '.', -1)
+WHERE s.is_active GROUP BY s.staging_table_name
+"""
+
+BY_QUERY["silver_staging_log"] = SILVER_STAGING_LOG_SQL

@@ -163,7 +163,13 @@ class Warehouse:
         df = self.spark.createDataFrame(
             rows, "table_name STRING, rule_name STRING, action STRING, passed BIGINT, failed BIGINT"
         ).withColumn("recorded_at", F.current_timestamp())
-        df.write.mode("append").parquet(f"{self.root}/metrics/rule_counts")
+        # One folder per record: tables of one layer publish concurrently, and
+        # concurrent appends into one folder would collide when committing.
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/metrics/rule_counts/{uuid.uuid4().hex}")
+
+    def recorded_rule_counts(self) -> DataFrame:
+        """Every rule count recorded in this warehouse."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/metrics/rule_counts")
 
     def refresh(self, df: DataFrame, name: str, **kwargs: Any) -> DataFrame:
         """Publish and return the stored rows (which also cuts the lineage)."""

@@ -140,7 +140,8 @@ def read_bronze(zone: LandingZone, wh: Warehouse, spec: BronzeSpec) -> DataFrame
     """The stored bronze table, read with its own schema (partition values stay text)."""
     frozen = load_frozen(wh, spec.schema_store)
     schema = bronze_schema(zone, spec, frozen)
-    return wh.spark.read.schema(schema).parquet(wh.path(spec.target))
+    # Partition columns come back last from a partitioned folder; keep the bronze order.
+    return wh.spark.read.schema(schema).parquet(wh.path(spec.target)).select(*[f.name for f in schema.fields])
 
 
 def run_bronze(

@@ -38,7 +38,8 @@ def run_staging(wh: Warehouse, spec: SilverSpec, bronze_path: str, bronze_schema
     spark = wh.spark
     if not path_exists(spark, f"{bronze_path}/_spark_metadata"):
         return 0
-    stream = spark.readStream.schema(bronze_schema).parquet(bronze_path)
+    # Partition columns come back last from a partitioned folder; keep the bronze order.
+    stream = spark.readStream.schema(bronze_schema).parquet(bronze_path).select(*[f.name for f in bronze_schema.fields])
     staged = staging_frame(stream, spec).observe(f"staging_{spec.config_id}", F.count(F.lit(1)).alias("rows"))
     query = (staged.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", wh.checkpoint(spec.staging_table_name))

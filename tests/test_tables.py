@@ -37,3 +37,11 @@ def test_properties_travel_with_the_version(spark, tmp_path):
     wh.publish(spark.range(2), "s.t", comment="Silver layer table with SCD Type 2", properties={"layer": "silver"})
     assert wh.table_properties("s.t") == {"comment": "Silver layer table with SCD Type 2", "properties": {"layer": "silver"}}
     assert wh.read("s.t").count() == 2
+
+
+def test_rule_counts_recorded_concurrently(spark, tmp_path):
+    from strata.plans.warehouse import in_parallel
+
+    wh = Warehouse(spark, str(tmp_path))
+    in_parallel(lambda i: wh.record_rule_counts(f"t{i}", [("r", "DROP", i, 1)]), range(4))
+    assert sorted(r.table_name for r in wh.recorded_rule_counts().collect()) == ["t0", "t1", "t2", "t3"]
