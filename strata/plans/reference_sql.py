@@ -970,3 +970,58 @@ WHERE s.is_active GROUP BY s.staging_table_name
 """
 
 BY_QUERY["silver_staging_log"] = SILVER_STAGING_LOG_SQL
+
+
+_CFG_SALE = """
+cfg_sale AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id, seq ORDER BY
+        sls_prd_key DESC NULLS LAST, sls_cust_id DESC NULLS LAST, sls_order_dt DESC NULLS LAST, sls_ship_dt DESC NULLS LAST,
+        sls_quantity DESC NULLS LAST, sls_price DESC NULLS LAST, sls_sales DESC NULLS LAST, sls_op DESC NULLS LAST,
+        file_path DESC NULLS LAST, revenue DESC NULLS LAST) AS rn_seq
+    FROM (
+      SELECT l.sls_ord_num AS order_id, TRY_CAST(l.sls_line_item_id AS INTEGER) AS line_item_id, l.sls_prd_key,
+             TRY_CAST(trim(l.sls_cust_id) AS INTEGER) AS sls_cust_id,
+             TRY_CAST(try_strptime(l.sls_order_dt, '%Y-%m-%d') AS DATE) AS sls_order_dt, l.sls_ship_dt,
+             TRY_CAST(l.sls_quantity AS INTEGER) AS sls_quantity, l.sls_price, TRY_CAST(l.sls_sales AS DECIMAL(10,2)) AS sls_sales,
+             l.sls_op, l.file_path, TRY_CAST(l.sls_sales AS DECIMAL(10,2)) * 1.0 AS revenue, f.file_time AS seq
+      FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales' WHERE l.sls_ord_num IS NOT NULL
+    )
+  ) WHERE rn_seq = 1
+),
+cfg_sale_latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id ORDER BY seq DESC) AS rn FROM cfg_sale)
+  WHERE rn = 1
+)"""
+
+GOLD_BUILD_TABLES_SQL = f"""
+WITH {_CFG_CRM.strip()},
+{_CFG_ERP.strip()},
+{_cfg_scd2("cfg_crm", "cst_id", ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date", "file_path"]).strip()},
+{_cfg_scd2("cfg_erp", "cid", ["gender", "file_path", "birthday", "cid_no"]).strip()},
+{_CFG_SALE.strip()},
+dim AS (
+  SELECT c.cst_id AS customer_id, c.cst_firstname AS first_name, c.cst_lastname AS last_name
+  FROM (SELECT * FROM cfg_crm_hist WHERE end_at IS NULL) c
+  LEFT JOIN (SELECT * FROM cfg_erp_hist WHERE end_at IS NULL) e ON e.cid = c.cst_key
+  WHERE c.cst_id IS NOT NULL
+),
+fact AS (SELECT s.* FROM cfg_sale_latest s JOIN dim d ON s.sls_cust_id = d.customer_id)
+SELECT 'gold_dim_customers' AS target_gold_table, count(*) AS rows FROM dim
+UNION ALL SELECT 'gold_fact_sales', count(*) FILTER (WHERE order_id IS NOT NULL) FROM fact
+UNION ALL SELECT 'gold_enriched_sales', count(*) FILTER (WHERE coalesce(sls_sales > 0, false)) FROM fact
+UNION ALL SELECT 'gold_sales_summary', count(*) FILTER (WHERE sls_order_dt >= DATE '2025-01-01') FROM cfg_sale_latest
+UNION ALL SELECT 'gold_current_customers', count(*) FILTER (WHERE end_at IS NULL) FROM cfg_crm_hist
+"""
+
+BY_QUERY["gold_build_tables"] = GOLD_BUILD_TABLES_SQL
+
+
+WAREHOUSE_REFRESH_SQL = f"""
+SELECT 'bronze' AS layer, 'dw.bronze.' || table_name AS table_name, rows_written AS rows FROM ({BRONZE_INGEST_FEEDS_SQL})
+UNION ALL SELECT 'staging', staging_table_name, rows FROM ({SILVER_STAGING_LOG_SQL})
+UNION ALL SELECT 'silver', target_silver_table, rows FROM ({SILVER_APPLY_CHANGES_SQL})
+UNION ALL SELECT 'gold', target_gold_table, rows FROM ({GOLD_BUILD_TABLES_SQL})
+"""
+
+BY_QUERY["warehouse_refresh"] = WAREHOUSE_REFRESH_SQL
