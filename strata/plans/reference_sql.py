@@ -1025,3 +1025,18 @@ UNION ALL SELECT 'gold', target_gold_table, rows FROM ({GOLD_BUILD_TABLES_SQL})
 """
 
 BY_QUERY["warehouse_refresh"] = WAREHOUSE_REFRESH_SQL
+
+
+def _landed_before(sql: str, cutoff: str) -> str:
+    """The same query over only the files landed before an instant."""
+    for feed in ["crm_customer", "erp_customer", "sales", "products"]:
+        sql = sql.replace(f"f.feed = '{feed}'", f"f.feed = '{feed}' AND f.landed_at < TIMESTAMPTZ '{cutoff}+00'")
+    return sql
+
+
+MATERIALIZED_VIEW_REFRESH_SQL = f"""
+SELECT target_gold_table, DATE '2026-01-01' AS as_of, rows FROM ({_landed_before(GOLD_BUILD_TABLES_SQL, '2026-01-01 00:00:00')})
+UNION ALL SELECT target_gold_table, NULL, rows FROM ({GOLD_BUILD_TABLES_SQL})
+"""
+
+BY_QUERY["materialized_view_refresh"] = MATERIALIZED_VIEW_REFRESH_SQL
