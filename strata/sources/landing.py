@@ -46,11 +46,18 @@ def header_array(col: str = "header") -> Column:
 
 
 class LandingZone:
-    """Read access to a landing zone stored as Parquet tables below ``root``."""
+    """Read access to a landing zone stored as Parquet tables below ``root``.
+
+    Landing times are UTC, and so are the calendar months, cut-off instants
+    and day boundaries the jobs compute from them, so opening a landing zone
+    pins the session time zone to UTC.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self._frozen: dict[str, list[str]] = {}
 
     def table(self, name: str) -> DataFrame:
