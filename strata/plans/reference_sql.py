@@ -1040,3 +1040,42 @@ UNION ALL SELECT target_gold_table, NULL, rows FROM ({GOLD_BUILD_TABLES_SQL})
 """
 
 BY_QUERY["materialized_view_refresh"] = MATERIALIZED_VIEW_REFRESH_SQL
+
+
+_SALES_WITH_LANDING = SALES_CLEAN.strip().split("\n),\nsales_latest AS")[0].replace(
+    "f.file_time AS sequence_time", "f.file_time AS sequence_time, f.landed_at") + "\n)"
+_SALES_VALUES = ["product_key", "customer_id", "order_date", "ship_date", "quantity", "price", "amount", "op"]
+
+
+def _snapshot(name: str, bound: str) -> str:
+    return f"""
+{name} AS (
+  SELECT * FROM (
+    SELECT mo.m, s.*, row_number() OVER (PARTITION BY mo.m, s.order_id, s.line_item_id
+                                          ORDER BY s.sequence_time DESC, {_SALES_DESC}) AS rn
+    FROM months mo JOIN sales_clean s ON s.landed_at < {bound}
+  ) WHERE rn = 1
+)"""
+
+
+KEYED_TABLE_SINK_SQL = f"""
+WITH {_SALES_WITH_LANDING},
+months AS (SELECT DISTINCT date_trunc('month', landed_at)::DATE AS m FROM landed_files WHERE feed = 'sales'),
+{_snapshot("before_m", "mo.m").strip()},
+{_snapshot("after_m", "mo.m + INTERVAL 1 MONTH").strip()},
+batch AS (SELECT date_trunc('month', landed_at)::DATE AS m, order_id, line_item_id FROM sales_clean),
+touched AS (SELECT DISTINCT m, order_id, line_item_id FROM batch),
+cmp AS (
+  SELECT t.m, b.rn IS NOT NULL AS in_before,
+         ({" AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in _SALES_VALUES)}) AS same
+  FROM touched t
+  JOIN after_m a ON a.m = t.m AND a.order_id IS NOT DISTINCT FROM t.order_id AND a.line_item_id IS NOT DISTINCT FROM t.line_item_id
+  LEFT JOIN before_m b ON b.m = t.m AND b.order_id IS NOT DISTINCT FROM t.order_id AND b.line_item_id IS NOT DISTINCT FROM t.line_item_id
+)
+SELECT c.m AS batch_month, (SELECT count(*) FROM batch x WHERE x.m = c.m) AS lines,
+       count(*) FILTER (WHERE NOT in_before) AS inserted, count(*) FILTER (WHERE in_before AND NOT same) AS updated,
+       count(*) FILTER (WHERE in_before AND same) AS unchanged
+FROM cmp c GROUP BY c.m
+"""
+
+BY_QUERY["keyed_table_sink"] = KEYED_TABLE_SINK_SQL
