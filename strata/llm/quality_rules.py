@@ -37,6 +37,24 @@ def fit_quality_trees(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     return fit_trees(statistics[:, _FEATURES], good, {SHARES.index(name): -1 for name in NEVER_BETTER})
 
 
+def verdicts(statistics: np.ndarray, trees: TreeEnsemble | None, least_chance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: whether it fails the fixed limits, its chance of being good, and whether it stays."""
+    words, repeated_words = statistics[:, COUNTS.index("n_words")], statistics[:, COUNTS.index("n_repeat_words")]
+    failed = (words < LEAST_WORDS) | (100 * repeated_words > MOST_REPEATED_PERCENT * words)
+    chance = trees.score(statistics[:, _FEATURES]) if trees else np.ones(len(failed))
+    return failed, chance, ~failed & (chance >= least_chance)
+
+
+def keep_good(docs: DataFrame, trees: TreeEnsemble | None, least_chance: float = LEAST_CHANCE) -> DataFrame:
+    """The documents that stay, with all their columns and without moving any of them."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(verdicts(text_statistics(batch.column("text")), trees, least_chance)[2]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def judge_quality(docs: DataFrame, trees: TreeEnsemble | None, least_chance: float = LEAST_CHANCE) -> DataFrame:
     """Statistics and verdict of every document.
 
@@ -51,10 +69,7 @@ def judge_quality(docs: DataFrame, trees: TreeEnsemble | None, least_chance: flo
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             statistics = text_statistics(batch.column("text"))
-            words, repeated_words = statistics[:, COUNTS.index("n_words")], statistics[:, COUNTS.index("n_repeat_words")]
-            failed = (words < LEAST_WORDS) | (100 * repeated_words > MOST_REPEATED_PERCENT * words)
-            chance = trees.score(statistics[:, _FEATURES]) if trees else np.ones(len(failed))
-            values = [*statistics[:, : len(COUNTS)].astype(np.int64).T, failed, chance, ~failed & (chance >= least_chance)]
+            values = [*statistics[:, : len(COUNTS)].astype(np.int64).T, *verdicts(statistics, trees, least_chance)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *[pa.array(value, kind) for value, kind in zip(values, kinds)]], names=["doc_id", *names])
 
