@@ -9,7 +9,8 @@ the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators.marts import GoldSpec, JoinStep, build_mart
@@ -116,6 +117,7 @@ FACT_SALES_TWO_DIMS = GoldSpec(
         "quantity": "quantity",
         "amount": "amount",
     },
+    rules=[Rule("valid_sale_id", "sale_id IS NOT NULL", "DROP")],
 )
 
 
@@ -158,7 +160,9 @@ def build_dim_products(zone: LandingZone, wh: Warehouse) -> DataFrame:
 
 def build_fact_sales_two_dims(zone: LandingZone, wh: Warehouse) -> DataFrame:
     dim = build_dim_customers(zone, wh)
-    products = build_dim_products(zone, wh)
+    # Several products may carry one key; the one with the smallest id stands for it.
+    by_key = Window.partitionBy("product_key").orderBy("product_id")
+    products = build_dim_products(zone, wh).withColumn("_place", F.row_number().over(by_key)).where("_place = 1").drop("_place")
     return publish_gold(wh, FACT_SALES_TWO_DIMS, [M.sales_latest(zone), dim, products])
 
 

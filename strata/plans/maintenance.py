@@ -106,7 +106,7 @@ _ARRAY_FIELDS = {"silver_config": ["data_quality_checks"],
 
 
 def _shape_problem(text, want: type) -> str | None:
-    if text is None or not str(text).strip():
+    if text is None:
         return None
     try:
         value = json.loads(text)
@@ -170,12 +170,14 @@ def validate_config(bronze: list[dict], silver: list[dict], gold: list[dict]) ->
             cond = join.get("condition") if isinstance(join, dict) else None
             if not cond:
                 out.append(("gold_config", rk, "join_config", "two or more sources but no join condition"))
-        if isinstance(sources, list) and not sources:
-            out.append(("gold_config", rk, "source_tables", "no source tables"))
     for r in active_gold:
         if gold_targets.get(r.get("target_gold_table"), 0) > 1:
             out.append(("gold_config", str(r["config_id"]), "target_gold_table", "two active rows share a target"))
-    return out
+    # One problem per field: what comes first, its shape, explains the others.
+    first = {}
+    for table, row_key, field_, problem in out:
+        first.setdefault((table, row_key, field_), problem)
+    return [(*place, problem) for place, problem in first.items()]
 
 
 def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:

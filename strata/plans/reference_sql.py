@@ -320,7 +320,9 @@ fact2 AS (
   SELECT s.order_id AS sale_id, s.line_item_id, s.customer_id, s.product_key, p.category, p.unit_cost,
          s.order_date, s.quantity, s.amount
   FROM sales_latest s JOIN dim d ON s.customer_id = d.customer_id
-  LEFT JOIN dim_products p ON s.product_key = p.product_key
+  LEFT JOIN (SELECT * FROM dim_products QUALIFY row_number() OVER (PARTITION BY product_key ORDER BY product_id) = 1) p
+    ON s.product_key = p.product_key
+  WHERE s.order_id IS NOT NULL
 )"""
 
 FACT_SALES_TWO_DIMS_SQL = FACT_TWO_DIMS_ROWS + "\nSELECT * FROM fact2\n"
@@ -701,7 +703,7 @@ INGEST_SCHEMA_TRACKING_SQL = """
 WITH firsts AS (
   SELECT feed, arg_min(header, (landed_at, file_path)) AS header FROM landed_files GROUP BY feed
 ),
-frozen AS (SELECT feed, list_append(list_transform(string_split(header, ','), lambda x: trim(x)), 'file_path') AS cols FROM firsts),
+frozen AS (SELECT feed, list_transform(string_split(header, ','), lambda x: trim(x)) AS cols FROM firsts),
 hdrs AS (SELECT feed, list_transform(string_split(header, ','), lambda x: trim(x)) AS h FROM landed_files),
 drift AS (
   SELECT d.feed, list_sort(list_distinct(list(d.c))) AS drifted FROM (
@@ -709,7 +711,7 @@ drift AS (
   ) d JOIN frozen z ON z.feed = d.feed WHERE NOT list_contains(z.cols, d.c) GROUP BY d.feed
 ),
 missing AS (
-  SELECT h.feed, count(*) FILTER (WHERE len(list_filter(z.cols, lambda c: c != 'file_path' AND NOT list_contains(h.h, c))) > 0) AS n
+  SELECT h.feed, count(*) FILTER (WHERE len(list_filter(z.cols, lambda c: NOT list_contains(h.h, c))) > 0) AS n
   FROM hdrs h JOIN frozen z ON z.feed = h.feed GROUP BY h.feed
 )
 SELECT z.feed, z.cols AS frozen_columns, coalesce(d.drifted, []::VARCHAR[]) AS drifted_columns, m.n AS missing_files
@@ -923,8 +925,8 @@ def _cfg_scd2(src: str, key: str, business: list[str]) -> str:
 SILVER_APPLY_CHANGES_SQL = f"""
 WITH {_CFG_CRM.strip()},
 {_CFG_ERP.strip()},
-{_cfg_scd2("cfg_crm", "cst_id", ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date", "file_path"]).strip()},
-{_cfg_scd2("cfg_erp", "cid", ["gender", "file_path", "birthday", "cid_no"]).strip()},
+{_cfg_scd2("cfg_crm", "cst_id", ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]).strip()},
+{_cfg_scd2("cfg_erp", "cid", ["gender", "birthday", "cid_no"]).strip()},
 sales_keys AS (
   SELECT DISTINCT l.sls_ord_num, TRY_CAST(l.sls_line_item_id AS INTEGER) AS line_item_id
   FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales' WHERE l.sls_ord_num IS NOT NULL
@@ -952,12 +954,12 @@ lines AS (SELECT l.* FROM feed_lines l JOIN landed_files f ON l.file_path = f.fi
 cols AS (
   SELECT * FROM (VALUES
     ('crm_customer_silver_staging', ['cst_id', 'cst_key', 'cst_firstname', 'cst_lastname', 'cst_marital_status', 'cst_gndr',
-                                     'cst_create_date', 'file_path'], []::VARCHAR[]),
-    ('erp_customers_silver_staging', ['cid', 'gender', 'file_path'], ['birthday', 'cid_no']),
+                                     'cst_create_date'], []::VARCHAR[]),
+    ('erp_customers_silver_staging', ['cid', 'gender'], ['birthday', 'cid_no']),
     ('crm_sale_silver_staging', ['order_id', 'line_item_id', 'sls_prd_key', 'sls_cust_id', 'sls_order_dt', 'sls_ship_dt',
-                                 'sls_quantity', 'sls_price', 'sls_sales', 'sls_op', 'file_path'], ['revenue']),
+                                 'sls_quantity', 'sls_price', 'sls_sales', 'sls_op'], ['revenue']),
     ('products_silver_staging', ['product_id', 'product_key', 'product_name', 'category', 'product_line', 'unit_cost',
-                                 'start_date', 'file_path'], []::VARCHAR[])
+                                 'start_date'], []::VARCHAR[])
   ) t(staging_table_name, landed, appended)
 )
 SELECT s.staging_table_name, count(*) FILTER (WHERE NOT l.dropped) AS rows,
@@ -997,8 +999,8 @@ cfg_sale_latest AS (
 GOLD_BUILD_TABLES_SQL = f"""
 WITH {_CFG_CRM.strip()},
 {_CFG_ERP.strip()},
-{_cfg_scd2("cfg_crm", "cst_id", ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date", "file_path"]).strip()},
-{_cfg_scd2("cfg_erp", "cid", ["gender", "file_path", "birthday", "cid_no"]).strip()},
+{_cfg_scd2("cfg_crm", "cst_id", ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]).strip()},
+{_cfg_scd2("cfg_erp", "cid", ["gender", "birthday", "cid_no"]).strip()},
 {_CFG_SALE.strip()},
 dim AS (
   SELECT c.cst_id AS customer_id, c.cst_firstname AS first_name, c.cst_lastname AS last_name

@@ -258,7 +258,7 @@ def ingest_schema_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("feed", "c").distinct().groupBy("feed").agg(F.array_sort(F.collect_list("c")).alias("drifted")))
     hdr = files.select("feed", F.transform(F.split("header", ","), lambda x: F.trim(x)).alias("hdr"))
     lacking = hdr.join(stored, "feed").withColumn(
-        "lacks", F.size(F.array_except(F.array_remove("frozen_columns", "file_path"), "hdr")) > 0)
+        "lacks", F.size(F.array_except("frozen_columns", "hdr")) > 0)
     missing = lacking.groupBy("feed").agg(F.count_if("lacks").cast("bigint").alias("missing_files"))
     return stored.join(drift, "feed", "left").join(missing, "feed", "left").select(
         "feed", "frozen_columns", F.coalesce("drifted", F.array().cast("array<string>")).alias("drifted_columns"),

@@ -72,7 +72,7 @@ class LandingZone:
         return self.table(FEED_LINES.get(feed, f"{feed}_feed"))
 
     def frozen_columns(self, feed: str, files: DataFrame | None = None) -> list[str]:
-        """Header columns of the feed's first file by landing time, then ``file_path``.
+        """Header columns of the feed's first file by landing time, ties by path.
 
         One row reaches the driver: the first header. Over the whole landing
         log the answer is remembered for the life of this object.
@@ -90,8 +90,8 @@ class LandingZone:
 
 
 def frozen_from_header(header: str) -> list[str]:
-    cols = header_columns(header)
-    return cols + ([FILE_PATH] if FILE_PATH not in cols else [])
+    """The columns a feed keeps for good: those of its first header; a row's file is in its metadata."""
+    return header_columns(header)
 
 
 def rule_column(columns: Sequence[str], rule: str | None) -> str | None:

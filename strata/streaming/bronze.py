@@ -44,8 +44,8 @@ LOG_SCHEMA = T.StructType(
 )
 # Name under which the not-null gate's counts are recorded.
 GATE_RULE = "valid_id"
-# Keep every file, however old its modification time: late files are exactly the late changes.
-NO_AGE_LIMIT = "36500d"
+# Late files are exactly the late changes, so no file is too old: the longest age the source takes.
+NO_AGE_LIMIT = f"{2**63 - 1}ms"
 
 
 @dataclass
@@ -144,6 +144,11 @@ def read_bronze(zone: LandingZone, wh: Warehouse, spec: BronzeSpec) -> DataFrame
     return wh.spark.read.schema(schema).parquet(wh.path(spec.target)).select(*[f.name for f in schema.fields])
 
 
+def keep_all_progress(spark: SparkSession) -> None:
+    """Keep the report of every micro-batch of a run, from which its counts are summed."""
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1))
+
+
 def run_bronze(
     zone: LandingZone,
     wh: Warehouse,
@@ -181,7 +186,7 @@ def run_bronze(
     writer = observed.filter(ok).writeStream.format("parquet").outputMode("append")
     if spec.partition_cols:
         writer = writer.partitionBy(*spec.partition_cols)
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
+    keep_all_progress(spark)
     query = (writer.option("checkpointLocation", wh.checkpoint(spec.target))
              .option("path", wh.path(spec.target)).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -24,6 +24,7 @@ from strata.operators.conform import conform
 from strata.plans.specs import SilverSpec
 from strata.sources.landing import INGEST_TIME, METADATA_TIME, RESCUED, SOURCE_METADATA
 from strata.sources.tables import Warehouse, path_exists
+from strata.streaming.bronze import keep_all_progress
 
 SYSTEM_COLUMNS = [RESCUED, INGEST_TIME, SOURCE_METADATA, METADATA_TIME]
 
@@ -40,6 +41,7 @@ def run_staging(wh: Warehouse, spec: SilverSpec, bronze_path: str, bronze_schema
         return 0
     # Partition columns come back last from a partitioned folder; keep the bronze order.
     stream = spark.readStream.schema(bronze_schema).parquet(bronze_path).select(*[f.name for f in bronze_schema.fields])
+    keep_all_progress(spark)
     staged = staging_frame(stream, spec).observe(f"staging_{spec.config_id}", F.count(F.lit(1)).alias("rows"))
     query = (staged.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", wh.checkpoint(spec.staging_table_name))
@@ -67,6 +69,8 @@ class FoldPlan:
 
 def fold_plan(staging_columns: list[str], spec: SilverSpec) -> FoldPlan:
     """Keys after renaming; file time orders changes; business columns are all but lineage and stamp."""
+    if spec.scd_type not in (1, 2):
+        raise ValueError(f"{spec.target_silver_table}: scd_type must be 1 or 2, not {spec.scd_type}")
     keys = spec.resolved_keys(staging_columns)
     hidden = set(SYSTEM_COLUMNS) | {spec.sequence_by_column}
     business = [c for c in staging_columns if c not in hidden and c not in keys]

@@ -42,8 +42,8 @@ def landing(spark, root, files):
 def test_bind_by_name_and_rescue(spark, tmp_path):
     zone = landing(spark, str(tmp_path / "zone"), FILES)
     rows = bronze_rows(zone.lines("demo"), zone.files("demo"), zone.frozen_columns("demo"))
-    got = {r.file_path: (r.id, r.n, r._rescued_data) for r in rows.collect()}
-    assert zone.frozen_columns("demo") == ["id", "n", "file_path"]
+    got = {r.source_metadata.file_path: (r.id, r.n, r._rescued_data) for r in rows.collect()}
+    assert zone.frozen_columns("demo") == ["id", "n"]
     assert got["/l/demo/plain.csv"] == ("1", "5", None)
     assert got["/l/demo/bad.csv"] == ("2", "oops", None)
     assert got["/l/demo/reordered.csv"] == ("4", "9", json.dumps({"x": "q"}, separators=(",", ":")))
@@ -69,7 +69,7 @@ def test_stream_gate_rerun_and_old_file(spark, tmp_path):
     assert stored.columns[-4:] == ["_rescued_data", "ingest_timestamp", "source_metadata", "_metadata_time"]
     old = stored.filter("id = '8'").first()
     assert old._metadata_time == dt.datetime(2019, 5, 1) and old.source_metadata.file_name == "old.csv"
-    assert B.load_frozen(wh, spec.schema_store) == ["id", "n", "file_path"]
+    assert B.load_frozen(wh, spec.schema_store) == ["id", "n"]
 
 
 def test_partitioned_sink(spark, tmp_path):
@@ -109,3 +109,25 @@ def test_file_landing_stream(spark, tmp_path):
     rows = {r.id: (r.n, r._rescued_data, r.source_metadata.file_path) for r in read_bronze_files(wh, spec).collect()}
     assert rows["4"] == ("9", '{"x":"q"}', "/landing/demo/2025/b")
     assert rows["2"][0] == "oops" and rows["8"][2] == "/landing/demo/2019/old"
+
+
+def test_unchanged_line_in_a_second_file_opens_no_version(spark, tmp_path):
+    from strata.operators import cdc
+
+    root = str(tmp_path / "zone")
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    spark.createDataFrame([("/l/demo/a.csv", "demo", first, first, "id,n"), ("/l/demo/b.csv", "demo", second, second, "id,n")],
+                          LOG).write.parquet(f"{root}/landed_files.parquet")
+    spark.createDataFrame([("1", "5", None, "/l/demo/a.csv"), ("1", "5", None, "/l/demo/b.csv")], LINES).write.parquet(
+        f"{root}/demo_feed.parquet")
+    zone = LandingZone(spark, root)
+    columns = zone.frozen_columns("demo")
+    rows = bronze_rows(zone.lines("demo"), zone.files("demo"), columns)
+    assert cdc.scd2(rows, ["id"], "_metadata_time", [c for c in columns if c != "id"]).count() == 1
+
+
+def test_config_problems_have_one_row_per_field():
+    from strata.plans.maintenance import validate_config
+
+    gold = [{"config_id": 1, "is_active": True, "target_gold_table": "g", "source_tables": '["a", "b"]', "join_config": "[]", "filters": ""}]
+    assert [place[:3] for place in validate_config([], [], gold)] == [("gold_config", "1", "join_config"), ("gold_config", "1", "filters")]
