@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import documents, stored
+from strata.llm.tables import documents, possibly_among, stored
 from strata.llm.textarrays import blocks, mix, word_windows
 
 SHINGLE_WORDS = 5
@@ -290,7 +290,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     candidates = stored(keyed.join(shared, "bucket"), "near-buckets")
 
     suspects = candidates.select("doc_id", "n_shingles").distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(suspects.select("doc_id"), "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = possibly_among(texts, "doc_id", suspects).join(suspects.select("doc_id"), "doc_id", "left_semi")
     signed = stored(add_signatures(texts.where("text IS NOT NULL").dropDuplicates(["doc_id"])), "near-signatures")
 
     members = candidates.join(signed.select("doc_id", "signature"), "doc_id")

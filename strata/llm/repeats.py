@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import documents, stored
+from strata.llm.tables import documents, possibly_among, stored
 from strata.llm.textarrays import Block, binary_values, blocks, mix
 
 LEAST_BYTES = 400
@@ -153,7 +153,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if texts is None:
             # Only these documents can hold a repeated string; their texts stay at hand.
             suspects = groups.select(*key).distinct()
-            hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
+            near = possibly_among(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", suspects)
+            hashed = near.withColumn("digest", F.unhex(F.sha2("text", 256)))
             texts = stored(hashed.join(suspects, key, "left_semi").dropDuplicates(key), "repeat-texts")
 
         wholes = groups.groupBy("core", "whole").agg(

@@ -54,3 +54,25 @@ def running_total(frame: DataFrame, groups: list[str], position: str, ties: list
         .withColumn(output, F.col("_before") + F.sum(value).over(inside))
         .drop("_bucket", "_before")
     )
+
+
+def possibly_among(frame: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows of ``frame`` whose ``column`` is not among ``wanted``, before a join moves them.
+
+    One mebibyte of hashed marks stands for all wanted values, whatever their number,
+    so a few other rows stay and a join must follow. None that is wanted is dropped.
+    """
+    places = 1 << 17
+
+    def slot(value: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 41)
+
+    marks = (
+        wanted.select((slot(column) / 64).cast("int").alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot(column) % 64).cast("int")).alias("bit"))
+        .groupBy("place").agg(F.bit_or("bit").alias("bits"))
+    )
+    every = frame.sparkSession.range(places).select(F.col("id").cast("int").alias("place"))
+    filled = every.join(marks, "place", "left").select(F.struct("place", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("mark"))
+    array = filled.agg(F.sort_array(F.collect_list("mark")).alias("marks")).select(F.col("marks.bits").alias("marks"))
+    held = stored(array, "wanted-marks")
+    return frame.where(F.getbit(F.get(held.scalar(), (slot(column) / 64).cast("int")), (slot(column) % 64).cast("int")) == 1)
