@@ -56,7 +56,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     # Only the first page of each digest brings its bytes along.
     (hashed.select("page_id", "digest", "payload")
      .join(firsts.withColumnRenamed("first_page", "page_id"), ["digest", "page_id"])
-     .dropDuplicates(["digest"])
+     .dropDuplicates(["digest", "page_id"])
      .select("digest", "payload").write.parquet(f"{path}/payloads"))
 
     described = hashed.select("page_id", "url", "digest", F.octet_length("payload").alias("length"),
