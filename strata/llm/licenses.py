@@ -147,7 +147,7 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, least_match: float = 0.6) ->
         .join(F.broadcast(index), "word")
         .withColumn("start", F.col("at") - F.col("place"))
         .where("start >= 0")
-        .withColumn("found", F.slice("near", F.col("start") - F.col("from") + 1, F.size("template")))
+        .withColumn("found", F.slice("near", F.greatest(F.col("start") - F.col("from") + 1, F.lit(1)), F.size("template")))
     )
     in_place = F.size(F.filter(F.zip_with("found", "template", lambda a, b: a.eqNullSafe(b)), lambda same: same))
     passage = F.array_join("found", " ")
