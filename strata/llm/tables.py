@@ -57,7 +57,7 @@ def running_total(frame: DataFrame, groups: list[str], position: str, ties: list
 
 
 def possibly_among(frame: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows of ``frame`` whose ``column`` is not among ``wanted``, before a join moves them.
+    """Drop most rows of ``frame`` whose ``column`` of ids is not among ``wanted``, before a join moves them.
 
     One mebibyte of hashed marks stands for all wanted values, whatever their number,
     so a few other rows stay and a join must follow. None that is wanted is dropped.
@@ -65,7 +65,7 @@ def possibly_among(frame: DataFrame, column: str, wanted: DataFrame) -> DataFram
     places = 1 << 17
 
     def slot(value: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(value), 41)
+        return F.shiftrightunsigned(F.xxhash64(F.col(value).cast("long")), 41)
 
     marks = (
         wanted.select((slot(column) / 64).cast("int").alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot(column) % 64).cast("int")).alias("bit"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import documents
+from strata.llm.tables import documents, possibly_among, stored
 from strata.llm.textarrays import Block, blocks
 
 # Labelled documents used for fitting at most.
@@ -225,11 +225,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     Classes are learnt from ``labels`` (``doc_id``, ``toxic``) alone, at most ``rows``
     of them chosen by a hash of the id. Returns None if they show only one class.
     """
-    chosen = (
+    chosen = stored(
         labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows),
+        "toxicity-labels",
     )
-    training = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    labelled = possibly_among(docs.select("doc_id", "text"), "doc_id", chosen).join(chosen, "doc_id")
+    training = stored(labelled.select("text", "label"), "toxicity-training")
     if training.select("label").distinct().count() < 2:
         return None
     lexicon = mine_lexicon(training)
