@@ -85,6 +85,7 @@ def scd2(
     exclude: Sequence[str] = (),
     update_in_place: bool = False,
     precombine: bool = True,
+    deleted: str | Column | None = None,
 ) -> DataFrame:
     """SCD type 2 history: one row per version.
 
@@ -97,7 +98,12 @@ def scd2(
     By default a version carries its opening row's values. With
     ``update_in_place`` the untracked columns come from the version's last
     kept row instead (tracked values are equal across a version anyway).
+
+    ``deleted`` marks delete events. A delete closes the open version and opens
+    none; the next change reopens the key, even with the old values.
     """
+    if deleted is not None and update_in_place:
+        raise ValueError("update_in_place does not support delete events")
     track = list(track if track is not None else order)
     w = Window.partitionBy(*keys).orderBy(F.col(sequence).asc(), *_asc(order))
     tracked = F.struct(*[F.col(c) for c in track])
@@ -108,10 +114,16 @@ def scd2(
         nxt = F.lead(sequence).over(w)
         kept = df.withColumn("__next_seq", nxt).filter(
             F.col("__next_seq").isNull() | (F.col("__next_seq") != F.col(sequence))).drop("__next_seq")
-    kept = kept.withColumn(
-        "__opens",
-        (F.row_number().over(w) == 1) | ~tracked.eqNullSafe(F.lag(tracked).over(w)),
-    )
+    opens = (F.row_number().over(w) == 1) | ~tracked.eqNullSafe(F.lag(tracked).over(w))
+    if deleted is not None:
+        gone = F.coalesce(F.expr(deleted) if isinstance(deleted, str) else deleted, F.lit(False))
+        kept = kept.withColumn("__gone", gone)
+        opens = ~F.col("__gone") & (opens | F.lag("__gone").over(w))
+    kept = kept.withColumn("__opens", opens)
+    if deleted is not None:
+        events = kept.filter("__opens OR __gone").withColumn(START_AT, F.col(sequence))
+        return (events.withColumn(END_AT, F.lead(START_AT).over(w)).filter("__opens")
+                .drop("__opens", "__gone", *exclude))
     if not update_in_place:
         versions = kept.filter("__opens").withColumn(START_AT, F.col(sequence))
     else:

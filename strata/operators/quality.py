@@ -65,6 +65,21 @@ def passes(rule: Rule) -> Column:
     return F.coalesce(F.expr(rule.condition), F.lit(False))
 
 
+def passing(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows that satisfy every DROP rule."""
+    for rule in rules:
+        if rule.effective_action == DROP:
+            df = df.filter(passes(rule))
+    return df
+
+
+def quarantined(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows that violate a DROP rule, once for each such rule, named in ``rule_name``."""
+    broken = [F.when(~passes(r), F.lit(r.name)) for r in rules if r.effective_action == DROP]
+    names = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    return df.withColumn("rule_name", F.explode(names))
+
+
 def _flag(i: int) -> str:
     return f"__rule_ok_{i}"
 

@@ -9,16 +9,18 @@ the tables.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
-from strata.operators.marts import GoldSpec, JoinStep, build_mart
-from strata.operators.quality import CheckedFrame, Rule
+from strata.operators.marts import STAMP_COLUMN, GoldSpec, JoinStep, build_mart, spec_from_config
+from strata.operators.quality import CheckedFrame, Rule, passing
 from strata.plans import models as M
 from strata.session import new_run_root
 from strata.sources.landing import LandingZone
-from strata.sources.tables import Warehouse
+from strata.sources.tables import Warehouse, append_rows
 
 DIM_CUSTOMERS = GoldSpec(
     target="gold_dim_customers",
@@ -135,6 +137,11 @@ def publish_gold(wh: Warehouse, spec: GoldSpec, sources: list[DataFrame], rules:
     return stored
 
 
+def gold_rows(spec: GoldSpec, sources: list[DataFrame]) -> DataFrame:
+    """The rows that a gold table would hold, unstored, so that a report reads only the columns it needs."""
+    return passing(build_mart(spec, sources), spec.rules)
+
+
 # -- builders over a landing zone ------------------------------------------------
 
 
@@ -158,12 +165,17 @@ def build_dim_products(zone: LandingZone, wh: Warehouse) -> DataFrame:
     return publish_gold(wh, DIM_PRODUCTS, [M.products_latest(zone)])
 
 
-def build_fact_sales_two_dims(zone: LandingZone, wh: Warehouse) -> DataFrame:
+def two_dims_sources(zone: LandingZone, wh: Warehouse) -> list[DataFrame]:
+    """Sales lines and the stored customer and product dimensions."""
     dim = build_dim_customers(zone, wh)
     # Several products may carry one key; the one with the smallest id stands for it.
     by_key = Window.partitionBy("product_key").orderBy("product_id")
     products = build_dim_products(zone, wh).withColumn("_place", F.row_number().over(by_key)).where("_place = 1").drop("_place")
-    return publish_gold(wh, FACT_SALES_TWO_DIMS, [M.sales_latest(zone), dim, products])
+    return [M.sales_latest(zone), dim, products]
+
+
+def build_fact_sales_two_dims(zone: LandingZone, wh: Warehouse) -> DataFrame:
+    return publish_gold(wh, FACT_SALES_TWO_DIMS, two_dims_sources(zone, wh))
 
 
 # -- registered jobs: (spark, data_dir) -> DataFrame --------------------------------
@@ -212,6 +224,36 @@ def fact_sales_two_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fact_sales_two_dims(LandingZone(spark, data_dir), warehouse_for(spark, "fact_sales_two_dims"))
 
 
+BIRTHDAY_LIST = {
+    "cid": "cid",
+    "card_number": "replace(cid, 'EX-', '')",
+    "customer_id": "cst_id",
+    "full_name": "concat(cst_firstname, ' ', cst_lastname)",
+    "birthday_text": "date_format(birthday, 'yyyy-MM-dd')",
+    "birth_year": "year(birthday)",
+    "birth_month": "month(birthday)",
+    "birth_day": "day(birthday)",
+    "age_years": "2026 - year(birthday)",
+}
+
+
+def customer_birthday_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current ERP customer with birthday and age, and the name if the CRM knows the customer.
+
+    The list is one more row of gold_config, with a right join.
+    """
+    zone, wh = LandingZone(spark, data_dir), warehouse_for(spark, "customer_birthday_list")
+    join = {"type": "right", "left_table": "crm", "right_table": "erp", "condition": "erp.cid = crm.cst_key"}
+    row = spark.createDataFrame(
+        [("gold_birthday_list", json.dumps(["silver.crm_customer", "silver.erp_customers"]), json.dumps(join),
+          json.dumps(BIRTHDAY_LIST), json.dumps(["__END_AT IS NULL"]), True)],
+        "target_gold_table STRING, source_tables STRING, join_config STRING, column_selections STRING, filters STRING, "
+        "is_active BOOLEAN")
+    config = wh.refresh(append_rows(zone.table("gold_config"), row, identity="config_id"), "ctrl.gold_config")
+    spec = spec_from_config(config.where("target_gold_table = 'gold_birthday_list'").first().asDict())
+    return publish_gold(wh, spec, [M.crm_history(zone, keep_null_ids=True), M.erp_history(zone)]).drop(STAMP_COLUMN)
+
+
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten rows of the customer dimension, for a quick look."""
     return dim_customers(spark, data_dir).limit(10)

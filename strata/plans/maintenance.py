@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import json
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.quality import CheckedFrame, ExpectationFailed, Rule, rule_counts_frame, with_rule_flags
+from strata.operators.quality import ExpectationFailed, Rule, rule_counts_frame
 from strata.plans import gold as G
 from strata.plans import specs as S
 from strata.plans.warehouse import Pipeline, pipeline_for
@@ -207,74 +208,63 @@ def gold_fail_rule_keeps_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """silver_config rules applied to staging rows: quarantine dropped rows, count passed and failed per rule."""
-    p = pipeline_for(spark, data_dir, "silver_rule_quarantine")
+    """silver_config rules applied before staging: quarantine dropped rows, count passed and failed per rule."""
+    p = pipeline_for(spark, data_dir, "silver_rule_quarantine", enforce_rules=True)
     p.run_bronze()
     p.run_staging()
-    parts = []
+    p.apply_silver()
+    counts = spark.createDataFrame([], "config_id BIGINT, rule_name STRING, action STRING, passed BIGINT, failed BIGINT")
     for s in p.silver_specs:
-        if not s.rules:
-            continue
-        staging = p.wh.read(s.staging_table_name)
-        counts = rule_counts_frame(staging, s.rules).select(F.lit(s.config_id).cast("bigint").alias("config_id"), "*")
-        parts.append(counts)
-        flagged = with_rule_flags(staging, s.rules)
-        drop_idx = [i for i, r in enumerate(s.rules) if r.effective_action == "DROP"]
-        failed_names = F.filter(F.array(*[F.when(~F.col(f"__rule_ok_{i}"), F.lit(s.rules[i].name)) for i in drop_idx]),
-                                lambda x: x.isNotNull()) if drop_idx else F.array().cast("array<string>")
-        tagged = flagged.withColumn("__failed", failed_names)
-        quarantine = tagged.filter(F.size("__failed") > 0).select(
-            *staging.columns, F.explode("__failed").alias("rule_name"))
-        p.wh.publish(quarantine, f"{s.staging_table_name}_quarantine")
-        try:
-            checked = CheckedFrame(staging, s.rules, name=f"silver_{s.config_id}")
-        except ExpectationFailed:
-            continue
-        SV.apply_changes(p.wh, s, log=checked.frame)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        if s.rules:
+            per_rule = rule_counts_frame(SV.staged_now(p.wh, s, *p.bronze_source(s)), s.rules)
+            counts = counts.unionByName(per_rule.withColumn("config_id", F.lit(s.config_id).cast("bigint")))
+    return counts
 
 
 def replay_config_change(p: Pipeline, new: S.SilverSpec) -> DataFrame:
-    """Bring an existing target in line with changed transformations.
+    """Bring an existing target in line with changed transformations, for good.
 
-    Past changes: the staging log is derived again from the stored bronze
-    table with the new rules, and the target is folded from that log, which
-    is possible because a target is a function of its whole log. Future
-    changes: every run builds its staging plan from the current control row,
-    so later bronze rows are staged with the new rules.
+    The staging log begins anew: all bronze rows are staged by the changed spec,
+    later runs append to the same log, and the target is folded from it.
     """
-    path, schema = p.bronze_source(new)
-    bronze = p.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-    replay_name = f"{new.staging_table_name}_v{new.config_id}_replayed"
-    log = p.wh.refresh(SV.staging_frame(bronze, new), replay_name)
-    return SV.apply_changes(p.wh, new, log=log)
+    for name in [new.staging_table_name, SV.quarantine_name(new)]:
+        p.wh.restart_stream(name)
+    p.silver_specs = [new if s.config_id == new.config_id else s for s in p.silver_specs]
+    SV.run_staging(p.wh, new, *p.bronze_source(new), enforce_rules=p.enforce_rules)
+    return SV.apply_changes(p.wh, new)
+
+
+REPLAY_AFTER = "2025-07-01 00:00:00"
 
 
-def silver_config_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An SCD 2 target rebuilt after its silver_config transformation changes.
+def silver_config_change_replay(spark: SparkSession, data_dir: str, changed_at: str = REPLAY_AFTER) -> DataFrame:
+    """An SCD 2 target kept in line with a silver_config transformation that changes between two runs.
 
-    The change used here makes first names title-case. Returns, per target,
-    row and current-row counts before and after, and the number of current
-    rows whose first name changed.
+    The change makes first names title-case, once the files landed before ``changed_at``
+    are in. Returns, per target, row and current-row counts before and after the
+    replay, the current rows whose first name changed, the rows after the next run
+    with all other files, and those of them that do not follow the new rule.
     """
     p = pipeline_for(spark, data_dir, "silver_config_change_replay")
-    p.run_bronze()
+    p.run_bronze(before=changed_at)
     p.run_staging()
-    rows = []
+    rule = "initcap(trim(cst_firstname))"
+    replayed = []
     for old in [s for s in p.silver_specs if s.scd_type == 2 and "cst_firstname" in s.transformations]:
         before = SV.apply_changes(p.wh, old)
-        changed = dict(old.transformations)
-        changed["cst_firstname"] = "initcap(trim(cst_firstname))"
-        new = S.SilverSpec(**{**old.__dict__, "transformations": changed})
-        after = replay_config_change(p, new)
-        keys = new.resolved_keys(after.columns)
+        after = replay_config_change(p, replace(old, transformations=old.transformations | {"cst_firstname": rule}))
+        keys = old.resolved_keys(after.columns)
         cur_b = before.filter("__END_AT IS NULL").select(*keys, F.col("cst_firstname").alias("fb"))
         cur_a = after.filter("__END_AT IS NULL").select(*keys, F.col("cst_firstname").alias("fa"))
         diff = cur_b.join(cur_a, keys, "inner").filter(~F.col("fb").eqNullSafe(F.col("fa"))).count()
-        rows.append((old.target_silver_table, before.count(), after.count(),
-                     before.filter("__END_AT IS NULL").count(), after.filter("__END_AT IS NULL").count(), diff))
-    return spark.createDataFrame(rows, "target_silver_table STRING, rows_before BIGINT, rows_after BIGINT, "
-                                       "current_before BIGINT, current_after BIGINT, changed_current_rows BIGINT")
+        replayed.append((old.target_silver_table, before.count(), after.count(), cur_b.count(), cur_a.count(), diff))
+    p.run_bronze()
+    p.run_staging()
+    targets = p.apply_silver()
+    rows = []
+    for name, *counts in replayed:
+        outdated = F.count_if(~F.col("cst_firstname").eqNullSafe(F.expr(rule)))
+        rows.append((name, *counts, *targets[name].agg(F.count(F.lit(1)), outdated).first()))
+    return spark.createDataFrame(
+        rows, "target_silver_table STRING, rows_before BIGINT, rows_after BIGINT, current_before BIGINT, "
+              "current_after BIGINT, changed_current_rows BIGINT, rows_after_next_run BIGINT, outdated_rows BIGINT")

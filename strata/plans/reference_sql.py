@@ -1081,3 +1081,102 @@ FROM cmp c GROUP BY c.m
 """
 
 BY_QUERY["keyed_table_sink"] = KEYED_TABLE_SINK_SQL
+
+
+_LINE_VALUES = [c for c in _SALES_OTHER.split(", ") if c != "op"]
+
+SALES_LINES_SCD2_DELETES_SQL = f"""
+WITH {SALES_CLEAN.strip()},
+kept AS (
+  SELECT *, coalesce(upper(trim(op, ' ')) = 'D', false) AS gone FROM sales_clean
+  QUALIFY row_number() OVER (PARTITION BY order_id, line_item_id, sequence_time ORDER BY {_SALES_DESC}) = 1
+),
+flagged AS (
+  SELECT *, NOT gone AND (coalesce(lag(gone) OVER w, true)
+                          OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _LINE_VALUES)}) AS opens
+  FROM kept WINDOW w AS (PARTITION BY order_id, line_item_id ORDER BY sequence_time)
+),
+events AS (
+  SELECT *, lead(sequence_time) OVER (PARTITION BY order_id, line_item_id ORDER BY sequence_time) AS closed_at
+  FROM flagged WHERE opens OR gone
+)
+SELECT order_id, line_item_id, {", ".join(_LINE_VALUES)}, sequence_time AS __START_AT, closed_at AS __END_AT
+FROM events WHERE opens
+"""
+
+PRODUCT_HISTORY_BY_START_DATE_SQL = f"""
+WITH dated AS (
+  SELECT l.* EXCLUDE (start_date), {_f(_ISO, "l.start_date")} AS start_date, f.file_time
+  FROM product_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'products'
+),
+kept AS (
+  SELECT * FROM dated WHERE start_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, start_date ORDER BY file_time DESC, product_key DESC NULLS LAST,
+    product_name DESC NULLS LAST, category DESC NULLS LAST, product_line DESC NULLS LAST, unit_cost DESC NULLS LAST) = 1
+),
+versions AS (
+  SELECT * FROM kept WINDOW w AS (PARTITION BY product_id ORDER BY start_date)
+  QUALIFY row_number() OVER w = 1 OR (product_key, product_name, category, product_line, unit_cost)
+    IS DISTINCT FROM lag((product_key, product_name, category, product_line, unit_cost)) OVER w
+)
+SELECT product_id, product_key, product_name, category, product_line, unit_cost, start_date, start_date AS __START_AT,
+       lead(start_date) OVER (PARTITION BY product_id ORDER BY start_date) AS __END_AT
+FROM versions
+"""
+
+CUSTOMER_BIRTHDAY_LIST_SQL = f"""
+WITH {CRM_CLEAN.strip()},
+{_crm_history("").strip()},
+{ERP_CLEAN.strip()}
+SELECT e.cid, replace(e.cid, 'EX-', '') AS card_number, c.cst_id AS customer_id,
+       c.cst_firstname || ' ' || c.cst_lastname AS full_name, strftime(e.birthday, '%Y-%m-%d') AS birthday_text,
+       year(e.birthday) AS birth_year, month(e.birthday) AS birth_month, day(e.birthday) AS birth_day,
+       2026 - year(e.birthday) AS age_years
+FROM (SELECT * FROM erp_history WHERE __END_AT IS NULL) e
+LEFT JOIN (SELECT * FROM crm_history WHERE __END_AT IS NULL) c ON e.cid = c.cst_key
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH fact AS ({FACT_SALES_SQL}),
+monthly AS (
+  SELECT customer_id, date_trunc('month', order_date)::DATE AS month, sum(amount) AS amount
+  FROM fact WHERE order_date IS NOT NULL GROUP BY ALL
+),
+placed AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM monthly),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY ALL)
+SELECT cohort_month, datediff('month', cohort_month, month) AS months_since, cohort_size, count(*) AS customers,
+       sum(amount) AS amount
+FROM placed JOIN sizes USING (cohort_month) GROUP BY ALL
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {SALES_CLEAN.strip()},
+held AS (
+  SELECT DISTINCT order_id, product_key FROM sales_latest
+  WHERE order_id IS NOT NULL AND product_key IS NOT NULL AND NOT coalesce(upper(trim(op, ' ')) = 'D', false)
+),
+per AS (SELECT product_key, count(*) AS orders FROM held GROUP BY ALL),
+pairs AS (
+  SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_key < b.product_key GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (a.orders * b.orders) AS lift
+FROM pairs JOIN per a ON a.product_key = product_a JOIN per b ON b.product_key = product_b
+"""
+
+SALES_COST_MARGIN_BY_CATEGORY_SQL = f"""
+WITH lines AS ({SALES_COST_AT_ORDER_DATE_SQL.replace("p.unit_cost,", "p.unit_cost, p.category,", 1)})
+SELECT date_trunc('month', order_date)::DATE AS order_month, category, count(*) AS lines, count(margin) AS costed_lines,
+       sum(margin) AS margin
+FROM lines GROUP BY ALL
+"""
+
+BY_QUERY.update({
+    "sales_lines_scd2_deletes": SALES_LINES_SCD2_DELETES_SQL,
+    "product_history_by_start_date": PRODUCT_HISTORY_BY_START_DATE_SQL,
+    "customer_birthday_list": CUSTOMER_BIRTHDAY_LIST_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "sales_cost_margin_by_category": SALES_COST_MARGIN_BY_CATEGORY_SQL,
+})

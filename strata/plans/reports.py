@@ -143,9 +143,8 @@ def customer_key_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fact(spark: SparkSession, data_dir: str, name: str) -> tuple[LandingZone, DataFrame, DataFrame]:
     zone = LandingZone(spark, data_dir)
-    wh = G.warehouse_for(spark, name)
-    dim = G.build_dim_customers(zone, wh)
-    return zone, dim, G.build_fact_sales(zone, wh, dim)
+    dim = G.build_dim_customers(zone, G.warehouse_for(spark, name))
+    return zone, dim, G.gold_rows(G.FACT_SALES, [M.sales_latest(zone), dim])
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -179,6 +178,41 @@ def month_of(col: str) -> Column:
     return F.trunc(F.col(col), "month")
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in each later month, and for how much.
+
+    Lines are summed per customer and month first, so a busy customer is a few rows from then on.
+    """
+    _, _, fact = _fact(spark, data_dir, "customer_cohort_retention")
+    monthly = (fact.filter(F.col("order_date").isNotNull()).groupBy("customer_id", month_of("order_date").alias("month"))
+               .agg(F.sum("amount").alias("amount")))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    per_month = (monthly.withColumn("cohort_month", cohort).groupBy("cohort_month", since.alias("months_since"))
+                 .agg(F.count(F.lit(1)).alias("customers"), F.sum("amount").cast("decimal(20,2)").alias("amount")))
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return per_month.select("cohort_month", "months_since", size.alias("cohort_size"), "customers", "amount")
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance (lift)."""
+    zone, wh = LandingZone(spark, data_dir), G.warehouse_for(spark, "products_bought_together")
+    lines = M.sales_latest(zone, apply_deletes=True).filter("order_id IS NOT NULL AND product_key IS NOT NULL")
+    baskets = wh.refresh(
+        lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_key")).alias("products")), "order_baskets")
+    orders = baskets.agg(F.count(F.lit(1)).alias("total"))
+    per_product = baskets.select(F.explode("products").alias("product")).groupBy("product").count()
+    first = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    together = (first.select("product_a", F.explode(later).alias("product_b"))
+                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    joined = (together.join(per_product.toDF("product_a", "orders_a"), "product_a")
+              .join(per_product.toDF("product_b", "orders_b"), "product_b"))
+    lift = F.col("orders_together").cast("double") * orders.scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return joined.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def revenue_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, buyers and the top buyer's share of lines per order month, gender and marital status.
 
@@ -229,7 +263,7 @@ def monthly_customers_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 
 def _fact_two_dims(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return G.build_fact_sales_two_dims(LandingZone(spark, data_dir), G.warehouse_for(spark, name))
+    return G.gold_rows(G.FACT_SALES_TWO_DIMS, G.two_dims_sources(LandingZone(spark, data_dir), G.warehouse_for(spark, name)))
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -263,18 +297,32 @@ def product_rank_in_category(spark: SparkSession, data_dir: str, k: int = 3) ->
     return ranked.select("category", F.col("position").cast("int"), "product_key", "quantity", "amount")
 
 
-def sales_cost_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line with the product cost valid on its order date (a range join) and its margin."""
-    zone = LandingZone(spark, data_dir)
+def _lines_with_cost(zone: LandingZone) -> DataFrame:
+    """Order lines with the product version valid on their order date (a range join) and their margin."""
     lines = M.sales_latest(zone)
     costs = M.product_costs(zone).select(
-        F.col("product_key").alias("__pk"), "valid_from", "valid_to", "unit_cost")
+        F.col("product_key").alias("__pk"), "valid_from", "valid_to", "unit_cost", "category")
     cond = ((lines["product_key"] == costs["__pk"]) & (costs["valid_from"] <= lines["order_date"])
             & (costs["valid_to"].isNull() | (lines["order_date"] < costs["valid_to"])))
     j = lines.join(costs, cond, "left")
     margin = (F.col("amount") - F.col("unit_cost") * F.col("quantity")).cast("decimal(22,2)")
     return j.select("order_id", "line_item_id", "product_key", "order_date", "valid_from", "unit_cost",
-                    margin.alias("margin"))
+                    margin.alias("margin"), "category")
+
+
+def sales_cost_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line with the product cost valid on its order date, and its margin."""
+    return _lines_with_cost(LandingZone(spark, data_dir)).drop("category")
+
+
+def sales_cost_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin per order month and category, at the product cost valid on each order date."""
+    lines = _lines_with_cost(LandingZone(spark, data_dir))
+    return lines.groupBy(month_of("order_date").alias("order_month"), "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("margin").alias("costed_lines"),
+        F.sum("margin").cast("decimal(32,2)").alias("margin"),
+    )
 
 
 def sales_customer_version_at_order(spark: SparkSession, data_dir: str) -> DataFrame:

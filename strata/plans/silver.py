@@ -7,6 +7,8 @@ the session's shared root.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from strata.operators.marts import JoinStep, filter_where_resolvable, join_sourc
 from strata.operators.quality import CheckedFrame, Rule
 from strata.plans import models as M
 from strata.plans.gold import warehouse_for
+from strata.plans.specs import silver_specs
 from strata.sources.landing import LandingZone
+from strata.streaming import silver as SV
 
 CRM_RULES = [
     Rule("valid_id", "cst_id IS NOT NULL", "DROP"),
@@ -82,6 +86,31 @@ def sales_cdc_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.sales_latest(LandingZone(spark, data_dir), apply_deletes=True)
 
 
+def sales_lines_scd2_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full history of each order line; a delete event closes its open version."""
+    values = [c for c in M.SALES.business if c != "op"]
+    hist = cdc.scd2(M.sales_log(LandingZone(spark, data_dir)), M.SALES.keys, "sequence_time", M.SALES.business,
+                    track=values, deleted=M.DELETE_EVENT)
+    return hist.select(*M.SALES.keys, *values, cdc.START_AT, cdc.END_AT)
+
+
+def product_history_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product history ordered by start date, so that a late delivery takes its place in the past.
+
+    Runs the products row of silver_config as SCD 2 with ``start_date`` as its sequence.
+    Lines without a valid start date are left out and counted.
+    """
+    zone, wh = LandingZone(spark, data_dir), warehouse_for(spark, "product_history_by_start_date")
+    products = next(s for s in silver_specs(zone.table("silver_config")) if s.bronze_table_name == M.PRODUCTS.feed)
+    spec = replace(products, scd_type=2, sequence_by_column="start_date",
+                   transformations=products.transformations | {"start_date": C.strict_date("start_date", "yyyy-MM-dd")},
+                   rules=[Rule("valid_start_date", "start_date IS NOT NULL", "DROP")])
+    checked = CheckedFrame(SV.staging_frame(M.staged(zone, M.PRODUCTS), spec), spec.rules, name="product_starts")
+    log = wh.refresh(checked.frame, spec.staging_table_name)
+    wh.record_rule_counts(spec.staging_table_name, checked.counts())
+    return SV.apply_changes(wh, spec, log=log).select("product_id", *M.PRODUCTS.business, cdc.START_AT, cdc.END_AT)
+
+
 def cdc_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sales change per order line and file time, counting the copies merged."""
     return M.sales_dedup(LandingZone(spark, data_dir))

@@ -51,10 +51,15 @@ def in_parallel(fn: Callable, items: Iterable) -> list:
 
 
 class Pipeline:
-    """A warehouse driven by the three control tables of a landing zone."""
+    """A warehouse driven by the three control tables of a landing zone.
 
-    def __init__(self, zone: LandingZone, wh: Warehouse):
+    With ``enforce_rules``, the silver rules act before rows are staged.
+    """
+
+    def __init__(self, zone: LandingZone, wh: Warehouse, enforce_rules: bool = False):
         self.zone, self.wh, self.spark = zone, wh, zone.spark
+        self.enforce_rules = enforce_rules
+        self.failed_staging: dict[str, str] = {}
         self.load_config()
 
     def load_config(self) -> None:
@@ -79,9 +84,16 @@ class Pipeline:
         return self.wh.path(b.target), B.bronze_schema(self.zone, b, frozen)
 
     def run_staging(self) -> dict[str, int]:
+        """Stage new bronze rows; a table whose FAIL rule is violated keeps its log and is noted in ``failed_staging``."""
+        self.failed_staging = {}
+
         def one(spec):
-            path, schema = self.bronze_source(spec)
-            return SV.run_staging(self.wh, spec, path, schema)
+            try:
+                return SV.run_staging(self.wh, spec, *self.bronze_source(spec), enforce_rules=self.enforce_rules)
+            except ExpectationFailed as err:
+                self.failed_staging[spec.staging_table_name] = str(err)
+                self.wh.record_rule_counts(spec.staging_table_name, err.counts)
+                return 0
 
         return dict(zip([s.staging_table_name for s in self.silver_specs], in_parallel(one, self.silver_specs)))
 
@@ -110,6 +122,7 @@ class Pipeline:
         report.staging = self.run_staging()
         report.silver = self.apply_silver()
         report.gold, report.gold_rules, report.failed = self.build_gold()
+        report.failed |= self.failed_staging
         return report
 
     def table_counts(self) -> list[tuple[str, str, int]]:
@@ -129,8 +142,8 @@ class Pipeline:
         return out
 
 
-def pipeline_for(spark: SparkSession, data_dir: str, name: str) -> Pipeline:
-    return Pipeline(LandingZone(spark, data_dir), warehouse_for(spark, name))
+def pipeline_for(spark: SparkSession, data_dir: str, name: str, enforce_rules: bool = False) -> Pipeline:
+    return Pipeline(LandingZone(spark, data_dir), warehouse_for(spark, name), enforce_rules)
 
 
 # -- registered jobs ---------------------------------------------------------------------

@@ -69,13 +69,26 @@ class Warehouse:
         self.comments: dict[str, str] = {}
         self.properties: dict[str, dict[str, str]] = {}
         self.rule_counts: dict[str, list[tuple[str, str, int, int]]] = {}
+        starts = f"{self.root}/stream_starts"
+        self.stream_starts = {name: len(list_dirs(spark, f"{starts}/{name}")) for name in list_dirs(spark, starts)}
 
     # -- names -------------------------------------------------------------
+    def _folder(self, name: str) -> str:
+        start = self.stream_starts.get(name)
+        return "/".join(p for p in name.split(".") if p) + (f"-restart{start}" if start else "")
+
     def path(self, name: str) -> str:
-        return f"{self.root}/tables/" + "/".join(p for p in name.split(".") if p)
+        return f"{self.root}/tables/{self._folder(name)}"
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/" + "/".join(p for p in name.split(".") if p)
+        return f"{self.root}/checkpoints/{self._folder(name)}"
+
+    def restart_stream(self, name: str) -> None:
+        """Let a stream table begin anew: its next run reads its whole source again into a fresh folder."""
+        start = self.stream_starts.get(name, 0) + 1
+        fs, marker = hadoop_fs(self.spark, f"{self.root}/stream_starts/{name}/{start}")
+        fs.mkdirs(marker)
+        self.stream_starts[name] = start
 
     def location(self, logical: str) -> str:
         """A folder for a logical location such as a schema store path."""

@@ -14,35 +14,65 @@ nothing. Targets are published as new versions, never read while written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import cdc
 from strata.operators.conform import conform
+from strata.operators.quality import FAIL, CheckedFrame, passing, quarantined
 from strata.plans.specs import SilverSpec
 from strata.sources.landing import INGEST_TIME, METADATA_TIME, RESCUED, SOURCE_METADATA
 from strata.sources.tables import Warehouse, path_exists
 from strata.streaming.bronze import keep_all_progress
 
 SYSTEM_COLUMNS = [RESCUED, INGEST_TIME, SOURCE_METADATA, METADATA_TIME]
+PROCESSED_AT = "silver_processed_timestamp"
 
 
 def staging_frame(bronze: DataFrame, spec: SilverSpec, clock: Column | None = None) -> DataFrame:
-    """Renames, ordered derivations, then the processing stamp named by the spec."""
-    return conform(bronze, spec.column_mappings, spec.transformations, stamp_column=spec.sequence_by_column, clock=clock)
+    """Renames, ordered derivations, then the processing stamp named by the spec.
 
+    A spec that names a business column keeps that column's values; the stamp then has its usual name.
+    """
+    rows = conform(bronze, spec.column_mappings, spec.transformations)
+    name = PROCESSED_AT if spec.sequence_by_column in rows.columns else spec.sequence_by_column
+    return conform(rows, stamp_column=name, clock=clock)
+
+
+def staged_now(wh: Warehouse, spec: SilverSpec, bronze_path: str, bronze_schema) -> DataFrame:
+    """Every stored bronze row as the spec stages it, before any rule."""
+    columns = [f.name for f in bronze_schema.fields]
+    return staging_frame(wh.spark.read.schema(bronze_schema).parquet(bronze_path).select(*columns), spec)
+
+
+def quarantine_name(spec: SilverSpec) -> str:
+    return f"{spec.staging_table_name}_quarantine"
 
-def run_staging(wh: Warehouse, spec: SilverSpec, bronze_path: str, bronze_schema) -> int:
-    """Append the bronze rows not staged yet to the staging log; returns rows appended."""
+
+def run_staging(wh: Warehouse, spec: SilverSpec, bronze_path: str, bronze_schema, enforce_rules: bool = False) -> int:
+    """Append the bronze rows not staged yet to the staging log; returns rows appended.
+
+    With ``enforce_rules``, rows that violate a DROP rule go to the quarantine table
+    instead, and a violated FAIL rule raises before anything is appended.
+    """
     spark = wh.spark
     if not path_exists(spark, f"{bronze_path}/_spark_metadata"):
         return 0
     # Partition columns come back last from a partitioned folder; keep the bronze order.
     stream = spark.readStream.schema(bronze_schema).parquet(bronze_path).select(*[f.name for f in bronze_schema.fields])
     keep_all_progress(spark)
-    staged = staging_frame(stream, spec).observe(f"staging_{spec.config_id}", F.count(F.lit(1)).alias("rows"))
+    staged = staging_frame(stream, spec)
+    if enforce_rules and spec.rules:
+        if fatal := [r for r in spec.rules if r.effective_action == FAIL]:
+            CheckedFrame(staged_now(wh, spec, bronze_path, bronze_schema), fatal)
+        name = quarantine_name(spec)
+        (quarantined(staged, spec.rules).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", wh.checkpoint(name)).option("path", wh.path(name))
+         .trigger(availableNow=True).start().awaitTermination())
+        staged = passing(staged, spec.rules)
+    staged = staged.observe(f"staging_{spec.config_id}", F.count(F.lit(1)).alias("rows"))
     query = (staged.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", wh.checkpoint(spec.staging_table_name))
              .option("path", wh.path(spec.staging_table_name))
@@ -65,24 +95,31 @@ class FoldPlan:
     business: list[str]
     scd_type: int
     drop: list[str]
+    # Columns that settle which change of one sequence value counts, before the business columns.
+    ties: list[str] = field(default_factory=list)
 
 
 def fold_plan(staging_columns: list[str], spec: SilverSpec) -> FoldPlan:
-    """Keys after renaming; file time orders changes; business columns are all but lineage and stamp."""
+    """Keys after renaming; business columns are all but lineage and stamp.
+
+    File time orders changes, unless the spec names a business column for that.
+    """
     if spec.scd_type not in (1, 2):
         raise ValueError(f"{spec.target_silver_table}: scd_type must be 1 or 2, not {spec.scd_type}")
     keys = spec.resolved_keys(staging_columns)
-    hidden = set(SYSTEM_COLUMNS) | {spec.sequence_by_column}
+    hidden = set(SYSTEM_COLUMNS) | {spec.sequence_by_column, PROCESSED_AT}
     business = [c for c in staging_columns if c not in hidden and c not in keys]
+    if spec.sequence_by_column != PROCESSED_AT and PROCESSED_AT in staging_columns:
+        return FoldPlan(keys, spec.sequence_by_column, business, spec.scd_type, [METADATA_TIME, PROCESSED_AT], [METADATA_TIME])
     return FoldPlan(keys, METADATA_TIME, business, spec.scd_type, [METADATA_TIME, spec.sequence_by_column])
 
 
 def fold(log: DataFrame, plan: FoldPlan) -> DataFrame:
     """The keyed target of a change log."""
     if plan.scd_type == 2:
-        out = cdc.scd2(log, plan.keys, plan.sequence, plan.business)
+        out = cdc.scd2(log, plan.keys, plan.sequence, [*plan.ties, *plan.business], track=plan.business)
     else:
-        out = cdc.scd1(log, plan.keys, plan.sequence, plan.business)
+        out = cdc.scd1(log, plan.keys, plan.sequence, [*plan.ties, *plan.business])
     return out.drop(*[c for c in plan.drop if c in out.columns])
 
 

@@ -73,6 +73,12 @@ JOBS = {
     "warehouse_refresh": warehouse.warehouse_refresh,
     "materialized_view_refresh": warehouse.materialized_view_refresh,
     "keyed_table_sink": incremental.keyed_table_sink,
+    "sales_lines_scd2_deletes": silver.sales_lines_scd2_deletes,
+    "product_history_by_start_date": silver.product_history_by_start_date,
+    "customer_birthday_list": gold.customer_birthday_list,
+    "customer_cohort_retention": reports.customer_cohort_retention,
+    "products_bought_together": reports.products_bought_together,
+    "sales_cost_margin_by_category": reports.sales_cost_margin_by_category,
 }
 
 STAMPED = {
@@ -111,7 +117,8 @@ def test_small_scale(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["crm_customers_scd2", "erp_customers_scd2", "sales_lines_scd1", "orphan_sales",
                                   "change_feed", "customer_key_normalise", "events_history", "order_status_history",
-                                  "silver_apply_changes"])
+                                  "silver_apply_changes", "sales_lines_scd2_deletes", "customer_birthday_list",
+                                  "product_history_by_start_date", "products_bought_together"])
 def test_odd_rows(spark, name):
     import os
 
