@@ -16,7 +16,7 @@ from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.packing import pack_documents
 from strata.llm.quality_rules import fit_quality_trees, keep_good
 from strata.llm.repeats import without_repeats
-from strata.llm.tables import documents, stored
+from strata.llm.tables import documents, split_among, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,27 +25,39 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, and one of repeated rows.
+
+    Rows without an id belong to no group and stay, one for each text.
+    """
+    groups = stored(near_duplicate_groups(docs).select("doc_id", "component_id"), "pipeline-groups")
+    leaving = groups.where("doc_id <> component_id").select("doc_id")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    affected, others = split_among(docs, "doc_id", leaving.union(repeated))
+    return affected.join(leaving, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns).union(others)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 400 bytes and more that occur elsewhere too out of the texts."""
-    cut = without_repeats(docs).select("doc_id", F.col("text").alias("_rest")).dropDuplicates(["doc_id"])
-    text = F.coalesce("_rest", "text")
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", text)
+    cut = stored(without_repeats(docs).select(F.col("doc_id").alias("_id"), "digest", F.col("text").alias("_rest")), "pipeline-cut")
+    affected, others = split_among(docs, "doc_id", cut.select(F.col("_id").alias("doc_id")))
+    same = (F.col("_row.doc_id") == F.col("_id")) & (F.unhex(F.sha2("_row.text", 256)) == F.col("digest"))
+    row = F.col("_row").withField("text", F.coalesce("_rest", "_row.text"))
     if "n_chars" in docs.columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(length))
-    return joined.select(docs.columns)
+        length = F.char_length("_rest").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "_row.n_chars"))
+    return affected.select(F.struct("*").alias("_row")).join(cut, same, "left").select(row.alias("_row")).select("_row.*").union(others)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document as often as its source's share of the mix asks for, from 0 to 2 times."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    repeats = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("_copy", repeats).select(docs.columns)
+    """Take each document as often as its source's share of the mix asks for, from 0 to 2 times.
+
+    Rows that repeat an id are all taken as often as the one taken most.
+    """
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    return (
+        docs.select(F.struct("*").alias("_row")).join(copies, F.col("_row.doc_id").eqNullSafe(F.col("_id")))
+        .select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
+    )
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, label: str, rows: in
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     measured = (
-        docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text")
+        # The chosen labels take 12 bytes a row, so every task can hold them.
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
         .mapInArrow(measure, "label int, " + ", ".join(f"{name} double" for name in names))
         .toPandas()
     )

@@ -276,7 +276,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Two documents are linked if they share at least 85 % of their joint five-word
     shingles. Texts that are NULL or have no words are linked with nothing. Rows that
-    repeat a ``doc_id`` are one document if their texts agree.
+    repeat a ``doc_id`` are one document if their texts agree; if not, all take the
+    smallest of their groups. Rows without an id are in no group.
     """
     described = stored(describe_sets(docs), "near-sets")
     filled = described.where("n_shingles > 0")
@@ -304,7 +305,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     exact = linked_in_cells(cells(whole, "component", F.ceil(F.col("weight") * 8 / CLUSTER_BLOCK_BYTES)), "component", exact_links)
     groups = connected_components(exact, "near-groups").withColumnRenamed("id", "first_id")
 
-    joined = copies.distinct().join(groups, "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("component_id"))
+    joined = copies.join(groups, "first_id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "first_id")).alias("component_id"))
     return described.select("doc_id", "n_shingles").join(joined, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

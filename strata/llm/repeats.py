@@ -208,10 +208,11 @@ def _texts_with_spans(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and what is left of ``text`` for each document that holds a repeated string.
+    """What is left of each text that holds a repeated string: ``doc_id``, ``digest`` and ``text``.
 
-    Characters that a cut would split stay whole. Documents without repeats are not
-    returned, as they stay as they are.
+    ``digest`` is the SHA-256 of the text as it was, for ids that stand for several
+    texts. Characters that a cut would split stay whole. Documents without repeats or
+    without an id are not returned, as they stay as they are.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,10 +228,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                         end -= 1
                     keep[start:end] = False
                 texts.append(data[keep].tobytes().decode())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("digest"), pa.array(texts, pa.string())], names=["doc_id", "digest", "text"])
 
     held = repeated_spans(docs).where("spans IS NOT NULL").dropDuplicates(["doc_id", "digest"])
-    return held.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, text string")
+    return held.select("doc_id", "digest", "text", "spans").mapInArrow(cut, "doc_id long, digest binary, text string")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

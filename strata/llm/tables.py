@@ -56,23 +56,31 @@ def running_total(frame: DataFrame, groups: list[str], position: str, ties: list
     )
 
 
-def possibly_among(frame: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows of ``frame`` whose ``column`` of ids is not among ``wanted``, before a join moves them.
+def split_among(frame: DataFrame, column: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``frame`` whose ``column`` of ids may be among ``wanted``, and those where it surely is not.
 
-    One mebibyte of hashed marks stands for all wanted values, whatever their number,
-    so a few other rows stay and a join must follow. None that is wanted is dropped.
+    One mebibyte of hashed marks stands for all wanted ids, whatever their number,
+    so the first part may hold a few other rows and a join must follow. The second
+    part needs none, which saves moving its rows. NULL counts as an id.
     """
     places = 1 << 17
 
     def slot(value: str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.col(value).cast("long")), 41)
 
+    place, bit = (slot(column) / 64).cast("int"), (slot(column) % 64).cast("int")
     marks = (
-        wanted.select((slot(column) / 64).cast("int").alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot(column) % 64).cast("int")).alias("bit"))
+        wanted.select(place.alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
         .groupBy("place").agg(F.bit_or("bit").alias("bits"))
     )
     every = frame.sparkSession.range(places).select(F.col("id").cast("int").alias("place"))
-    filled = every.join(marks, "place", "left").select(F.struct("place", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("mark"))
+    filled = every.join(marks, "place", "left").select(
+        F.struct("place", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("mark"))
     array = filled.agg(F.sort_array(F.collect_list("mark")).alias("marks")).select(F.col("marks.bits").alias("marks"))
-    held = stored(array, "wanted-marks")
-    return frame.where(F.getbit(F.get(held.scalar(), (slot(column) / 64).cast("int")), (slot(column) % 64).cast("int")) == 1)
+    marked = F.getbit(F.get(stored(array, "wanted-marks").scalar(), place), bit)
+    return frame.where(marked == 1), frame.where(marked == 0)
+
+
+def possibly_among(frame: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows of ``frame`` whose ``column`` of ids is not among ``wanted``, before a join moves them."""
+    return split_among(frame, column, wanted)[0]
