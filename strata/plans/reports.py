@@ -399,11 +399,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = LandingZone(spark, data_dir).lines("sales")
     key = ["sls_ord_num", "sls_line_item_id"]
     others = [c for c in lines.columns if c not in key and c != "file_path"]
-    return (lines.groupBy(*key).agg(
+    # A plain count finds the repeated keys; only their lines pay for the distinct counts.
+    repeated = lines.groupBy(*key).count().filter("count > 1").select(*[F.col(c).alias(f"__{c}") for c in key])
+    same_key = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key]
+    return lines.join(repeated, same_key, "left_semi").groupBy(*key).agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("file_path").alias("files"),
         F.countDistinct(F.struct(*others)).alias("distinct_values"),
-    ).filter(F.col("lines") > 1))
+    )
 
 
 # Typed columns of the feeds and how each must parse.

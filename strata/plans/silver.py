@@ -156,10 +156,12 @@ def cdc_late_data(spark: SparkSession, data_dir: str, cutoff: str = LATE_CUTOFF)
     Both histories order changes by file time; only the set of files differs.
     Version sets are compared exactly with multiset differences.
     """
-    zone = LandingZone(spark, data_dir)
+    zone, wh = LandingZone(spark, data_dir), warehouse_for(spark, "cdc_late_data")
     files = zone.files()
-    before = M.crm_history(zone, files=files.filter(F.col("landed_at") < F.to_timestamp(F.lit(cutoff))))
-    after = M.crm_history(zone, files=files)
+    # Each history is compared and summarised several times, so it is stored once.
+    early = files.filter(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
+    before = wh.refresh(M.crm_history(zone, files=early), "crm_history_before")
+    after = wh.refresh(M.crm_history(zone, files=files), "crm_history_after")
     changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select("cst_id").distinct()
 
     def summary(h: DataFrame, tag: str) -> DataFrame:

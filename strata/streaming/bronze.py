@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,12 +137,28 @@ def bronze_schema(zone: LandingZone, spec: BronzeSpec, frozen: list[str]) -> T.S
     return bronze_rows(zone.lines(spec.table_name), empty, frozen).schema
 
 
+def expired_path(wh: Warehouse, target: str) -> str:
+    """Where the data files that retention took out of a bronze table are listed."""
+    return f"{wh.path(target)}_expired"
+
+
 def read_bronze(zone: LandingZone, wh: Warehouse, spec: BronzeSpec) -> DataFrame:
-    """The stored bronze table, read with its own schema (partition values stay text)."""
+    """The stored bronze table, read with its own schema (partition values stay text).
+
+    Data files that retention removed are left out; any other missing file is an error.
+    """
     frozen = load_frozen(wh, spec.schema_store)
     schema = bronze_schema(zone, spec, frozen)
+    reader, path = wh.spark.read.schema(schema), wh.path(spec.target)
+    table = reader.parquet(path)
+    if path_exists(wh.spark, expired_path(wh, spec.target)):
+        # The stream's own file log still names the removed files, so the others are read by name.
+        # Spark gives files as encoded addresses, with one slash or three after the scheme.
+        gone = {urlsplit(row["data_file"]).path for row in wh.spark.read.parquet(expired_path(wh, spec.target)).collect()}
+        left = [unquote(file) for file in table.inputFiles() if urlsplit(file).path not in gone]
+        table = reader.option("basePath", path).parquet(*left) if left else table.filter(F.lit(False))
     # Partition columns come back last from a partitioned folder; keep the bronze order.
-    return wh.spark.read.schema(schema).parquet(wh.path(spec.target)).select(*[f.name for f in schema.fields])
+    return table.select(*[f.name for f in schema.fields])
 
 
 def keep_all_progress(spark: SparkSession) -> None:
