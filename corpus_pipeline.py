@@ -18,6 +18,9 @@ from strata.llm.quality_rules import fit_quality_trees, keep_good
 from strata.llm.repeats import without_repeats
 from strata.llm.tables import documents, split_among, stored
 
+# Documents that share this much of their joint word shingles are copies of each other.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or that the trees, fitted on the labels, reject."""
@@ -29,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows without an id belong to no group and stay, one for each text.
     """
-    groups = stored(near_duplicate_groups(docs).select("doc_id", "component_id"), "pipeline-groups")
+    groups = stored(near_duplicate_groups(docs, NEAR_DUPLICATE_PERCENT).select("doc_id", "component_id"), "pipeline-groups")
     leaving = groups.where("doc_id <> component_id").select("doc_id")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     affected, others = split_among(docs, "doc_id", leaving.union(repeated))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ from strata.llm.textarrays import blocks, mix, word_windows
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
-# A pair at the threshold shares none of the bands with a chance of 2 in a million.
-BANDS, BAND_ROWS = 18, 4
+BAND_ROWS = 4
+# The chance at which a pair at the threshold shares none of the bands.
+UNSEEN_CHANCE = 2e-6
 SIGNATURE_BYTES, BATCH_BYTES = 128, 32
 # The chance at which a pair that still looks possible is dropped.
 MISS_CHANCE = 1e-6
@@ -37,7 +39,19 @@ BUCKET_BLOCK = 512
 CLUSTER_BLOCK_BYTES = 4_000_000
 PAIRS_AT_ONCE = 1 << 18
 
-_SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + SIGNATURE_BYTES + 1, dtype=np.uint64)) | np.uint64(1)
+
+def _seeds(first: int, count: int) -> np.ndarray:
+    return mix(np.arange(first, first + count, dtype=np.uint64)) | np.uint64(1)
+
+
+_SIGNATURE_SEEDS = _seeds(1, SIGNATURE_BYTES)
+
+
+def bands_needed(least_percent: int) -> int:
+    """How many bands bring pairs at the threshold together; the lower it is, the more."""
+    if least_percent >= 100:
+        return 1
+    return math.ceil(math.log(UNSEEN_CHANCE) / math.log(1 - (least_percent / 100) ** BAND_ROWS))
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -76,8 +90,9 @@ def least_hashes(values: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> n
     return result
 
 
-def describe_sets(docs: DataFrame) -> DataFrame:
+def describe_sets(docs: DataFrame, n_bands: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` of the whole set and ``bands``, one key for each band."""
+    seeds = _seeds(SIGNATURE_BYTES + 1, n_bands * BAND_ROWS)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,21 +100,21 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 sizes = np.diff(bounds)
                 filled = np.flatnonzero(sizes)
                 digests = np.zeros((len(sizes), 2), dtype=np.uint64)
-                bands = np.zeros((len(sizes), BANDS), dtype=np.uint64)
+                bands = np.zeros((len(sizes), n_bands), dtype=np.uint64)
                 if len(filled):
                     inner = np.append(bounds[:-1][filled], bounds[-1])
                     digests[filled, 0] = np.add.reduceat(mix(values), inner[:-1])
                     digests[filled, 1] = np.bitwise_xor.reduceat(mix(values + np.uint64(1)), inner[:-1])
-                    least = least_hashes(values, inner, _SEEDS[: BANDS * BAND_ROWS])
-                    keys = np.zeros((len(filled), BANDS), dtype=np.uint64)
+                    least = least_hashes(values, inner, seeds)
+                    keys = np.zeros((len(filled), n_bands), dtype=np.uint64)
                     for row in range(BAND_ROWS):
                         keys = mix(keys + least[:, row::BAND_ROWS])
-                    bands[filled] = mix(keys + np.arange(BANDS, dtype=np.uint64))
+                    bands[filled] = mix(keys + np.arange(n_bands, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(sizes)),
                     pa.array(sizes),
                     pa.array([digest.tobytes() for digest in digests], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel())),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * n_bands, pa.int32()), pa.array(bands.view(np.int64).ravel())),
                 ], names=["doc_id", "n_shingles", "digest", "bands"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -113,7 +128,7 @@ def add_signatures(docs: DataFrame) -> DataFrame:
         for batch in batches:
             signatures = []
             for _, values, bounds in shingle_sets(batch.column("text")):
-                least = least_hashes(values, bounds, _SEEDS[BANDS * BAND_ROWS :])
+                least = least_hashes(values, bounds, _SIGNATURE_SEEDS)
                 signatures += [row.tobytes() for row in (least >> np.uint64(24)).astype(np.uint8)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(signatures, pa.binary())], names=["doc_id", "text", "signature"])
 
@@ -135,17 +150,21 @@ def least_matches(compared: int, threshold: float, miss: float) -> int:
     return compared
 
 
-_LEAST_MATCHES = [(end, least_matches(end, LEAST_PERCENT / 100, MISS_CHANCE))
-                  for end in range(BATCH_BYTES, SIGNATURE_BYTES + 1, BATCH_BYTES)]
+@cache
+def batch_limits(least_percent: int) -> list[tuple[int, int]]:
+    """Where each batch of signature bytes ends, and the fewest equal bytes up to there."""
+    return [(end, least_matches(end, least_percent / 100, MISS_CHANCE))
+            for end in range(BATCH_BYTES, SIGNATURE_BYTES + 1, BATCH_BYTES)]
 
 
-def possible_pairs(signatures: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def possible_pairs(signatures: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray,
+                   least_percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs that may reach the threshold, with their equal signature bytes, compared batch by batch."""
     smaller, larger = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])
-    keep = 100 * smaller >= LEAST_PERCENT * larger
+    keep = 100 * smaller >= least_percent * larger
     one, other = one[keep], other[keep]
     matches, begin = np.zeros(len(one), dtype=np.int64), 0
-    for end, least in _LEAST_MATCHES:
+    for end, least in batch_limits(least_percent):
         matches += (signatures[one, begin:end] == signatures[other, begin:end]).sum(axis=1)
         keep = matches >= least
         one, other, matches, begin = one[keep], other[keep], matches[keep], end
@@ -191,29 +210,29 @@ class Groups:
         return [(int(ids[member]), int(ids[root])) for member in range(len(ids)) if (root := self.root(member)) != member]
 
 
-def signature_links(cell: pa.Table) -> list[tuple[int, int]]:
+def signature_links(cell: pa.Table, least_percent: int) -> list[tuple[int, int]]:
     ids = cell.column("doc_id").to_numpy()
     signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), SIGNATURE_BYTES)
     sizes, groups = cell.column("n_shingles").to_numpy(), Groups(len(ids))
     for one, other in cell_pairs(cell.column("side").to_numpy()):
-        for a, b in zip(*(part.tolist() for part in possible_pairs(signatures, sizes, one, other)[:2])):
+        for a, b in zip(*(part.tolist() for part in possible_pairs(signatures, sizes, one, other, least_percent)[:2])):
             groups.join(a, b)
     return groups.links(ids)
 
 
-def exact_links(cell: pa.Table) -> list[tuple[int, int]]:
+def exact_links(cell: pa.Table, least_percent: int) -> list[tuple[int, int]]:
     ids, sizes = cell.column("doc_id").to_numpy(), cell.column("n_shingles").to_numpy()
     signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), SIGNATURE_BYTES)
     sets = [values[a:b] for _, values, bounds in shingle_sets(cell.column("text").combine_chunks()) for a, b in zip(bounds[:-1], bounds[1:])]
     groups = Groups(len(ids))
     for one, other in cell_pairs(cell.column("side").to_numpy()):
-        one, other, matches = possible_pairs(signatures, sizes, one, other)
+        one, other, matches = possible_pairs(signatures, sizes, one, other, least_percent)
         # The most similar first: they soon connect most members, and connected pairs need no look.
         for at in np.argsort(-matches, kind="stable").tolist():
             a, b = int(one[at]), int(other[at])
             if groups.root(a) != groups.root(b):
                 shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if 100 * shared >= LEAST_PERCENT * (len(sets[a]) + len(sets[b]) - shared):
+                if 100 * shared >= least_percent * (len(sets[a]) + len(sets[b]) - shared):
                     groups.join(a, b)
     return groups.links(ids)
 
@@ -271,15 +290,15 @@ def _cell_of(batch: pa.RecordBatch, row: int, parts: list[str]) -> tuple:
     return tuple(batch.column(part)[row].as_py() for part in parts)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-    Two documents are linked if they share at least 85 % of their joint five-word
-    shingles. Texts that are NULL or have no words are linked with nothing. Rows that
+    Two documents are linked if they share at least ``least_percent`` of their joint
+    five-word shingles. Texts that are NULL or have no words are linked with nothing. Rows that
     repeat a ``doc_id`` are one document if their texts agree; if not, all take the
     smallest of their groups. Rows without an id are in no group.
     """
-    described = stored(describe_sets(docs), "near-sets")
+    described = stored(describe_sets(docs, bands_needed(least_percent)), "near-sets")
     filled = described.where("n_shingles > 0")
     same = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = filled.select("doc_id", "digest").join(same, "digest").select("doc_id", "first_id")
@@ -296,13 +315,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = stored(add_signatures(texts.where("text IS NOT NULL").dropDuplicates(["doc_id"])), "near-signatures")
 
     members = candidates.join(signed.select("doc_id", "signature"), "doc_id")
-    possible = linked_in_cells(cells(members, "bucket", F.ceil(F.col("count") / BUCKET_BLOCK)), "bucket", signature_links)
+    possible = linked_in_cells(cells(members, "bucket", F.ceil(F.col("count") / BUCKET_BLOCK)), "bucket",
+                               partial(signature_links, least_percent=least_percent))
     clusters = stored(connected_components(possible, "near-clusters"), "near-clusters")
 
     held = clusters.withColumnRenamed("id", "doc_id").join(suspects, "doc_id")
     weights = held.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     whole = held.join(weights, "component").join(signed, "doc_id")
-    exact = linked_in_cells(cells(whole, "component", F.ceil(F.col("weight") * 8 / CLUSTER_BLOCK_BYTES)), "component", exact_links)
+    exact = linked_in_cells(cells(whole, "component", F.ceil(F.col("weight") * 8 / CLUSTER_BLOCK_BYTES)), "component",
+                            partial(exact_links, least_percent=least_percent))
     groups = connected_components(exact, "near-groups").withColumnRenamed("id", "first_id")
 
     joined = copies.join(groups, "first_id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "first_id")).alias("component_id"))

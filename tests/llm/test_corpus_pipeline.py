@@ -24,6 +24,13 @@ def test_one_document_of_each_group_stays(spark):
         [(5, one), (8, other), (9, None), (10, None), (11, ""), (None, third)])
 
 
+def test_documents_four_fifths_alike_are_near_duplicates(spark):
+    base = words(1, 204)
+    changed = [f"new{at}" if at in (20, 60, 100, 140) else word for at, word in enumerate(base)]  # 180 of 220 shingles are shared
+    docs = frame(spark, [(1, " ".join(base), "a"), (2, " ".join(changed), "a")])
+    assert [row.doc_id for row in pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_strings_are_cut_from_their_own_text(spark):
     passage = "|" + " ".join(words(1, 130)) + "|"
     own = [" ".join(words(seed, 50)) for seed in range(2, 7)]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from strata.llm.near_duplicates import near_duplicate_groups
 from tests.llm.texts import ODD, corpus, words
 
 
-def brute_force(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+def brute_force(texts: list[str | None], least_percent: int) -> dict[int, tuple[int, int]]:
     sets = []
     for text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -17,12 +19,13 @@ def brute_force(texts: list[str | None]) -> dict[int, tuple[int, int]]:
     for _ in texts:
         for a, one in enumerate(sets):
             for b, other in enumerate(sets):
-                if one and other and 100 * len(one & other) >= 85 * len(one | other):
+                if one and other and 100 * len(one & other) >= least_percent * len(one | other):
                     group[a] = group[b] = min(group[a], group[b])
     return {i: (len(own), group[i]) for i, own in enumerate(sets)}
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("least_percent", [85, 80])
+def test_groups_equal_brute_force(spark, least_percent):
     base = words(1, 200)
     texts = [" ".join(base)]
     for i in range(25):  # copies with ever more changed words, some beyond the threshold
@@ -32,8 +35,8 @@ def test_groups_equal_brute_force(spark):
         texts.append(" ".join(changed))
     texts += [" ".join(words(seed, 60)) for seed in range(5, 15)]
     texts += [texts[-1].upper(), texts[-2].replace(" ", "\n\n"), *ODD, "word", "WORD", "two words"]
-    result = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicate_groups(corpus(spark, texts)).collect()}
-    assert result == brute_force(texts)
+    result = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicate_groups(corpus(spark, texts), least_percent).collect()}
+    assert result == brute_force(texts, least_percent)
 
 
 def test_no_documents(spark):
