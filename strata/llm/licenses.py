@@ -120,7 +120,8 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, least_match: float = 0.6) ->
     start) and ``templates`` (label, start, share of the template's words found at
     its place). Starts count words from 0. A template is found if one of its
     ``rarest`` words leads to it, at least ``least_match`` of its words stand in
-    place and a mandatory phrase stands among them. NULL and empty texts have no
+    place and a mandatory phrase of its license stands anywhere in the file. Its start
+    is negative if the file begins in the middle of it. NULL and empty texts have no
     words, phrases or templates.
     """
     postings = rare_postings(docs, rarest)
@@ -134,7 +135,11 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, least_match: float = 0.6) ->
         .select("doc_id", "row_no", F.size("words").cast("long").alias("n_words"), F.when(F.col("telling"), words).alias("words"))
     )
     files = stored(scanned, "license-words")
-    telling = files.where("words IS NOT NULL")
+    # Words hold no blanks, so a phrase between blanks is a run of whole words.
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    allowed = F.array_compact(F.array(*[
+        F.when(F.col("line").rlike(" (" + "|".join(phrases) + ") "), F.lit(label)) for label, (_, phrases) in TEMPLATES.items()]))
+    telling = files.where("words IS NOT NULL").withColumn("line", line).withColumn("allowed", allowed).where(F.size("allowed") > 0)
 
     index = docs.sparkSession.createDataFrame(postings, "word string, label string, template array<string>, place int")
     # Each hit brings along the words around it that the longest template may need.
@@ -143,21 +148,19 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, least_match: float = 0.6) ->
         word.alias("word"), at.alias("at"), F.greatest(at - reach, F.lit(0)).alias("from"),
         F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("near"))))
     hits = (
-        telling.select("row_no", F.inline(F.array_compact(around)))
+        telling.select("row_no", "allowed", F.inline(F.array_compact(around)))
         .join(F.broadcast(index), "word")
+        .where(F.array_contains("allowed", F.col("label")))
         .withColumn("start", F.col("at") - F.col("place"))
-        .where("start >= 0")
-        .withColumn("found", F.slice("near", F.greatest(F.col("start") - F.col("from") + 1, F.lit(1)), F.size("template")))
+        # The words of the template that would stand before the file's first one.
+        .withColumn("missing", F.greatest(-F.col("start"), F.lit(0)))
+        .withColumn("inside", F.slice("template", F.col("missing") + 1, F.size("template")))
+        .withColumn("found", F.slice("near", F.greatest(F.col("start") - F.col("from") + 1, F.lit(1)), F.size("inside")))
     )
-    in_place = F.size(F.filter(F.zip_with("found", "template", lambda a, b: a.eqNullSafe(b)), lambda same: same))
-    passage = F.array_join("found", " ")
-    mandatory = F.lit(False)
-    for label, (_, phrases) in TEMPLATES.items():
-        pattern = "(^| )(" + "|".join(phrases) + ")( |$)"
-        mandatory = mandatory | ((F.col("label") == label) & passage.rlike(pattern))
+    in_place = F.size(F.filter(F.zip_with("found", "inside", lambda a, b: a.eqNullSafe(b)), lambda same: same))
     templates = (
         hits.withColumn("share", in_place / F.size("template"))
-        .where((F.col("share") >= least_match) & mandatory)
+        .where(F.col("share") >= least_match)
         .groupBy("row_no").agg(F.array_sort(F.collect_set(F.struct("label", "start", "share"))).alias("templates"))
     )
     phrases = F.flatten(F.array(*[labelled(phrase_places(words, phrase), label) for phrase, label in PHRASES.items()]))

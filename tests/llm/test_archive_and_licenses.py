@@ -57,3 +57,12 @@ def test_license_phrases_and_texts(spark):
     templates = {number: {hit.label for hit in row.templates} for number, row in result.items() if row.templates}
     assert templates == {1: {"gpl"}, 3: {"mit"}, 8: {"apache-2.0"}} or templates == {3: {"mit"}, 8: {"apache-2.0"}}
     assert scan_licenses(corpus(spark, [])).count() == 0
+
+
+def test_mandatory_phrase_may_stand_apart_from_the_license_text(spark):
+    comply = "you may not use this file except in compliance with the License"
+    far = " ".join(words(1, 300))
+    texts = [f"Apache License 2.0. {comply}", f"{comply} {far} Apache License 2.0", comply, f"Apache License 20 {comply}",
+             comply[4:] + ". Apache License 2.0"]
+    found = {row.doc_id: [(hit.label, hit.start) for hit in row.templates] for row in scan_licenses(corpus(spark, texts)).collect()}
+    assert found == {0: [("apache-2.0", 4)], 1: [("apache-2.0", 0)], 2: [], 3: [], 4: [("apache-2.0", -1)]}
