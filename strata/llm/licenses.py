@@ -1,10 +1,10 @@
 """Find license texts by a positional index of their rarest words.
 
-Every template word is posted with its place. A file's words that occur in any
-template are looked up there, rarest first; each hit votes for one template at
-one relative position, so a copied license, however far down the file, gathers
-its votes in one place. A template counts only if one of its mandatory phrases
-stands in the file. All steps are DataFrame operations.
+Each template posts its rarest words with their places, as many as it takes for
+every sufficient copy to hold one of them in place, whichever words it lacks. A
+file's words are looked up there; each hit points to one template at one relative
+position, where all words are compared, however far down the file that is. A
+template counts only if one of its mandatory phrases stands in the file. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -73,10 +73,11 @@ def template_words() -> set[str]:
     return {word for sentences, _ in TEMPLATES.values() for sentence in sentences for word in sentence.split()}
 
 
-def rare_postings(docs: DataFrame, rarest: int) -> list[tuple[str, str, list[str], int]]:
-    """Index each template by its ``rarest`` words over all documents.
+def rare_postings(docs: DataFrame, least_match: float) -> list[tuple[str, str, list[str], int]]:
+    """Index each template by its rarest words over all documents.
 
-    Returns (word, label, template, place). It is as long as the template list
+    A copy with ``least_match`` of the words in place lacks too few of them to miss
+    all that are posted. Returns (word, label, template, place). It is as long as the template list
     allows, whatever the number of documents.
     """
     vocabulary = F.array(*[F.lit(word) for word in sorted(template_words())])
@@ -89,8 +90,9 @@ def rare_postings(docs: DataFrame, rarest: int) -> list[tuple[str, str, list[str
     for label, (sentences, _) in TEMPLATES.items():
         for sentence in sentences:
             words = sentence.split()
-            leading = sorted(set(words), key=lambda word: (frequency.get(word, 0), word))[:rarest]
-            postings += [(word, label, words, place) for place, word in enumerate(words) if word in leading]
+            lacking = sum(matches / len(words) < least_match for matches in range(len(words) + 1))
+            by_rarity = sorted(range(len(words)), key=lambda place: (frequency.get(words[place], 0), words[place], place))
+            postings += [(words[place], label, words, place) for place in by_rarity[: len(words) - lacking + 1]]
     return postings
 
 
@@ -113,18 +115,18 @@ def labelled(places: Column, label: str) -> Column:
     return F.transform(places, lambda place: F.struct(F.lit(label).alias("label"), place.alias("start")))
 
 
-def scan_licenses(docs: DataFrame, rarest: int = 3, least_match: float = 0.6) -> DataFrame:
+def scan_licenses(docs: DataFrame, least_match: float = 0.6) -> DataFrame:
     """License phrases and license texts of every file.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words``, ``phrases`` (label,
     start) and ``templates`` (label, start, share of the template's words found at
-    its place). Starts count words from 0. A template is found if one of its
-    ``rarest`` words leads to it, at least ``least_match`` of its words stand in
-    place and a mandatory phrase of its license stands anywhere in the file. Its start
+    its place). Starts count words from 0. A template is found if at least
+    ``least_match`` of its words stand in place and a mandatory phrase of its license
+    stands anywhere in the file. Its start
     is negative if the file begins in the middle of it. NULL and empty texts have no
     words, phrases or templates.
     """
-    postings = rare_postings(docs, rarest)
+    postings = rare_postings(docs, least_match)
     leading = sorted({word for word, *_ in postings})
     openings = sorted({phrase.split()[0] for phrase in PHRASES})
     words = F.col("words")

@@ -66,3 +66,11 @@ def test_mandatory_phrase_may_stand_apart_from_the_license_text(spark):
              comply[4:] + ". Apache License 2.0"]
     found = {row.doc_id: [(hit.label, hit.start) for hit in row.templates] for row in scan_licenses(corpus(spark, texts)).collect()}
     assert found == {0: [("apache-2.0", 4)], 1: [("apache-2.0", 0)], 2: [], 3: [], 4: [("apache-2.0", -1)]}
+
+
+def test_license_text_is_found_without_its_rarest_words(spark):
+    sentence = "this source code form is subject to the terms of the mozilla public license v 2 0".split()
+    lacking = {"code", "form", "is", "source", "subject", "this"}
+    texts = ["Mozilla Public License: " + " ".join("other" if word in lacking else word for word in sentence), "mozilla public license v 2 0 to the terms of the"]
+    found = {row.doc_id: [(hit.label, hit.start) for hit in row.templates] for row in scan_licenses(corpus(spark, texts)).collect()}
+    assert found == {0: [("mpl-2.0", 3)], 1: []}
