@@ -26,6 +26,7 @@ LEXICON_SIZE = 400
 # Words are also known by their first letters, which survive inflection.
 STEM_BYTES = (4, 5, 6)
 SLOTS = 1 << 20
+KINDS = np.uint64(7)
 INSULTS = ["idiot", "moron", "scum", "stupid", "loser", "pathetic", "worthless", "disgusting", "trash", "vermin", "imbecile"]
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -38,41 +39,56 @@ LEXICON_VOTERS = 2 * (1 + len(STEM_BYTES)) + 1
 VOTERS = LEXICON_VOTERS + PATTERN_VOTERS
 
 
-def term_slots(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed terms of each text: slot, text number and kind (0 for whole words, then stems by length)."""
+def hashed_terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of each text and their text numbers.
+
+    A term is a hash whose last three bits give its kind: 0 for whole words, then
+    stems by length.
+    """
     starts, ends, owner = block.spans(_LETTER[block.data])
     hasher = block.hasher(fold_case=True)
-    slots, owners, kinds = [hasher(starts, ends)], [owner], [np.zeros(len(starts), dtype=np.int8)]
+    terms, owners = [hasher(starts, ends) & ~KINDS], [owner]
     for kind, size in enumerate(STEM_BYTES, 1):
         long = ends - starts >= size
-        slots.append(hasher(starts[long], starts[long] + size) + np.uint64(kind))
+        terms.append(hasher(starts[long], starts[long] + size) & ~KINDS | np.uint64(kind))
         owners.append(owner[long])
-        kinds.append(np.full(int(long.sum()), kind, dtype=np.int8))
-    return (np.concatenate(slots) % np.uint64(SLOTS)).astype(np.int64), np.concatenate(owners), np.concatenate(kinds)
+    return np.concatenate(terms), np.concatenate(owners)
+
+
+def slots_of(terms: np.ndarray) -> np.ndarray:
+    return terms >> np.uint64(3) & np.uint64(SLOTS - 1)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Mined terms: their slots and, for each, the voter that it belongs to."""
+    """Mined terms, ascending, and for each the voter that it belongs to."""
 
-    slots: np.ndarray
+    terms: np.ndarray
     voters: np.ndarray
 
     def table(self) -> np.ndarray:
-        numbers = np.full(SLOTS, -1, dtype=np.int32)
-        numbers[self.slots] = np.arange(len(self.slots))
-        return numbers
+        """Marks of the slots that hold a term; they rule out most words of a text at once."""
+        marks = np.zeros(SLOTS, dtype=bool)
+        marks[slots_of(self.terms)] = True
+        return marks
+
+    def find(self, terms: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``terms`` are in the lexicon, and their numbers there."""
+        likely = np.flatnonzero(table[slots_of(terms)])
+        numbers = np.searchsorted(self.terms, terms[likely])
+        numbers[numbers == len(self.terms)] = 0
+        same = self.terms[numbers] == terms[likely]
+        return likely[same], numbers[same]
 
 
 def read_texts(texts: pa.Array, lexicon: Lexicon, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct lexicon terms (text number, term number) and the 0/1 votes of every text."""
     found, votes = [np.zeros((0, 2), dtype=np.int64)], np.zeros((len(texts), VOTERS), dtype=np.int8)
     for first, last, block in blocks(texts):
-        slots, owners, _ = term_slots(block)
-        terms = table[slots]
-        hit = terms >= 0
-        pairs = np.unique(owners[hit] * len(lexicon.slots) + terms[hit])
-        owner, term = np.divmod(pairs, len(lexicon.slots))
+        terms, owners = hashed_terms(block)
+        hit, numbers = lexicon.find(terms, table)
+        pairs = np.unique(owners[hit] * len(lexicon.terms) + numbers)
+        owner, term = np.divmod(pairs, len(lexicon.terms))
         votes[first + owner, lexicon.voters[term]] = 1
         found.append(np.stack([first + owner, term], axis=1))
         letters = np.maximum(block.totals(_LETTER[block.data]), 1)
@@ -89,12 +105,12 @@ def mine_lexicon(training: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
         for batch in batches:
             toxic = batch.column("label").to_numpy(zero_copy_only=False)
             for first, last, block in blocks(batch.column("text")):
-                slots, owners, kinds = term_slots(block)
-                distinct = np.unique((owners * SLOTS + slots) * 8 + kinds)
-                terms, groups = np.unique(distinct % (SLOTS * 8), return_inverse=True)
-                ones = np.bincount(groups, toxic[first:last][distinct // (SLOTS * 8)], len(terms)).astype(np.int64)
+                terms, owners = hashed_terms(block)
+                terms, numbers = np.unique(terms, return_inverse=True)
+                owners, groups = np.divmod(np.unique(owners * max(len(terms), 1) + numbers), max(len(terms), 1))
+                ones = np.bincount(groups, toxic[first:last][owners], len(terms)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(terms), pa.array(ones), pa.array(np.bincount(groups, minlength=len(terms)) - ones)],
+                    [pa.array(terms.view(np.int64)), pa.array(ones), pa.array(np.bincount(groups, minlength=len(terms)) - ones)],
                     names=["term", "toxic", "clean"])
 
     totals = {row["label"]: row["count"] for row in training.groupBy("label").count().collect()}
@@ -110,14 +126,14 @@ def mine_lexicon(training: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
     # Terms of one kind vote in two groups, the stronger half apart from the rest.
     voters = {}
     for place, row in enumerate(mined):
-        slot, kind = divmod(row["term"], 8)
-        voters.setdefault(slot, 2 * kind + (place >= len(mined) // 2))
+        voters[row["term"] % (1 << 64)] = 2 * (row["term"] & int(KINDS)) + (place >= len(mined) // 2)
     bounds = np.cumsum([0, *[len(word) for word in INSULTS]])
     insults = Block(np.frombuffer("".join(INSULTS).encode(), dtype=np.uint8), bounds[:-1], bounds[1:])
-    slots, _, kinds = term_slots(insults)
-    for slot in slots[kinds == 0].tolist():
-        voters.setdefault(slot, LEXICON_VOTERS - 1)
-    return Lexicon(np.array(list(voters), dtype=np.int64), np.array(list(voters.values()), dtype=np.int64))
+    terms, _ = hashed_terms(insults)
+    for term in terms[terms & KINDS == 0].tolist():
+        voters.setdefault(term, LEXICON_VOTERS - 1)
+    ordered = sorted(voters)
+    return Lexicon(np.array(ordered, dtype=np.uint64), np.array([voters[term] for term in ordered], dtype=np.int64))
 
 
 @dataclass(frozen=True)
@@ -214,7 +230,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array, table: np.ndarray) -> np.ndarray:
         owners, terms, votes = read_texts(texts, self.lexicon, table)
-        size = len(self.lexicon.slots)
+        size = len(self.lexicon.terms)
         margin = np.bincount(owners, self.weights[:size][terms], len(texts)) + votes @ self.weights[size:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
@@ -268,10 +284,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     agreed = (known[:, 1] + 2 * model.chance(codes[:, None] >> bits & 1)) / (known.sum(axis=1) + 2)
     chances = agreed[[place[code] for code in own_codes.tolist()]].astype(np.float32)
     votes = own_codes[:, None] >> bits & 1
-    features = np.zeros((len(described), len(lexicon.slots) + VOTERS), dtype=np.float32)
+    features = np.zeros((len(described), len(lexicon.terms) + VOTERS), dtype=np.float32)
     for at, terms in enumerate(described["terms"]):
         features[at, terms] = 1
-    features[:, len(lexicon.slots):] = votes
+    features[:, len(lexicon.terms):] = votes
     return ToxicityModel(lexicon, fit_linear(features, chances))
 
 

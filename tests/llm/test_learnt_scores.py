@@ -11,7 +11,8 @@ from strata.llm.boosting import fit_trees
 from strata.llm.doc_stats import COUNTS, text_statistics
 from strata.llm.quality_model import quality_scores
 from strata.llm.quality_rules import judged_documents
-from strata.llm.toxicity import toxicity_scores
+from strata.llm.textarrays import blocks
+from strata.llm.toxicity import Lexicon, hashed_terms, read_texts, toxicity_scores
 from tests.llm.texts import ODD, corpus, words
 
 
@@ -34,6 +35,16 @@ def test_trees_keep_their_constraint():
         assert (np.diff(trees.score(line)) <= 1e-12).all()
 
 
+def test_long_texts_hold_no_lexicon_terms_by_chance():
+    """Made-up terms of digits, none of which occurs in the long text."""
+    block = next(blocks(pa.array([" ".join(f"{number:03}" for number in range(400))])))[2]
+    terms = np.unique(hashed_terms(block)[0])
+    lexicon = Lexicon(terms, np.zeros(len(terms), dtype=np.int64))
+    long = " ".join(f"w{number}" for number in range(100_000))
+    owners, numbers, votes = read_texts(pa.array([long, "007 0070 x"]), lexicon, lexicon.table())
+    assert owners.tolist() == [1] and len(numbers) == 1 and votes[:, 0].tolist() == [0, 1]
+
+
 def test_scores_of_held_out_documents(spark, tmp_path):
     """Invented texts: junk ones are full of signs, toxic ones hold made-up stems with varying ends."""
     rng, texts, labels = random.Random(4), [], []
