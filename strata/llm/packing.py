@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
 from collections.abc import Iterator
 
@@ -32,8 +33,9 @@ TEXTS_PER_CALL = 64
 class ByteTokenizer:
     """Token ids of the byte-level vocabulary in ``folder``, as byte_bpe_50k.json gives them.
 
-    The rank file beside it holds the same vocabulary for a faster encoder. Texts
-    that this encoder refuses, such as endless runs of blanks, go to the slower one.
+    The rank file beside it holds the same vocabulary for a faster encoder, without the
+    tokens added to it, which stand for themselves wherever a text has them. Texts that
+    this encoder refuses, such as endless runs of blanks, go to the slower one.
     """
 
     def __init__(self, folder: str):
@@ -42,18 +44,19 @@ class ByteTokenizer:
         self._folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
-        self._fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self._fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         self._exact = None
 
     def __call__(self, text: str) -> list[int]:
         try:
-            return self._fast.encode_ordinary(text)
+            return self._fast.encode(text, allowed_special="all")
         except (ValueError, RuntimeError):
             if self._exact is None:
                 from tokenizers import Tokenizer
 
                 self._exact = Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
-                self._exact.encode_special_tokens = True
             return self._exact.encode(text, add_special_tokens=False).ids
 
 

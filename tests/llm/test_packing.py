@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from strata.llm.packing import ByteTokenizer, pack_documents, plan_slots
@@ -32,12 +32,13 @@ def test_plan_fills_sequences_without_gaps(counts):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.text(max_size=60))
+@given(st.lists(st.text(max_size=30) | st.just("<|endoftext|>"), max_size=5).map("".join))
+@example("a<|endoftext|>b")
+@example("a  <|endoftext|>  <|endoftext|")
 def test_fast_ids_equal_the_tokenizers_own(text):
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
     assert ByteTokenizer(os.environ["TOKENIZER_DIR"])(text) == own.encode(text, add_special_tokens=False).ids
 
 
