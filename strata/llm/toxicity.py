@@ -280,10 +280,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     bits = np.arange(VOTERS)
     model = fit_label_model(codes[:, None] >> bits & 1, polled["count"].to_numpy(np.float64), known)
 
-    # Documents that voted alike share a chance, to which the known classes among them count.
-    agreed = (known[:, 1] + 2 * model.chance(codes[:, None] >> bits & 1)) / (known.sum(axis=1) + 2)
-    chances = agreed[[place[code] for code in own_codes.tolist()]].astype(np.float32)
     votes = own_codes[:, None] >> bits & 1
+    chances = model.chance(votes).astype(np.float32)
     features = np.zeros((len(described), len(lexicon.terms) + VOTERS), dtype=np.float32)
     for at, terms in enumerate(described["terms"]):
         features[at, terms] = 1

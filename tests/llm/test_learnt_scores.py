@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from strata.llm import toxicity
 from strata.llm.boosting import fit_trees
 from strata.llm.doc_stats import COUNTS, text_statistics
 from strata.llm.quality_model import quality_scores
@@ -45,6 +46,18 @@ def test_long_texts_hold_no_lexicon_terms_by_chance():
     assert owners.tolist() == [1] and len(numbers) == 1 and votes[:, 0].tolist() == [0, 1]
 
 
+def test_classifier_learns_the_chances_of_the_label_model(spark, monkeypatch):
+    """Invented texts, of which some with a made-up toxic word are labelled clean."""
+    models, fits, fit_model, fit_classifier = [], [], toxicity.fit_label_model, toxicity.fit_linear
+    monkeypatch.setattr(toxicity, "fit_label_model", lambda *given: models.append(fit_model(*given)) or models[-1])
+    monkeypatch.setattr(toxicity, "fit_linear", lambda *given: fits.append(given) or fit_classifier(*given))
+    texts = [" ".join([*words(number, 20), *["zorgun"] * (number % 4 == 0)]) for number in range(200)]
+    labels = spark.createDataFrame([(number, int(number % 4 == 0 and number % 20 > 0)) for number in range(200)], "doc_id long, toxic int")
+    toxicity.fit_toxicity(corpus(spark, texts), labels)
+    features, chances = fits[0]
+    assert np.allclose(chances, models[0].chance(features[:, -toxicity.VOTERS:]), atol=1e-6)
+
+
 def test_scores_of_held_out_documents(spark, tmp_path):
     """Invented texts: junk ones are full of signs, toxic ones hold made-up stems with varying ends."""
     rng, texts, labels = random.Random(4), [], []
