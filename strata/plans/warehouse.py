@@ -243,7 +243,7 @@ def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         frozen = zone.frozen_columns(s.table_name, files)
         rows = bronze_rows(zone.lines(s.table_name), files.filter(F.col("feed") == s.table_name), frozen)
         ok = gate(rows, rule_column(frozen, s.rule_column))
-        agg = rows.groupBy("file_path").agg(
+        agg = rows.groupBy(F.col("source_metadata.file_path").alias("file_path")).agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(~ok).cast("bigint").alias("dropped"),
             F.count_if(ok & F.col("_rescued_data").isNotNull()).cast("bigint").alias("rescued"),
