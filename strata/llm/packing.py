@@ -53,11 +53,26 @@ class ByteTokenizer:
         try:
             return self._fast.encode(text, allowed_special="all")
         except (ValueError, RuntimeError):
-            if self._exact is None:
-                from tokenizers import Tokenizer
+            return self._slow(text, added_as_text=False)
 
-                self._exact = Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
-            return self._exact.encode(text, add_special_tokens=False).ids
+    def plain(self, text: str) -> list[int]:
+        """Token ids of a text in which added tokens are ordinary text."""
+        try:
+            return self._fast.encode_ordinary(text)
+        except (ValueError, RuntimeError):
+            return self._slow(text, added_as_text=True)
+
+    def token_bytes(self) -> list[bytes]:
+        """What each token id stands for."""
+        return [self._fast.decode_single_token_bytes(token) for token in range(self._fast.n_vocab)]
+
+    def _slow(self, text: str, added_as_text: bool) -> list[int]:
+        if self._exact is None:
+            from tokenizers import Tokenizer
+
+            self._exact = Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
+        self._exact.encode_special_tokens = added_as_text
+        return self._exact.encode(text, add_special_tokens=False).ids
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, sequence_tokens: int = SEQUENCE_TOKENS,
