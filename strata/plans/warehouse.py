@@ -53,12 +53,14 @@ def in_parallel(fn: Callable, items: Iterable) -> list:
 class Pipeline:
     """A warehouse driven by the three control tables of a landing zone.
 
-    With ``enforce_rules``, the silver rules act before rows are staged.
+    With ``enforce_rules``, the silver rules act before rows are staged. With
+    ``target_buckets``, incremental runs store silver targets in so many key
+    buckets and rewrite only those that a batch touches.
     """
 
-    def __init__(self, zone: LandingZone, wh: Warehouse, enforce_rules: bool = False):
+    def __init__(self, zone: LandingZone, wh: Warehouse, enforce_rules: bool = False, target_buckets: int | None = None):
         self.zone, self.wh, self.spark = zone, wh, zone.spark
-        self.enforce_rules = enforce_rules
+        self.enforce_rules, self.target_buckets = enforce_rules, target_buckets
         self.failed_staging: dict[str, str] = {}
         self.load_config()
 

@@ -1,6 +1,6 @@
 """The warehouse's stored tables: logical names mapped to Parquet folders.
 
-Two kinds of table live below the warehouse root:
+Three kinds of table live below the warehouse root:
 
 * Stream tables (bronze, staging, streaming gold) are plain folders written
   by Structured Streaming file sinks; their ``_spark_metadata`` log makes each
@@ -9,6 +9,8 @@ Two kinds of table live below the warehouse root:
   as a whole. Each write goes to a new version folder and becomes visible
   only once its job has committed (``_SUCCESS``), so readers never see a
   partial table and a failed refresh leaves the previous version in place.
+* Bucketed tables (``strata.streaming.buckets``) are replaced a few key
+  buckets at a time; a published manifest names each bucket's current files.
 
 Logical names are ``catalog.schema.table`` or bare; dots become folders.
 """
@@ -60,6 +62,11 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return n
 
 
+def manifest_name(name: str) -> str:
+    """The published table that lists which files a table stored by key bucket consists of."""
+    return f"{name}__buckets"
+
+
 class Warehouse:
     """Stored tables of one warehouse, below ``root``."""
 
@@ -108,7 +115,8 @@ class Warehouse:
         return f"{self.path(name)}/{versions[-1]}" if versions else None
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None or path_exists(self.spark, f"{self.path(name)}/_spark_metadata")
+        return (self.current_path(name) is not None or self.current_path(manifest_name(name)) is not None
+                or path_exists(self.spark, f"{self.path(name)}/_spark_metadata"))
 
     def publish(
         self,
@@ -158,10 +166,13 @@ class Warehouse:
         return json.loads(text)
 
     def read(self, name: str) -> DataFrame:
-        """A stored table: the latest committed version, or a stream table's folder."""
+        """A stored table: the latest committed version, a bucketed table's current files, or a stream table's folder."""
         current = self.current_path(name)
         if current is not None:
             return self.spark.read.parquet(current)
+        manifest = self.current_path(manifest_name(name))
+        if manifest is not None:
+            return self.spark.read.parquet(*[row["folder"] for row in self.spark.read.parquet(manifest).collect()])
         stream_dir = self.path(name)
         if path_exists(self.spark, f"{stream_dir}/_spark_metadata"):
             return self.spark.read.parquet(stream_dir)

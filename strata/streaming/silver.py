@@ -137,7 +137,8 @@ def apply_changes(wh: Warehouse, spec: SilverSpec, log: DataFrame | None = None)
     return wh.refresh(target, spec.target_silver_table, comment=target_comment(spec), properties=TARGET_PROPERTIES)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Equal keys, NULLs included; ``right`` has them as ``__touched_<key>``."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[f"__touched_{k}"])
@@ -155,11 +156,11 @@ def apply_touched(
     the previous rows of the touched keys (None on the first publish).
     """
     t = touched.select(*[F.col(k).alias(f"__touched_{k}") for k in plan.keys]).distinct()
-    recomputed = fold(log.join(t, _key_match(log, t, plan.keys), "left_semi"), plan)
+    recomputed = fold(log.join(t, key_match(log, t, plan.keys), "left_semi"), plan)
     if wh.exists(name):
         old = wh.read(name)
-        kept = old.join(t, _key_match(old, t, plan.keys), "left_anti")
-        previous = old.join(t, _key_match(old, t, plan.keys), "left_semi")
+        kept = old.join(t, key_match(old, t, plan.keys), "left_anti")
+        previous = old.join(t, key_match(old, t, plan.keys), "left_semi")
         new = kept.unionByName(recomputed)
     else:
         previous, new = None, recomputed
