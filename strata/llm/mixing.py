@@ -56,22 +56,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     Returns every row of ``docs`` once: ``doc_id``, ``source``, ``size`` (words;
     NULL and empty texts have 0), ``source_size``, ``target`` and ``copies``, from
     0 to ``max_epochs``. A source whose target exceeds it starts a further epoch in
-    the same order. Runs over the same documents agree. Repeated rows count as
+    the same order. Runs over the same documents agree, however they are split. Repeated rows count as
     documents of their own; an empty table gives an empty result.
     """
     sizes = stored(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                    F.xxhash64("text").alias("digest"))
         .withColumn("row_no", F.monotonically_increasing_id()),
         "mix-sizes",
     )
+    # Row numbers follow the files' splits, so they only part rows that are alike.
+    in_order = ["doc_id", "digest", "row_no"]
     rows = sizes.count()
     targets = source_targets(sizes, weights, share, max_epochs)
     budget = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)) * share).first()[0]
 
     queued = running_total(
         sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-        .withColumn("position", shuffled_position("doc_id", "row_no", seed=seed)),
-        ["source_no"], "position", ["row_no"], "size", "words_before", rows,
+        .withColumn("position", shuffled_position("doc_id", "digest", seed=seed)),
+        ["source_no"], "position", in_order, "size", "words_before", rows,
     )
     # A share of the target is also a share of the whole queue, so it spreads evenly.
     copies = (
@@ -81,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         .withColumn("queue", F.col("finish") / 2)
     )
     taken = (
-        running_total(copies, [], "queue", ["row_no", "epoch"], "size", "total", rows)
+        running_total(copies, [], "queue", ["source_no", *in_order, "epoch"], "size", "total", rows)
         .where(F.col("total") <= F.lit(budget))
         .groupBy("row_no").agg(F.count("*").alias("copies"))
     )

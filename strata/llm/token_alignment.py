@@ -29,11 +29,11 @@ from strata.llm.tables import documents, stored
 
 # Pairs whose counts every task holds, at 16 bytes each.
 PAIRS_AT_HAND = 1 << 18
-REMEMBERED_WINDOWS, REMEMBERED_TOKENS = 1 << 17, 32
+REMEMBERED_WINDOWS, REMEMBERED_TOKENS = 1 << 18, 32
 
 
 def align(first: Sequence[int], second: Sequence[int], first_bytes: Sequence[bytes], second_bytes: Sequence[bytes]) -> list[tuple]:
-    """Groups of tokens that end together: pairs of id tuples, over the same bytes in total."""
+    """Groups of tokens that end together: pairs of id lists, over the same bytes in total."""
     groups, i, j, i_from, j_from, ahead = [], 0, 0, 0, 0, 0
     while i < len(first) or j < len(second):
         # ``ahead``: by how many bytes the first tokenizer's tokens taken so far reach further.
@@ -44,11 +44,55 @@ def align(first: Sequence[int], second: Sequence[int], first_bytes: Sequence[byt
             ahead -= len(second_bytes[second[j]])
             j += 1
         if ahead == 0:
-            groups.append((tuple(first[i_from:i]), tuple(second[j_from:j])))
+            groups.append((first[i_from:i], second[j_from:j]))
             i_from, j_from = i, j
     return groups
 
 
+class Windows:
+    """Alignments of windows seen so far, found by their token ids.
+
+    Window n's groups as text, their number and its links lie at place n of ``texts`` and
+    ``sums``; its linked pairs, and how often each is linked, from ``bounds[n]`` on in ``pairs``.
+    """
+
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.texts: list[str] = []
+        self.sums = np.zeros((REMEMBERED_WINDOWS, 2), dtype=np.int64)
+        self.bounds = np.zeros(REMEMBERED_WINDOWS + 1, dtype=np.int64)
+        self.pairs = np.zeros((4 * REMEMBERED_WINDOWS, 2), dtype=np.int64)
+
+    def add(self, groups: list[tuple], pair_base: int) -> int:
+        pairs, links = [], 0
+        for first, second in groups:
+            links += len(first) * len(second)
+            if len(first) * len(second) <= REMEMBERED_TOKENS**2:
+                pairs += [(a * pair_base + b, 1) for a in first for b in second]
+            else:
+                seconds = Counter(second).items()
+                pairs += [(a * pair_base + b, times * more) for a, times in Counter(first).items() for b, more in seconds]
+        number = len(self.texts)
+        if number == len(self.sums):
+            self.sums = np.concatenate((self.sums, np.zeros_like(self.sums)))
+            self.bounds = np.concatenate((self.bounds, np.zeros_like(self.sums[:, 0])))
+        start = self.bounds[number]
+        while start + len(pairs) > len(self.pairs):
+            self.pairs = np.concatenate((self.pairs, np.zeros_like(self.pairs)))
+        self.pairs[start : start + len(pairs)] = pairs
+        self.bounds[number + 1] = start + len(pairs)
+        self.sums[number] = len(groups), links
+        self.texts.append(";".join([f"{','.join(map(str, first))}|{','.join(map(str, second))}" for first, second in groups]))
+        return number
+
+    def linked(self, numbers: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs of some windows, each found ``times`` often, and how often they are linked in all."""
+        starts, sizes = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
+        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        pairs, back = np.unique(self.pairs[places, 0], return_inverse=True)
+        return pairs, np.bincount(back, self.pairs[places, 1] * np.repeat(times, sizes), len(pairs)).astype(np.int64)
+
+
 class Aligner:
     """Tokenises with the byte-level and the piece vocabulary in ``folder`` and aligns the results."""
 
@@ -61,81 +105,62 @@ class Aligner:
         self.second_bytes = [self._piece_bytes(token) for token in range(self._pieces.get_piece_size())]
         self._sizes = [np.array([len(token) for token in table]) for table in (self.first_bytes, self.second_bytes)]
         self._blank = [np.array([token[:1] == b" " for token in table]) for table in (self.first_bytes, self.second_bytes)]
-        self._forget()
+        self._windows = Windows()
 
     def _piece_bytes(self, token: int) -> bytes:
         piece = self._pieces.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(token) else piece.replace("▁", " ").encode()
 
-    def _forget(self) -> None:
-        self._numbers: dict[tuple, int] = {}
-        self._windows: list[tuple[str, int, int, dict[int, int]]] = []
-
-    def pair(self, first: int, second: int) -> int:
-        """One number for two token ids."""
-        return first * len(self.second_bytes) + second
-
-    def tokens(self, text: str | None) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of a blank and the text by both tokenizers; none where either loses a byte of it."""
         if not text:
-            return (), ()
+            return [], []
         spaced = " " + text
-        first, second, data = self._byte_tokenizer.plain(spaced), self._pieces.encode(text), spaced.encode()
-        if b"".join([self.first_bytes[token] for token in first]) != data or b"".join([self.second_bytes[token] for token in second]) != data:
-            return (), ()
-        return tuple(first), tuple(second)
-
-    def _cuts(self, first: tuple[int, ...], second: tuple[int, ...]) -> tuple[list[int], list[int]]:
-        """Where windows begin and end in either list of ids."""
-        ids = np.array(first), np.array(second)
+        data, second = spaced.encode(), self._pieces.encode(text)
+        if b"".join([self.second_bytes[token] for token in second]) != data:
+            return [], []
+        first = self._byte_tokenizer.plain(spaced)
+        return (first, second) if b"".join([self.first_bytes[token] for token in first]) == data else ([], [])
+
+    def _cuts(self, *ids: np.ndarray) -> list[np.ndarray]:
+        """Where windows begin and end in either array of ids."""
         ends = [np.cumsum(sizes[own]) for sizes, own in zip(self._sizes, ids)]
         # The byte at which each blank-marked token starts, but for the text's first one.
         places = [np.flatnonzero(blank[own][1:]) + 1 for blank, own in zip(self._blank, ids)]
         starts = [end[place - 1] for end, place in zip(ends, places)]
-        _, at_first, at_second = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        return [0, *places[0][at_first].tolist(), len(first)], [0, *places[1][at_second].tolist(), len(second)]
+        _, *shared = np.intersect1d(*starts, assume_unique=True, return_indices=True)
+        return [np.concatenate(([0], place[own], [len(token)])) for place, own, token in zip(places, shared, ids)]
 
-    def _window(self, ids: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, int, int, dict[int, int]]:
-        """A window's groups as text, their number, its links, and how often it links each pair."""
-        groups, links, pairs = align(*ids, self.first_bytes, self.second_bytes), 0, Counter()
-        for first, second in groups:
-            links += len(first) * len(second)
-            seconds = Counter(second).items()
-            for a, times in Counter(first).items():
-                for b, more in seconds:
-                    pairs[self.pair(a, b)] += times * more
-        text = ";".join(f"{','.join(map(str, first))}|{','.join(map(str, second))}" for first, second in groups)
-        return text, len(groups), links, dict(pairs)
-
-    def _number(self, ids: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        """A new window's place among those at hand; short ones are remembered."""
-        self._windows.append(self._window(ids))
-        if len(ids[0]) + len(ids[1]) <= REMEMBERED_TOKENS:
-            self._numbers[ids] = len(self._windows) - 1
-        return len(self._windows) - 1
-
-    def __call__(self, text: str | None) -> tuple[int, int, int, int, str, dict[int, int]]:
-        """Tokens of either kind, groups, links, a digest of the groups, and how often each pair is linked."""
+    def __call__(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
+        """Tokens of either kind, groups, links, a digest of the groups, the linked pairs and how often each is linked.
+
+        A pair is one number: the first id times the second vocabulary's size, plus the second id.
+        """
         first, second = self.tokens(text)
         if not first:
-            return 0, 0, 0, 0, "", {}
-        if len(self._windows) > REMEMBERED_WINDOWS:
-            self._forget()
-        a, b = self._cuts(first, second)
-        known, numbers = self._numbers, []
-        for a_from, a_to, b_from, b_to in zip(a, a[1:], b, b[1:]):
-            ids = first[a_from:a_to], second[b_from:b_to]
-            number = known.get(ids)
-            numbers.append(self._number(ids) if number is None else number)
-        windows, groups, links, pairs = self._windows, 0, 0, {}
-        for number, times in Counter(numbers).items():
-            _, own_groups, own_links, own_pairs = windows[number]
-            groups += own_groups * times
-            links += own_links * times
-            for pair, count in own_pairs.items():
-                pairs[pair] = pairs.get(pair, 0) + count * times
-        digest = hashlib.sha256(";".join([windows[number][0] for number in numbers]).encode()).hexdigest()
-        return len(first), len(second), groups, links, digest, pairs
+            return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if len(self._windows.texts) > REMEMBERED_WINDOWS:
+            self._windows = Windows()
+        windows, ids = self._windows, [np.array(first, "<u4"), np.array(second, "<u4")]
+        a, b = [cut.tolist() for cut in self._cuts(*ids)]
+        a_data, b_data = [own.tobytes() for own in ids]
+        # No token has the number between the two windows' ids, so no two windows look alike.
+        keys = [a_data[4 * i : 4 * j] + b"\xff\xff\xff\xff" + b_data[4 * k : 4 * m] for i, j, k, m in zip(a, a[1:], b, b[1:])]
+        numbers = list(map(windows.numbers.get, keys))
+        for place, number in enumerate(numbers):
+            if number is None:
+                key = keys[place]
+                number = windows.numbers.get(key)
+                if number is None:
+                    own = first[a[place] : a[place + 1]], second[b[place] : b[place + 1]]
+                    number = windows.add(align(*own, self.first_bytes, self.second_bytes), len(self.second_bytes))
+                    if len(own[0]) + len(own[1]) <= REMEMBERED_TOKENS:
+                        windows.numbers[key] = number
+                numbers[place] = number
+        digest = hashlib.sha256(";".join(map(windows.texts.__getitem__, numbers)).encode()).hexdigest()
+        distinct, times = np.unique(np.array(numbers), return_counts=True)
+        groups, links = times @ windows.sums[distinct]
+        return len(first), len(second), int(groups), int(links), digest, *windows.linked(distinct, times)
 
 
 @functools.lru_cache(maxsize=1)
@@ -156,12 +181,9 @@ def aligned_texts(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_PER_CALL):
                 part = batch.slice(start, TEXTS_PER_CALL)
-                *counts, digests, pairs = zip(*[own(text) for text in part.column("text").to_pylist()])
+                *counts, digests, pairs, times = zip(*[own(text) for text in part.column("text").to_pylist()])
                 bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
-                lists = [
-                    pa.ListArray.from_arrays(bounds, pa.array([value for found in pairs for value in values(found)], pa.int64()))
-                    for values in (dict.keys, dict.values)
-                ]
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(values))) for values in (pairs, times)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *[pa.array(column, pa.int64()) for column in counts], pa.array(digests, pa.string()), *lists],
                     names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])

@@ -30,7 +30,9 @@ def test_sources_come_near_their_targets(spark):
     owners = [sources[i % len(sources)] for i in range(len(texts))]
     docs = corpus(spark, texts, owners)
     rows = mix_sources(docs).collect()
-    assert len(rows) == len(texts) and rows == mix_sources(docs).collect() or sorted(map(str, rows)) == sorted(map(str, mix_sources(docs).collect()))
+    assert len(rows) == len(texts)
+    for split in [docs.repartition(7), docs.orderBy("text", "doc_id").coalesce(1)]:
+        assert sorted(map(str, rows)) == sorted(map(str, mix_sources(split).collect()))
     taken, sizes = defaultdict(int), defaultdict(int)
     for row in rows:
         assert 0 <= row.copies <= 2
