@@ -22,7 +22,8 @@ from strata.plans import gold as G
 from strata.plans import specs as S
 from strata.plans.warehouse import Pipeline, pipeline_for
 from strata.sources.landing import LandingZone
-from strata.sources.tables import Warehouse, hadoop_fs, append_rows, count_data_files, delete_rows, update_rows
+from strata.sources.tables import Warehouse, append_rows, count_data_files, delete_rows, hadoop_fs, path_exists, update_rows
+from strata.streaming import bronze as B
 from strata.streaming import silver as SV
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -225,8 +226,13 @@ def replay_config_change(p: Pipeline, new: S.SilverSpec) -> DataFrame:
     """Bring an existing target in line with changed transformations, for good.
 
     The staging log begins anew: all bronze rows are staged by the changed spec,
-    later runs append to the same log, and the target is folded from it.
+    later runs append to the same log, and the target is folded from it. Where
+    retention has removed bronze data, part of the history would be lost, so
+    the replay is refused and everything stays as it is.
     """
+    bronze = p.bronze_spec(new.bronze_table_name)
+    if path_exists(p.spark, B.expired_path(p.wh, bronze.target)):
+        raise RuntimeError(f"{bronze.target} has expired files; a replay from it would cut the history of {new.target_silver_table}")
     for name in [new.staging_table_name, SV.quarantine_name(new)]:
         p.wh.restart_stream(name)
     p.silver_specs = [new if s.config_id == new.config_id else s for s in p.silver_specs]

@@ -22,10 +22,11 @@ from strata.operators.quality import CheckedFrame, ExpectationFailed
 from strata.plans import specs as S
 from strata.plans.gold import warehouse_for
 from strata.plans.reports import late_files
-from strata.sources.landing import LandingZone, bronze_rows, gate, rule_column
-from strata.sources.tables import Warehouse
+from strata.sources.landing import LandingZone, bronze_rows, bronze_schema, gate, rule_column
+from strata.sources.tables import Warehouse, path_exists
 from strata.streaming import bronze as B
 from strata.streaming import silver as SV
+from strata.streaming.files import run_bronze_files
 
 
 @dataclass
@@ -53,28 +54,37 @@ def in_parallel(fn: Callable, items: Iterable) -> list:
 class Pipeline:
     """A warehouse driven by the three control tables of a landing zone.
 
+    Landed lines come from the zone's tables or, with ``from_files``, from the
+    files below each bronze row's ``source_path``, in its ``file_format``.
+    ``control`` reads a control table by name, the zone's own by default.
     With ``enforce_rules``, the silver rules act before rows are staged. With
     ``target_buckets``, incremental runs store silver targets in so many key
     buckets and rewrite only those that a batch touches.
     """
 
-    def __init__(self, zone: LandingZone, wh: Warehouse, enforce_rules: bool = False, target_buckets: int | None = None):
+    def __init__(self, zone: LandingZone, wh: Warehouse, enforce_rules: bool = False, target_buckets: int | None = None,
+                 from_files: bool = False, control: Callable[[str], DataFrame] | None = None):
         self.zone, self.wh, self.spark = zone, wh, zone.spark
         self.enforce_rules, self.target_buckets = enforce_rules, target_buckets
+        self.from_files, self.control = from_files, control or zone.table
         self.failed_staging: dict[str, str] = {}
         self.load_config()
 
     def load_config(self) -> None:
         """Read each control table once; only active rows are kept."""
-        self.bronze_specs = S.bronze_specs(self.zone.table("bronze_config"))
-        self.silver_specs = S.silver_specs(self.zone.table("silver_config"))
-        self.gold_specs = S.gold_specs(self.zone.table("gold_config"))
+        self.bronze_specs = S.bronze_specs(self.control("bronze_config"))
+        self.silver_specs = S.silver_specs(self.control("silver_config"))
+        self.gold_specs = S.gold_specs(self.control("gold_config"))
 
     def bronze_spec(self, table_name: str) -> S.BronzeSpec:
         return next(s for s in self.bronze_specs if s.table_name == table_name)
 
     # -- layers ---------------------------------------------------------------------
     def run_bronze(self, before=None, monthly: bool = False, files: DataFrame | None = None) -> dict:
+        """Ingest what has landed and was not read before; the limits apply to the zone's landing log."""
+        if self.from_files:
+            runs = in_parallel(lambda s: run_bronze_files(self.spark, self.wh, s, s.source_path, s.file_format), self.bronze_specs)
+            return {s.table_name: r for s, r in zip(self.bronze_specs, runs)}
         files = files if files is not None else self.zone.files()
         runs = in_parallel(lambda s: B.ingest(self.zone, self.wh, s, before=before, monthly=monthly, files=files),
                            self.bronze_specs)
@@ -83,7 +93,7 @@ class Pipeline:
     def bronze_source(self, spec: S.SilverSpec) -> tuple[str, object]:
         b = self.bronze_spec(spec.bronze_table_name)
         frozen = B.load_frozen(self.wh, b.schema_store)
-        return self.wh.path(b.target), B.bronze_schema(self.zone, b, frozen)
+        return self.wh.path(b.target), bronze_schema(frozen)
 
     def run_staging(self) -> dict[str, int]:
         """Stage new bronze rows; a table whose FAIL rule is violated keeps its log and is noted in ``failed_staging``."""
@@ -131,8 +141,8 @@ class Pipeline:
         """(layer, table name, rows) of every table the control rows name."""
         out = []
         for b in self.bronze_specs:
-            if self.wh.exists(b.target):
-                out.append(("bronze", b.target, B.read_bronze(self.zone, self.wh, b).count()))
+            if path_exists(self.spark, self.wh.path(b.target)):
+                out.append(("bronze", b.target, B.read_bronze(self.wh, b).count()))
         for s in self.silver_specs:
             if self.wh.exists(s.staging_table_name):
                 out.append(("staging", s.staging_table_name, self.wh.read(s.staging_table_name).count()))
@@ -215,7 +225,7 @@ def bronze_partitioned_sink(spark: SparkSession, data_dir: str, feed: str = "pro
     p = pipeline_for(spark, data_dir, "bronze_partitioned_sink")
     spec = p.bronze_spec(feed)
     B.ingest(p.zone, p.wh, spec)
-    stored = B.read_bronze(p.zone, p.wh, spec)
+    stored = B.read_bronze(p.wh, spec)
     return stored.groupBy(*spec.partition_cols).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -226,7 +236,7 @@ def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     active = [s.table_name for s in p.bronze_specs]
     per_file = None
     for s in p.bronze_specs:
-        b = B.read_bronze(p.zone, p.wh, s).groupBy(F.col("source_metadata.file_path").alias("file_path")).agg(
+        b = B.read_bronze(p.wh, s).groupBy(F.col("source_metadata.file_path").alias("file_path")).agg(
             F.count(F.lit(1)).alias("lines"))
         per_file = b if per_file is None else per_file.unionByName(b)
     files = p.zone.files().filter(F.col("feed").isin(active))
@@ -337,6 +347,17 @@ def gold_build_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "target_gold_table STRING, rows BIGINT")
 
 
+def stored_gold_rows(p: Pipeline) -> DataFrame:
+    """Every stored row of the active gold tables: the table's name, and its configured outputs in order as text."""
+    rows = None
+    for spec in p.gold_specs:
+        stored = p.wh.read(spec.target)
+        values = F.array(*[F.col(name).cast("string") for name in spec.selections or stored.columns])
+        own = stored.select(F.lit(spec.target).alias("target_gold_table"), values.alias("column_values"))
+        rows = own if rows is None else rows.unionByName(own)
+    return rows
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run from landed files to gold, driven only by the active control rows; rows per table."""
     p = pipeline_for(spark, data_dir, "warehouse_refresh")

@@ -1,12 +1,13 @@
 """Landed files in CSV, JSON-lines or Parquet, read into landed lines and a landing log.
 
 Spark's CSV reader binds columns by position, so a reordered header would
-silently swap values. Files are therefore read as text: the first line of
-each file (the first row of the split that starts at offset 0) is its
-header, every other line is parsed with ``from_csv`` into positional text
-fields, and fields are bound to names through the file's own header. JSON
-lines bind by key; Parquet files bind by their column names. Every value is
-text. The result has one column per name seen in any header, plus
+silently swap values. The first line of each file (the first row of the split
+that starts at offset 0) is therefore read as its header, and the positional
+fields of its records are bound to names through it. Records are parsed whole:
+a quoted value may hold commas, doubled quotes and line breaks, an empty field
+is NULL and a quoted empty one is an empty string. Header names hold no line
+breaks. JSON lines bind by key; Parquet files bind by their column names.
+Every value is text. The result has one column per name seen in any header, plus
 ``file_path``, which is what the bronze layer consumes.
 """
 
@@ -15,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.landing import FILE_PATH
+from strata.sources.landing import FILE_PATH, header_array, header_columns
 
 EXTENSIONS = {"csv": ".csv", "json": ".json", "parquet": ".parquet"}
+# How CSV records are read. The text that marks NULL is none a file holds, or quoted empty values would become NULL too.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\x00", "maxCharsPerColumn": "-1"}
 
 
 def _relative(path: Column, root: str, ext: str) -> Column:
@@ -51,20 +54,15 @@ def read_csv_files(spark: SparkSession, root: str | list[str], base: str | None
         F.monotonically_increasing_id().alias("__rid"),
     )
     heads = (raw.filter(F.col("__start") == 0).groupBy(FILE_PATH)
-             .agg(F.min_by("value", "__rid").alias("header"), F.min("__rid").alias("__hrid"),
-                  F.first("file_time").alias("file_time")))
+             .agg(F.min_by("value", "__rid").alias("header"), F.first("file_time").alias("file_time")))
     log = heads.select(FILE_PATH, "file_time", "header")
-    headers = [r[0] for r in heads.select("header").distinct().collect()]
-    names = list(dict.fromkeys(c.strip() for h in headers for c in h.split(",")))
-    width = max((len(h.split(",")) for h in headers), default=0)
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    body = raw.join(heads.select(FILE_PATH, "header", "__hrid"), FILE_PATH).filter(F.col("__rid") != F.col("__hrid"))
-    parsed = body.select(
-        FILE_PATH,
-        F.transform(F.split("header", ","), lambda x: F.trim(x)).alias("__hdr"),
-        F.from_csv("value", schema).alias("__p"),
-    )
-    parsed = parsed.select(FILE_PATH, "__hdr", F.array(*[F.col(f"__p.c{i}") for i in range(width)]).alias("__v"))
+    headers = [header_columns(r[0]) for r in heads.select("header").distinct().collect()]
+    names = list(dict.fromkeys(name for header in headers for name in header))
+    fields = [f"c{i}" for i in range(max(map(len, headers), default=1))]
+    records = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{ext}").options(**CSV_OPTIONS)
+               .schema(", ".join(f"{field} STRING" for field in fields)).csv(_paths(root)))
+    parsed = records.select(_relative(F.col("_metadata.file_path"), base, ext).alias(FILE_PATH), F.array(*fields).alias("__v")).join(
+        log.select(FILE_PATH, header_array().alias("__hdr")), FILE_PATH)
 
     def value_of(name: str) -> Column:
         pos = F.array_position("__hdr", name)

@@ -14,10 +14,12 @@ kept as a JSON object in ``_rescued_data`` rather than widening the table.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Landing log and line tables of the four feeds, by feed name.
 LANDING_LOG = "landed_files"
@@ -32,17 +34,22 @@ RESCUED = "_rescued_data"
 INGEST_TIME = "ingest_timestamp"
 SOURCE_METADATA = "source_metadata"
 METADATA_TIME = "_metadata_time"
+COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 LINEAGE_COLUMNS = [RESCUED, INGEST_TIME, SOURCE_METADATA, METADATA_TIME]
 
 
 def header_columns(header: str) -> list[str]:
-    """Column names of a header line: comma-separated, spaces trimmed."""
-    return [c.strip() for c in header.split(",")]
+    """Column names of a header line: comma-separated, spaces trimmed; a quoted name may hold commas."""
+    return [c.strip() for c in next(csv.reader([header], skipinitialspace=True))]
 
 
 def header_array(col: str = "header") -> Column:
     """The header's column names as an array column."""
-    return F.transform(F.split(F.col(col), ","), lambda x: F.trim(x))
+    def bare(name: Column) -> Column:
+        inner = F.regexp_replace(F.trim(name), r'^"(.*)"$', "$1")
+        return F.when(F.contains(name, F.lit('"')), F.trim(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(F.trim(name))
+
+    return F.transform(F.split(F.col(col), COMMA_OUTSIDE_QUOTES), bare)
 
 
 class LandingZone:
@@ -157,6 +164,13 @@ def bronze_rows(
     )
 
 
+def bronze_schema(frozen: Sequence[str]) -> T.StructType:
+    """The schema of ``bronze_rows`` for a feed's frozen columns."""
+    metadata = T.StructType.fromDDL("file_path STRING, file_name STRING, file_size BIGINT, file_modification_time TIMESTAMP")
+    kinds = {RESCUED: T.StringType(), INGEST_TIME: T.TimestampType(), SOURCE_METADATA: metadata, METADATA_TIME: T.TimestampType()}
+    return T.StructType([T.StructField(name, kinds.get(name, T.StringType())) for name in [*frozen, *LINEAGE_COLUMNS]])
+
+
 def gate(df: DataFrame, column: str | None) -> Column:
     """True for rows that pass the not-null gate (always true without a rule)."""
     return F.lit(True) if column is None else F.col(column).isNotNull()

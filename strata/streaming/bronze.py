@@ -28,6 +28,7 @@ from strata.sources.landing import (
     RESCUED,
     LandingZone,
     bronze_rows,
+    bronze_schema,
     frozen_from_header,
     gate,
     rule_column,
@@ -46,6 +47,9 @@ LOG_SCHEMA = T.StructType(
 # Name under which the not-null gate's counts are recorded.
 GATE_RULE = "valid_id"
 # Late files are exactly the late changes, so no file is too old: the longest age the source takes.
+EXPIRED = "_expired"
+# Partition column of bronze tables that are written a folder per batch.
+BATCH_COLUMN = "batch_id"
 NO_AGE_LIMIT = f"{2**63 - 1}ms"
 
 
@@ -131,30 +135,27 @@ def publish_arrivals(wh: Warehouse, files: DataFrame, feed: str, before=None, mo
 # -- the bronze stream -----------------------------------------------------------------
 
 
-def bronze_schema(zone: LandingZone, spec: BronzeSpec, frozen: list[str]) -> T.StructType:
-    """Schema of a feed's bronze table (from the plan, no data read)."""
-    empty = zone.spark.createDataFrame([], LOG_SCHEMA)
-    return bronze_rows(zone.lines(spec.table_name), empty, frozen).schema
-
-
 def expired_path(wh: Warehouse, target: str) -> str:
     """Where the data files that retention took out of a bronze table are listed."""
-    return f"{wh.path(target)}_expired"
+    return f"{wh.path(target)}{EXPIRED}"
+
+
+def read_bronze(wh: Warehouse, spec: BronzeSpec) -> DataFrame:
+    """The stored bronze table of a control row."""
+    return stored_bronze(wh, wh.path(spec.target), bronze_schema(load_frozen(wh, spec.schema_store)))
 
 
-def read_bronze(zone: LandingZone, wh: Warehouse, spec: BronzeSpec) -> DataFrame:
-    """The stored bronze table, read with its own schema (partition values stay text).
+def stored_bronze(wh: Warehouse, path: str, schema: T.StructType) -> DataFrame:
+    """A bronze table's folder, read with its own schema (partition values stay text).
 
     Data files that retention removed are left out; any other missing file is an error.
     """
-    frozen = load_frozen(wh, spec.schema_store)
-    schema = bronze_schema(zone, spec, frozen)
-    reader, path = wh.spark.read.schema(schema), wh.path(spec.target)
+    reader = wh.spark.read.schema(schema)
     table = reader.parquet(path)
-    if path_exists(wh.spark, expired_path(wh, spec.target)):
+    if path_exists(wh.spark, f"{path}{EXPIRED}"):
         # The stream's own file log still names the removed files, so the others are read by name.
         # Spark gives files as encoded addresses, with one slash or three after the scheme.
-        gone = {urlsplit(row["data_file"]).path for row in wh.spark.read.parquet(expired_path(wh, spec.target)).collect()}
+        gone = {urlsplit(row["data_file"]).path for row in wh.spark.read.parquet(f"{path}{EXPIRED}").collect()}
         left = [unquote(file) for file in table.inputFiles() if urlsplit(file).path not in gone]
         table = reader.option("basePath", path).parquet(*left) if left else table.filter(F.lit(False))
     # Partition columns come back last from a partitioned folder; keep the bronze order.

@@ -20,9 +20,8 @@ from strata.plans.specs import BronzeSpec
 from strata.sources.files import EXTENSIONS, read_landed
 from strata.sources.landing import FILE_PATH, RESCUED, bronze_rows, frozen_from_header, gate, rule_column
 from strata.sources.tables import Warehouse, path_exists
-from strata.streaming.bronze import NO_AGE_LIMIT, BatchMetrics, load_frozen, save_frozen
+from strata.streaming.bronze import BATCH_COLUMN, NO_AGE_LIMIT, BatchMetrics, load_frozen, save_frozen
 
-BATCH_COLUMN = "batch_id"
 # The binary-file source's own columns; only the first three are ever selected.
 LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import cdc
 from strata.operators.conform import conform
@@ -25,7 +26,7 @@ from strata.operators.quality import FAIL, CheckedFrame, passing, quarantined
 from strata.plans.specs import SilverSpec
 from strata.sources.landing import INGEST_TIME, METADATA_TIME, RESCUED, SOURCE_METADATA
 from strata.sources.tables import Warehouse, path_exists
-from strata.streaming.bronze import keep_all_progress
+from strata.streaming.bronze import BATCH_COLUMN, keep_all_progress, stored_bronze
 
 SYSTEM_COLUMNS = [RESCUED, INGEST_TIME, SOURCE_METADATA, METADATA_TIME]
 PROCESSED_AT = "silver_processed_timestamp"
@@ -43,8 +44,7 @@ def staging_frame(bronze: DataFrame, spec: SilverSpec, clock: Column | None = No
 
 def staged_now(wh: Warehouse, spec: SilverSpec, bronze_path: str, bronze_schema) -> DataFrame:
     """Every stored bronze row as the spec stages it, before any rule."""
-    columns = [f.name for f in bronze_schema.fields]
-    return staging_frame(wh.spark.read.schema(bronze_schema).parquet(bronze_path).select(*columns), spec)
+    return staging_frame(stored_bronze(wh, bronze_path, bronze_schema), spec)
 
 
 def quarantine_name(spec: SilverSpec) -> str:
@@ -58,10 +58,13 @@ def run_staging(wh: Warehouse, spec: SilverSpec, bronze_path: str, bronze_schema
     instead, and a violated FAIL rule raises before anything is appended.
     """
     spark = wh.spark
-    if not path_exists(spark, f"{bronze_path}/_spark_metadata"):
+    if not path_exists(spark, bronze_path):
         return 0
+    stored = bronze_schema
+    if not path_exists(spark, f"{bronze_path}/_spark_metadata"):
+        stored = T.StructType([*bronze_schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])  # a folder per batch of real files
     # Partition columns come back last from a partitioned folder; keep the bronze order.
-    stream = spark.readStream.schema(bronze_schema).parquet(bronze_path).select(*[f.name for f in bronze_schema.fields])
+    stream = spark.readStream.schema(stored).parquet(bronze_path).select(*[f.name for f in bronze_schema.fields])
     keep_all_progress(spark)
     staged = staging_frame(stream, spec)
     if enforce_rules and spec.rules:

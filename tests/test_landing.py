@@ -64,7 +64,7 @@ def test_stream_gate_rerun_and_old_file(spark, tmp_path):
     zone = landing(spark, root, FILES + [LATE_FILE])
     late = B.ingest(zone, wh, spec)
     assert [(m.new_files, m.passed) for m in late] == [(1, 1)]
-    stored = B.read_bronze(zone, wh, spec)
+    stored = B.read_bronze(wh, spec)
     assert stored.count() == 5
     assert stored.columns[-4:] == ["_rescued_data", "ingest_timestamp", "source_metadata", "_metadata_time"]
     old = stored.filter("id = '8'").first()
@@ -77,7 +77,7 @@ def test_partitioned_sink(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     spec = BronzeSpec("demo", "/l/demo", None, "csv", "dw", None, ["n"])
     B.ingest(zone, wh, spec)
-    stored = B.read_bronze(zone, wh, spec)
+    stored = B.read_bronze(wh, spec)
     assert stored.count() == 5
     assert stored.filter("n = '9'").count() == 1 and stored.filter("n IS NULL").count() == 1
     assert (tmp_path / "wh" / "tables" / "dw" / "bronze" / "demo" / "n=9").exists()
@@ -131,3 +131,17 @@ def test_config_problems_have_one_row_per_field():
 
     gold = [{"config_id": 1, "is_active": True, "target_gold_table": "g", "source_tables": '["a", "b"]', "join_config": "[]", "filters": ""}]
     assert [place[:3] for place in validate_config([], [], gold)] == [("gold_config", "1", "join_config"), ("gold_config", "1", "filters")]
+
+
+def test_csv_records_keep_line_breaks_quotes_and_empty_strings(spark, tmp_path):
+    from strata.sources.files import read_landed
+
+    # Made-up files: reordered headers, a name with a comma, and values that CSV must quote.
+    _write_csv(tmp_path / "in" / "a.csv", 'id,"last, first",note', ['1,"Doe, J","say ""hi""\nand\r\nbye"', '2,,""', '3, padded ,\\'], 1_735_689_600)
+    _write_csv(tmp_path / "in" / "b.csv", "note,id", ["x,4"], 1_735_689_600)
+    lines, log = read_landed(spark, str(tmp_path / "in"), "csv")
+    assert sorted((r["id"], r["last, first"], r["note"], r["file_path"]) for r in lines.collect()) == [
+        ("1", "Doe, J", 'say "hi"\nand\r\nbye', "/a"), ("2", None, "", "/a"), ("3", " padded ", "\\", "/a"), ("4", None, "x", "/b")]
+    rows = bronze_rows(lines, log, ["id", "note"])
+    assert {r["id"]: r["_rescued_data"] for r in rows.collect()} == {
+        "1": '{"last, first":"Doe, J"}', "2": None, "3": '{"last, first":" padded "}', "4": None}
