@@ -148,7 +148,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     sampled = stored(sample_documents(docs), "repeat-samples")
     groups, width, found, texts = sampled.select(*key, F.inline("nodes")), WINDOWS, [], None
     while True:
-        again = groups.groupBy("core").count().where("count > 1").select("core")
+        # Stored apart from its own grouping, so that the join can split a core that very many places share.
+        again = stored(groups.groupBy("core").count().where("count > 1").select("core"), "repeat-cores")
         groups = stored(groups.join(again, "core", "left_semi"), "repeat-groups")
         if texts is None:
             # Only these documents can hold a repeated string; their texts stay at hand.
