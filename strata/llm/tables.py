@@ -22,7 +22,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     earlier work, and values such as generated row numbers stay as they are.
     """
     path = new_run_root(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
