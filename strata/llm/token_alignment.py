@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -34,6 +35,8 @@ REMEMBERED_WINDOWS, REMEMBERED_TOKENS = 1 << 18, 32
 
 def align(first: Sequence[int], second: Sequence[int], first_bytes: Sequence[bytes], second_bytes: Sequence[bytes]) -> list[tuple]:
     """Groups of tokens that end together: pairs of id lists, over the same bytes in total."""
+    if len(first) == 1 or len(second) == 1:
+        return [(first, second)]
     groups, i, j, i_from, j_from, ahead = [], 0, 0, 0, 0, 0
     while i < len(first) or j < len(second):
         # ``ahead``: by how many bytes the first tokenizer's tokens taken so far reach further.
@@ -52,45 +55,43 @@ def align(first: Sequence[int], second: Sequence[int], first_bytes: Sequence[byt
 class Windows:
     """Alignments of windows seen so far, found by their token ids.
 
-    Window n's groups as text, their number and its links lie at place n of ``texts`` and
-    ``sums``; its linked pairs, and how often each is linked, from ``bounds[n]`` on in ``pairs``.
+    Window n has its groups as text at place n of ``texts``, and their number and its links
+    from place 2n of ``sums``. Its linked pairs, and how often each is linked, lie from
+    ``bounds[n]`` on in ``pairs`` and ``times``.
     """
 
     def __init__(self) -> None:
         self.numbers: dict[bytes, int] = {}
         self.texts: list[str] = []
-        self.sums = np.zeros((REMEMBERED_WINDOWS, 2), dtype=np.int64)
-        self.bounds = np.zeros(REMEMBERED_WINDOWS + 1, dtype=np.int64)
-        self.pairs = np.zeros((4 * REMEMBERED_WINDOWS, 2), dtype=np.int64)
+        self.sums, self.bounds, self.pairs, self.times = array("q"), array("q", [0]), array("q"), array("q")
 
     def add(self, groups: list[tuple], pair_base: int) -> int:
-        pairs, links = [], 0
+        links, texts = 0, []
         for first, second in groups:
             links += len(first) * len(second)
-            if len(first) * len(second) <= REMEMBERED_TOKENS**2:
-                pairs += [(a * pair_base + b, 1) for a in first for b in second]
+            if len(first) + len(second) <= REMEMBERED_TOKENS:
+                pairs = [a * pair_base + b for a in first for b in second]
+                times = [1] * len(pairs)
             else:
-                seconds = Counter(second).items()
-                pairs += [(a * pair_base + b, times * more) for a, times in Counter(first).items() for b, more in seconds]
-        number = len(self.texts)
-        if number == len(self.sums):
-            self.sums = np.concatenate((self.sums, np.zeros_like(self.sums)))
-            self.bounds = np.concatenate((self.bounds, np.zeros_like(self.sums[:, 0])))
-        start = self.bounds[number]
-        while start + len(pairs) > len(self.pairs):
-            self.pairs = np.concatenate((self.pairs, np.zeros_like(self.pairs)))
-        self.pairs[start : start + len(pairs)] = pairs
-        self.bounds[number + 1] = start + len(pairs)
-        self.sums[number] = len(groups), links
-        self.texts.append(";".join([f"{','.join(map(str, first))}|{','.join(map(str, second))}" for first, second in groups]))
-        return number
-
-    def linked(self, numbers: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of some windows, each found ``times`` often, and how often they are linked in all."""
-        starts, sizes = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
-        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        pairs, back = np.unique(self.pairs[places, 0], return_inverse=True)
-        return pairs, np.bincount(back, self.pairs[places, 1] * np.repeat(times, sizes), len(pairs)).astype(np.int64)
+                firsts, seconds = Counter(first).items(), Counter(second).items()
+                pairs = [a * pair_base + b for a, _ in firsts for b, _ in seconds]
+                times = [n * more for _, n in firsts for _, more in seconds]
+            self.pairs.extend(pairs)
+            self.times.extend(times)
+            texts.append(f"{','.join(map(str, first))}|{','.join(map(str, second))}")
+        self.sums.extend((len(groups), links))
+        self.bounds.append(len(self.pairs))
+        self.texts.append(";".join(texts))
+        return len(self.texts) - 1
+
+    def linked(self, numbers: np.ndarray, repeats: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
+        """Groups and links of some windows, each found ``repeats`` often; their distinct pairs, and how often each is linked."""
+        sums, bounds, all_pairs, all_times = (np.frombuffer(values, np.int64) for values in (self.sums, self.bounds, self.pairs, self.times))
+        groups, links = repeats @ sums.reshape(-1, 2)[numbers]
+        sizes = bounds[numbers + 1] - bounds[numbers]
+        places = np.arange(sizes.sum()) + np.repeat(bounds[numbers] - np.cumsum(sizes) + sizes, sizes)
+        pairs, back = np.unique(all_pairs[places], return_inverse=True)
+        return int(groups), int(links), pairs, np.bincount(back, all_times[places] * np.repeat(repeats, sizes), len(pairs)).astype(np.int64)
 
 
 class Aligner:
@@ -159,8 +160,8 @@ class Aligner:
                 numbers[place] = number
         digest = hashlib.sha256(";".join(map(windows.texts.__getitem__, numbers)).encode()).hexdigest()
         distinct, times = np.unique(np.array(numbers), return_counts=True)
-        groups, links = times @ windows.sums[distinct]
-        return len(first), len(second), int(groups), int(links), digest, *windows.linked(distinct, times)
+        groups, links, *linked = windows.linked(distinct, times)
+        return len(first), len(second), groups, links, digest, *linked
 
 
 @functools.lru_cache(maxsize=1)
