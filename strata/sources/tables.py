@@ -26,6 +26,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.session import made_by_this_run
+
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v="
 
@@ -80,8 +82,8 @@ class Warehouse:
         self.stream_starts = {name: len(list_dirs(spark, f"{starts}/{name}")) for name in list_dirs(spark, starts)}
 
     # -- names -------------------------------------------------------------
-    def _folder(self, name: str) -> str:
-        start = self.stream_starts.get(name)
+    def _folder(self, name: str, start: int | None = None) -> str:
+        start = self.stream_starts.get(name) if start is None else start
         return "/".join(p for p in name.split(".") if p) + (f"-restart{start}" if start else "")
 
     def path(self, name: str) -> str:
@@ -114,6 +116,27 @@ class Warehouse:
         versions = self._versions(name)
         return f"{self.path(name)}/{versions[-1]}" if versions else None
 
+    def old_versions(self, name: str) -> list[str]:
+        """Folders that a table's current version has replaced: published versions, and a stream table's earlier starts."""
+        if starts := self.stream_starts.get(name):
+            return [f"{self.root}/tables/{self._folder(name, start)}" for start in range(starts)]
+        current = self.current_path(name)
+        folders = [f"{self.path(name)}/{d}" for d in list_dirs(self.spark, self.path(name)) if d.startswith(VERSION_PREFIX)]
+        return [folder for folder in folders if current and folder < current]
+
+    def remove_folders(self, folders: Sequence[str]) -> list[str]:
+        """Remove folders that this run made; returns the existing ones that it did not make and therefore keeps."""
+        kept = []
+        for folder in folders:
+            fs, path = hadoop_fs(self.spark, folder)
+            if not fs.exists(path):
+                continue
+            if made_by_this_run(folder):
+                fs.delete(path, True)
+            else:
+                kept.append(folder)
+        return kept
+
     def exists(self, name: str) -> bool:
         return (self.current_path(name) is not None or self.current_path(manifest_name(name)) is not None
                 or path_exists(self.spark, f"{self.path(name)}/_spark_metadata"))

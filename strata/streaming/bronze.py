@@ -34,6 +34,7 @@ from strata.sources.landing import (
     rule_column,
 )
 from strata.sources.tables import Warehouse, path_exists
+from strata.streaming.erased import without_erased
 
 LOG_SCHEMA = T.StructType(
     [
@@ -192,7 +193,7 @@ def run_bronze(
         return []
     arrivals = reader.parquet(path).observe(
         f"arrivals_{spec.table_name}", F.count(F.lit(1)).alias("new_files"), F.date_format(F.min("landed_at"), "yyyy-MM-dd").alias("first_landed"))
-    rows = bronze_rows(zone.lines(spec.table_name), arrivals, frozen)
+    rows = without_erased(wh, spec.table_name, bronze_rows(zone.lines(spec.table_name), arrivals, frozen))
     ok = gate(rows, rule_column(frozen, spec.rule_column))
     observed = rows.observe(
         f"gate_{spec.table_name}",

@@ -21,6 +21,7 @@ from strata.sources.files import EXTENSIONS, read_landed
 from strata.sources.landing import FILE_PATH, RESCUED, bronze_rows, frozen_from_header, gate, rule_column
 from strata.sources.tables import Warehouse, path_exists
 from strata.streaming.bronze import BATCH_COLUMN, NO_AGE_LIMIT, BatchMetrics, load_frozen, save_frozen
+from strata.streaming.erased import without_erased
 
 # The binary-file source's own columns; only the first three are ever selected.
 LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -54,7 +55,7 @@ def run_bronze_files(
             first = log.orderBy("file_time", FILE_PATH).select("header").first()
             frozen = frozen_from_header(first["header"])
             save_frozen(wh, spec.schema_store, frozen)
-        rows = bronze_rows(lines, log, frozen)
+        rows = without_erased(wh, spec.table_name, bronze_rows(lines, log, frozen))
         ok = gate(rows, rule_column(frozen, spec.rule_column))
         target = f"{bronze_files_path(wh, spec)}/{BATCH_COLUMN}={batch_id}"
         counted = rows.withColumn("__ok", ok).persist()
