@@ -1180,3 +1180,45 @@ BY_QUERY.update({
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "sales_cost_margin_by_category": SALES_COST_MARGIN_BY_CATEGORY_SQL,
 })
+
+
+# The sales target as it stood after each landing month, and the month that followed.
+_MONTHLY_SALES = f"""
+WITH {SALES_CLEAN.strip().replace("f.file_time AS sequence_time",
+                                  "f.file_time AS sequence_time, CAST(date_trunc('month', f.landed_at) AS DATE) AS landed_month")},
+months AS (SELECT m, lead(m) OVER (ORDER BY m) AS next_m
+           FROM (SELECT DISTINCT CAST(date_trunc('month', landed_at) AS DATE) AS m FROM landed_files WHERE feed = 'sales')),
+state AS (
+  SELECT * EXCLUDE (rn, op, sequence_time, landed_month) FROM (
+    SELECT m, next_m, s.*, row_number() OVER (PARTITION BY m, order_id, line_item_id
+                                              ORDER BY sequence_time DESC, {_SALES_DESC}) AS rn
+    FROM months JOIN sales_clean s ON s.landed_month <= m
+  ) WHERE rn = 1 AND NOT coalesce(upper(trim(op, ' ')) = 'D', false)
+)"""
+
+_SALES_VALUES = ["product_key", "customer_id", "order_date", "ship_date", "quantity", "price", "amount"]
+
+CHANGE_FEED_LOG_SQL = _MONTHLY_SALES + f"""
+SELECT coalesce(a.m, b.next_m) AS batch_month, coalesce(a.order_id, b.order_id) AS order_id,
+       coalesce(a.line_item_id, b.line_item_id) AS line_item_id,
+       CASE WHEN b.m IS NULL THEN 'insert' WHEN a.m IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       {", ".join(f"CASE WHEN a.m IS NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in _SALES_VALUES)}
+FROM state a FULL JOIN (SELECT * FROM state WHERE next_m IS NOT NULL) b
+  ON b.next_m = a.m AND a.order_id IS NOT DISTINCT FROM b.order_id AND a.line_item_id IS NOT DISTINCT FROM b.line_item_id
+WHERE a.m IS NULL OR b.m IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _SALES_VALUES)}
+"""
+
+REVENUE_RESTATEMENTS_SQL = _MONTHLY_SALES + """,
+known AS (SELECT m, next_m, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS lines,
+                 coalesce(sum(amount), 0) AS amount
+          FROM state GROUP BY ALL),
+compared AS (
+  SELECT coalesce(a.order_month, b.order_month) AS order_month, coalesce(a.m, b.next_m) AS known_month,
+         coalesce(a.lines, 0) AS lines, coalesce(a.amount, 0) AS amount,
+         coalesce(a.lines, 0) - coalesce(b.lines, 0) AS lines_change, coalesce(a.amount, 0) - coalesce(b.amount, 0) AS amount_change
+  FROM known a FULL JOIN (SELECT * FROM known WHERE next_m IS NOT NULL) b
+    ON b.next_m = a.m AND a.order_month IS NOT DISTINCT FROM b.order_month)
+SELECT * FROM compared WHERE lines_change <> 0 OR amount_change <> 0
+"""
+
+BY_QUERY.update({"change_feed_log": CHANGE_FEED_LOG_SQL, "revenue_restatements": REVENUE_RESTATEMENTS_SQL})

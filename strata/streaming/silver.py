@@ -100,6 +100,8 @@ class FoldPlan:
     drop: list[str]
     # Columns that settle which change of one sequence value counts, before the business columns.
     ties: list[str] = field(default_factory=list)
+    # SQL that marks delete events; a key whose latest change is one has no row in an SCD 1 target.
+    deleted: str | None = None
 
 
 def fold_plan(staging_columns: list[str], spec: SilverSpec) -> FoldPlan:
@@ -120,9 +122,9 @@ def fold_plan(staging_columns: list[str], spec: SilverSpec) -> FoldPlan:
 def fold(log: DataFrame, plan: FoldPlan) -> DataFrame:
     """The keyed target of a change log."""
     if plan.scd_type == 2:
-        out = cdc.scd2(log, plan.keys, plan.sequence, [*plan.ties, *plan.business], track=plan.business)
+        out = cdc.scd2(log, plan.keys, plan.sequence, [*plan.ties, *plan.business], track=plan.business, deleted=plan.deleted)
     else:
-        out = cdc.scd1(log, plan.keys, plan.sequence, [*plan.ties, *plan.business])
+        out = cdc.scd1(log, plan.keys, plan.sequence, [*plan.ties, *plan.business], deleted=plan.deleted)
     return out.drop(*[c for c in plan.drop if c in out.columns])
 
 

@@ -73,6 +73,8 @@ JOBS = {
     "warehouse_refresh": warehouse.warehouse_refresh,
     "materialized_view_refresh": warehouse.materialized_view_refresh,
     "keyed_table_sink": incremental.keyed_table_sink,
+    "change_feed_log": incremental.change_feed_log,
+    "revenue_restatements": incremental.revenue_restatements,
     "sales_lines_scd2_deletes": silver.sales_lines_scd2_deletes,
     "product_history_by_start_date": silver.product_history_by_start_date,
     "customer_birthday_list": gold.customer_birthday_list,
