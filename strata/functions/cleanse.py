@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns of well-formed text, checked before the value is converted.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_10_2_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Patterns of well-formed text, checked before the value is converted. They stand in SQL
+# string literals, hence two backslashes; unlike $, \z takes no line break before the end.
+INTEGER_PATTERN = r"^-?[0-9]+\\z"
+DECIMAL_10_2_PATTERN = r"^-?[0-9]{1,8}(\\.[0-9]{1,2})?\\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\\z"
 
 # Code tables of the CRM and ERP feeds: raw code (after trimming spaces and
 # upper-casing) to label.

@@ -73,12 +73,12 @@ def _bytes(spark: SparkSession, path: str) -> int:
 
 
 def compact(wh: Warehouse, name: str, target_file_bytes: int = TARGET_FILE_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Rewrite a published table into files of about ``target_file_bytes``; returns (before, after)."""
+    """Rewrite a published table into files of about ``target_file_bytes``, never into more than it has; returns (before, after)."""
     current = wh.current_path(name)
     if current is None:
         raise ValueError(f"{name} is not a published table; stream tables are never compacted")
     before = wh.spark.read.parquet(current)
-    files = max(1, math.ceil(_bytes(wh.spark, current) / target_file_bytes))
+    files = max(1, min(count_data_files(wh.spark, current), math.ceil(_bytes(wh.spark, current) / target_file_bytes)))
     after = wh.refresh(before.repartition(files), name)
     return before, after
 

@@ -125,7 +125,7 @@ class Warehouse:
         return [folder for folder in folders if current and folder < current]
 
     def remove_folders(self, folders: Sequence[str]) -> list[str]:
-        """Remove folders that this run made; returns the existing ones that it did not make and therefore keeps."""
+        """Remove folders or files that this run made; returns the existing ones that it did not make and therefore keeps."""
         kept = []
         for folder in folders:
             fs, path = hadoop_fs(self.spark, folder)

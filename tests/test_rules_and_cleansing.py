@@ -60,8 +60,8 @@ def test_strict_iso_dates(spark):
 
 
 def test_strict_integers(spark):
-    assert values(spark, C.trimmed_int("x"), [" 12 ", "123x", "+5", "12.5", "99999999999", "-3", None]) == [
-        12, None, None, None, None, -3, None]
+    assert values(spark, C.trimmed_int("x"), [" 12 ", "123x", "+5", "12.5", "99999999999", "-3", None, "12\n"]) == [
+        12, None, None, None, None, -3, None, None]
 
 
 def test_money(spark):
