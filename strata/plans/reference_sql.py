@@ -1222,3 +1222,31 @@ SELECT * FROM compared WHERE lines_change <> 0 OR amount_change <> 0
 """
 
 BY_QUERY.update({"change_feed_log": CHANGE_FEED_LOG_SQL, "revenue_restatements": REVENUE_RESTATEMENTS_SQL})
+
+
+def _with_source(sql: str) -> str:
+    """The cleansing and history steps of a feed with each line's file, the least path among equal lines."""
+    for old, new in [("f.file_time AS seq\n", "f.file_time AS seq, l.file_path AS source\n"),
+                     ("birthday, gender, seq FROM (", "birthday, gender, seq, source FROM ("),
+                     (f"ORDER BY {_CRM_DESC})", f"ORDER BY {_CRM_DESC}, source)"),
+                     ("gender DESC NULLS LAST)", "gender DESC NULLS LAST, source)"),
+                     ("f.file_time AS sequence_time", "f.file_time AS sequence_time, l.file_path AS source"),
+                     (f"ORDER BY sequence_time DESC, {_SALES_DESC})", f"ORDER BY sequence_time DESC, {_SALES_DESC}, source)"),
+                     ("seq AS __START_AT", "source, seq AS __START_AT")]:
+        sql = sql.replace(old, new)
+    return sql.strip()
+
+
+GOLD_ROW_SOURCES_SQL = f"""
+WITH {_with_source(CRM_CLEAN)},
+{_with_source(_crm_history("WHERE cst_id IS NOT NULL"))},
+{_with_source(ERP_CLEAN)},
+{_with_source(SALES_CLEAN)}
+SELECT s.order_id AS sale_id, s.line_item_id, s.source AS sales_file, c.source AS crm_file, e.source AS erp_file
+FROM sales_latest s
+JOIN crm_history c ON s.customer_id = c.cst_id AND c.__END_AT IS NULL
+LEFT JOIN (SELECT * FROM erp_history WHERE __END_AT IS NULL) e ON e.cid = c.cst_key
+WHERE s.order_id IS NOT NULL
+"""
+
+BY_QUERY["gold_row_sources"] = GOLD_ROW_SOURCES_SQL
