@@ -42,7 +42,7 @@ def crm_customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.record_rule_counts("crm_customer_silver_staging", checked.counts())
     rows = staging.select(*M.CRM_COLUMNS, M.SEQUENCE)
     hist = cdc.scd2(rows, M.CRM.keys, M.SEQUENCE, M.CRM.business).select(*M.CRM_COLUMNS, cdc.START_AT, cdc.END_AT)
-    return wh.refresh(hist, "silver.crm_customer_history", comment="Silver layer table with SCD Type 2")
+    return wh.refresh(hist, "silver.crm_customer_history", comment="Change history of each customer, kept as SCD type 2")
 
 
 def crm_customers_scd1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def fold(log: DataFrame, plan: FoldPlan) -> DataFrame:
 
 
 def target_comment(spec: SilverSpec) -> str:
-    return f"Silver layer table with SCD Type {spec.scd_type}"
+    return f"Folded from its change log by key, as SCD type {spec.scd_type}"
 
 
 TARGET_PROPERTIES = {"quality": "silver", "layer": "silver"}

@@ -34,8 +34,8 @@ def test_update_and_delete_treat_null_predicates_as_false(spark):
 
 def test_properties_travel_with_the_version(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
-    wh.publish(spark.range(2), "s.t", comment="Silver layer table with SCD Type 2", properties={"layer": "silver"})
-    assert wh.table_properties("s.t") == {"comment": "Silver layer table with SCD Type 2", "properties": {"layer": "silver"}}
+    wh.publish(spark.range(2), "s.t", comment="Numbers, kept as SCD type 2", properties={"layer": "silver"})
+    assert wh.table_properties("s.t") == {"comment": "Numbers, kept as SCD type 2", "properties": {"layer": "silver"}}
     assert wh.read("s.t").count() == 2
 
 
