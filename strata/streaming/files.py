@@ -33,11 +33,14 @@ def bronze_files_path(wh: Warehouse, spec: BronzeSpec) -> str:
 
 def run_bronze_files(
     spark: SparkSession, wh: Warehouse, spec: BronzeSpec, landing: str, file_format: str,
-    base: str | None = None, files_per_batch: int | None = None,
+    base: str | None = None, files_per_batch: int | None = None, headers: DataFrame | None = None,
 ) -> list[BatchMetrics]:
     """Ingest the files under ``landing`` not ingested before; returns per-batch gate metrics.
 
     ``base`` is the folder landing paths are relative to (default ``landing``).
+    ``headers`` (``file_path``, ``header``) holds the headers under which files were
+    announced, where the source keeps such a log: they count instead of the order in
+    which a file happens to store its columns, so rescued values read alike in every format.
     The bronze table carries a ``batch_id`` partition column naming the
     micro-batch that wrote each row.
     """
@@ -50,6 +53,9 @@ def run_bronze_files(
         if not paths:
             return
         lines, log = read_landed(spark, paths, file_format, base=base)
+        if headers is not None:
+            announced = headers.select(FILE_PATH, F.col("header").alias("__announced"))
+            log = log.join(announced, FILE_PATH, "left").withColumn("header", F.coalesce("__announced", "header")).drop("__announced")
         frozen = load_frozen(wh, spec.schema_store)
         if frozen is None:
             first = log.orderBy("file_time", FILE_PATH).select("header").first()
