@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators import cdc
+from strata.operators.intervals import join_valid_version
 from strata.operators.marts import GoldSpec, build_mart
 from strata.operators.quality import CheckedFrame, parse_rules, rule_counts_frame
 from strata.plans import gold as G
@@ -298,13 +299,9 @@ def product_rank_in_category(spark: SparkSession, data_dir: str, k: int = 3) ->
 
 
 def _lines_with_cost(zone: LandingZone) -> DataFrame:
-    """Order lines with the product version valid on their order date (a range join) and their margin."""
-    lines = M.sales_latest(zone)
-    costs = M.product_costs(zone).select(
-        F.col("product_key").alias("__pk"), "valid_from", "valid_to", "unit_cost", "category")
-    cond = ((lines["product_key"] == costs["__pk"]) & (costs["valid_from"] <= lines["order_date"])
-            & (costs["valid_to"].isNull() | (lines["order_date"] < costs["valid_to"])))
-    j = lines.join(costs, cond, "left")
+    """Order lines with the product version valid on their order date and their margin."""
+    costs = M.product_costs(zone).select(F.col("product_key").alias("costed_key"), "valid_from", "valid_to", "unit_cost", "category")
+    j = join_valid_version(M.sales_latest(zone), costs, "product_key", F.col("order_date"), "costed_key", "valid_from", "valid_to")
     margin = (F.col("amount") - F.col("unit_cost") * F.col("quantity")).cast("decimal(22,2)")
     return j.select("order_id", "line_item_id", "product_key", "order_date", "valid_from", "unit_cost",
                     margin.alias("margin"), "category")
@@ -328,13 +325,8 @@ def sales_cost_margin_by_category(spark: SparkSession, data_dir: str) -> DataFra
 def sales_customer_version_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the CRM customer version valid at 00:00 UTC of its order date."""
     zone = LandingZone(spark, data_dir)
-    lines = M.sales_latest(zone)
-    hist = M.crm_history(zone).select(
-        F.col("cst_id").alias("__cid"), cdc.START_AT, cdc.END_AT, "cst_marital_status", "cst_lastname")
-    t = F.to_timestamp(F.col("order_date"))
-    cond = ((lines["customer_id"] == hist["__cid"]) & (hist[cdc.START_AT] <= t)
-            & (hist[cdc.END_AT].isNull() | (t < hist[cdc.END_AT])))
-    j = lines.join(hist, cond, "left")
+    history = M.crm_history(zone).select("cst_id", cdc.START_AT, cdc.END_AT, "cst_marital_status", "cst_lastname")
+    j = join_valid_version(M.sales_latest(zone), history, "customer_id", F.to_timestamp("order_date"), "cst_id", cdc.START_AT, cdc.END_AT)
     return j.select("order_id", "line_item_id", "customer_id", F.col(cdc.START_AT).alias("version_start"),
                     F.col("cst_marital_status").alias("marital_status"), F.col("cst_lastname").alias("last_name"))
 
