@@ -1250,3 +1250,36 @@ WHERE s.order_id IS NOT NULL
 """
 
 BY_QUERY["gold_row_sources"] = GOLD_ROW_SOURCES_SQL
+
+# Members of the sales star without their surrogate keys, which any numbering that keeps its promises may give.
+STAR_MEMBERS_SQL = f"""
+WITH {SALES_CLEAN.strip()},
+named AS (
+  SELECT 'customer' AS dimension, CAST({_f(_INT, "trim(l.sls_cust_id, ' ')")} AS VARCHAR) AS natural_key, f.landed_at, false AS described
+  FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales'
+  UNION ALL
+  SELECT 'product', l.sls_prd_key, f.landed_at, false
+  FROM sales_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'sales'
+  UNION ALL
+  SELECT 'customer', CAST({_f(_INT, "trim(l.cst_id, ' ')")} AS VARCHAR) AS id, f.landed_at, true
+  FROM crm_customer_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'crm_customer'
+  WHERE {_f(_INT, "trim(l.cst_id, ' ')")} IS NOT NULL
+  UNION ALL
+  SELECT 'product', l.product_key, f.landed_at, true
+  FROM product_feed l JOIN landed_files f ON l.file_path = f.file_path AND f.feed = 'products'
+  WHERE l.product_key IS NOT NULL
+),
+members AS (
+  SELECT dimension, natural_key, CAST(date_trunc('month', min(landed_at)) AS DATE) AS member_since,
+         CAST(date_trunc('month', min(landed_at) FILTER (described)) AS DATE) AS described_since
+  FROM named GROUP BY dimension, natural_key
+),
+fact AS (SELECT * FROM sales_latest WHERE coalesce(upper(trim(op, ' ')) = 'D', false) = false),
+counted AS (
+  SELECT 'customer' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key, count(*) AS fact_lines FROM fact GROUP BY customer_id
+  UNION ALL
+  SELECT 'product', product_key, count(*) FROM fact GROUP BY product_key
+)
+SELECT m.dimension, m.natural_key, m.member_since, m.described_since, coalesce(c.fact_lines, 0) AS fact_lines
+FROM members m LEFT JOIN counted c ON m.dimension = c.dimension AND m.natural_key IS NOT DISTINCT FROM c.natural_key
+"""
