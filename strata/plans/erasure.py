@@ -40,17 +40,12 @@ def erased_values(p: Pipeline, customer_ids: Sequence[int]) -> DataFrame:
     return entries
 
 
-def erase_from_layers(p: Pipeline, customer_ids: Sequence[int]) -> list[str]:
-    """Erase customers from bronze, staging, silver and gold, now and for later loads.
+def load_anew(p: Pipeline, feeds: set[str]) -> list[str]:
+    """Load some feeds again from the landing zone, rebuild silver and gold, and only then remove the old rows.
 
-    Ids that never landed erase nothing, and repeating a request changes nothing more.
     Returns the folders that still hold old rows because an earlier session wrote
     them: only folders made by this run are removed, the others are their owner's to remove.
     """
-    if p.from_files or p.target_buckets:
-        raise ValueError("erasing needs a landing zone of tables and silver targets that are stored whole")
-    remember_erased(p.wh, erased_values(p, customer_ids))
-    feeds = {M.CRM.feed, M.ERP.feed}
     streams = [spec.target for spec in p.bronze_specs if spec.table_name in feeds]
     for spec in p.silver_specs:
         if spec.bronze_table_name in feeds:
@@ -64,6 +59,18 @@ def erase_from_layers(p: Pipeline, customer_ids: Sequence[int]) -> list[str]:
     return p.wh.remove_folders([folder for name in streams + published for folder in p.wh.old_versions(name)])
 
 
+def erase_from_layers(p: Pipeline, customer_ids: Sequence[int]) -> list[str]:
+    """Erase customers from bronze, staging, silver and gold, now and for later loads.
+
+    Ids that never landed erase nothing, and repeating a request changes nothing more.
+    Returns the folders with old rows that are left to their owner, as ``load_anew`` does.
+    """
+    if p.from_files or p.target_buckets:
+        raise ValueError("erasing needs a landing zone of tables and silver targets that are stored whole")
+    remember_erased(p.wh, erased_values(p, customer_ids))
+    return load_anew(p, {M.CRM.feed, M.ERP.feed})
+
+
 def erase_customers(spark: SparkSession, data_dir: str, customer_ids: Sequence[int] = ERASED_CUSTOMERS) -> DataFrame:
     """Customers erased from a loaded warehouse; rows of every stored table before and after."""
     p = pipeline_for(spark, data_dir, "erase_customers")

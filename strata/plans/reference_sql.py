@@ -1283,3 +1283,21 @@ counted AS (
 SELECT m.dimension, m.natural_key, m.member_since, m.described_since, coalesce(c.fact_lines, 0) AS fact_lines
 FROM members m LEFT JOIN counted c ON m.dimension = c.dimension AND m.natural_key IS NOT DISTINCT FROM c.natural_key
 """
+
+_KEPT_SALES = SALES_CLEAN.strip().replace("sales_clean", "kept_clean").replace("sales_latest", "kept_latest").replace(
+    "f.feed = 'sales'", "f.feed = 'sales' AND NOT (f.landed_at >= TIMESTAMPTZ '2025-11-01 00:00:00+00' AND f.landed_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')")
+_LINE_DIFFERS = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in _SALES_OTHER.split(", ") if c != "op")
+
+WITHDRAWN_SALES_SQL = f"""
+WITH {SALES_CLEAN.strip()},
+{_KEPT_SALES},
+before AS (SELECT *, true AS there FROM sales_latest WHERE coalesce(upper(trim(op, ' ')) = 'D', false) = false),
+after AS (SELECT *, true AS there FROM kept_latest WHERE coalesce(upper(trim(op, ' ')) = 'D', false) = false)
+SELECT coalesce(b.order_id, a.order_id) AS order_id, coalesce(b.line_item_id, a.line_item_id) AS line_item_id,
+       CASE WHEN a.there IS NULL THEN 'removed' WHEN b.there IS NULL THEN 'restored' ELSE 'reverted' END AS effect,
+       b.amount AS amount_before, a.amount AS amount_after, b.quantity AS quantity_before, a.quantity AS quantity_after
+FROM before b FULL JOIN after a ON coalesce(b.order_id, '') = coalesce(a.order_id, '') AND (b.order_id IS NULL) = (a.order_id IS NULL)
+  AND coalesce(b.line_item_id, 0) = coalesce(a.line_item_id, 0) AND (b.line_item_id IS NULL) = (a.line_item_id IS NULL)
+WHERE a.there IS NULL OR b.there IS NULL OR {_LINE_DIFFERS}
+"""
+BY_QUERY["withdraw_bad_delivery"] = WITHDRAWN_SALES_SQL

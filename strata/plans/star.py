@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators.conform import conform
 from strata.plans import models as M
 from strata.plans.gold import warehouse_for
+from strata.plans.warehouse import in_parallel
 from strata.sources.landing import LandingZone, bronze_rows
 from strata.sources.tables import Warehouse
 from strata.streaming import bronze as B
@@ -58,9 +59,12 @@ class SalesStar:
         lines = self.landed(M.SALES, files).select(*M.SALES_COLUMNS, F.col(M.SEQUENCE).alias("sequence_time"))
         lines.write.mode("overwrite").parquet(arrived)
         sales = self.wh.spark.read.schema(lines.schema).parquet(arrived)
-        for dimension, named, model, key in [(self.customers, "customer_id", M.CRM, "cst_id"),
-                                             (self.products, "product_key", M.PRODUCTS, "product_key")]:
+
+        def refresh_dimension(dimension: Dimension, named: str, model: M.FeedModel, key: str) -> None:
             dimension.refresh(sales.select(F.col(named).cast("string").alias(NATURAL_KEY)), self.records(model, key, files), month)
+
+        in_parallel(lambda of: refresh_dimension(*of), [(self.customers, "customer_id", M.CRM, "cst_id"),
+                                                        (self.products, "product_key", M.PRODUCTS, "product_key")])
         self.fact.upsert(self.products.refer(self.customers.refer(sales, "customer_id", CUSTOMER), "product_key", PRODUCT), batch_id)
 
     def refresh(self, before: str | None = None) -> None:

@@ -35,6 +35,7 @@ from strata.sources.landing import (
 )
 from strata.sources.tables import Warehouse, path_exists
 from strata.streaming.erased import without_erased
+from strata.streaming.withdrawn import without_withdrawn
 
 LOG_SCHEMA = T.StructType(
     [
@@ -116,7 +117,7 @@ def publish_arrivals(wh: Warehouse, files: DataFrame, feed: str, before=None, mo
     """
     spark = wh.spark
     path = arrivals_path(wh, feed)
-    new = files.filter(F.col("feed") == feed)
+    new = without_withdrawn(wh, files.filter(F.col("feed") == feed))
     if before is not None:
         new = new.filter(F.col("landed_at") < F.to_timestamp(F.lit(before)))
     if path_exists(spark, path):
@@ -191,7 +192,7 @@ def run_bronze(
     path = arrivals_path(wh, spec.table_name)
     if not path_exists(spark, path):
         return []
-    arrivals = reader.parquet(path).observe(
+    arrivals = without_withdrawn(wh, reader.parquet(path)).observe(
         f"arrivals_{spec.table_name}", F.count(F.lit(1)).alias("new_files"), F.date_format(F.min("landed_at"), "yyyy-MM-dd").alias("first_landed"))
     rows = without_erased(wh, spec.table_name, bronze_rows(zone.lines(spec.table_name), arrivals, frozen))
     ok = gate(rows, rule_column(frozen, spec.rule_column))

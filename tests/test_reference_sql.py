@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import gold, incremental, lineage, maintenance, reports, silver, warehouse
+from strata.plans import gold, incremental, lineage, maintenance, reports, silver, warehouse, withdrawal
 from strata.plans import reference_sql as R
 from tests.compare import assert_same_rows
 
@@ -74,6 +74,7 @@ JOBS = {
     "materialized_view_refresh": warehouse.materialized_view_refresh,
     "keyed_table_sink": incremental.keyed_table_sink,
     "gold_row_sources": lineage.gold_row_sources,
+    "withdraw_bad_delivery": withdrawal.withdraw_bad_delivery,
     "change_feed_log": incremental.change_feed_log,
     "revenue_restatements": incremental.revenue_restatements,
     "sales_lines_scd2_deletes": silver.sales_lines_scd2_deletes,
@@ -122,7 +123,7 @@ def test_small_scale(spark, small_dir, name):
                                   "change_feed", "customer_key_normalise", "events_history", "order_status_history",
                                   "silver_apply_changes", "sales_lines_scd2_deletes", "customer_birthday_list",
                                   "product_history_by_start_date", "products_bought_together",
-                                  "gold_row_sources"])
+                                  "gold_row_sources", "withdraw_bad_delivery"])
 def test_odd_rows(spark, name):
     import os
 
