@@ -145,3 +145,11 @@ def test_csv_records_keep_line_breaks_quotes_and_empty_strings(spark, tmp_path):
     rows = bronze_rows(lines, log, ["id", "note"])
     assert {r["id"]: r["_rescued_data"] for r in rows.collect()} == {
         "1": '{"last, first":"Doe, J"}', "2": None, "3": '{"last, first":" padded "}', "4": None}
+
+
+def test_headers_of_landed_csv_files_are_looked_up_once(spark, tmp_path):
+    from strata.sources.files import read_landed
+
+    spark.createDataFrame([("1",)], "a STRING").coalesce(1).write.option("header", True).csv(str(tmp_path / "in"))
+    _, log = read_landed(spark, str(tmp_path / "in"), "csv")
+    assert log.is_cached and [row["header"] for row in log.collect()] == ["a"]
