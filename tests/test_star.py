@@ -54,3 +54,24 @@ def test_repeated_month_changes_nothing_and_a_record_fills_its_placeholder(spark
     assert after["a"].surrogate_key == first["a"].surrogate_key and after["a"].record.name == "new"
     assert (after["a"].member_since, after["a"].described_since, after[None].described_since) == (january, february, None)
     assert after["b"].surrogate_key > max(r.surrogate_key for r in first.values())
+
+
+def test_months_taken_together_give_the_keys_of_one_refresh_a_month(spark):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng, months = random.Random(3), [dt.date(2025, number, 1) for number in range(1, 6)]
+    keys = [None, *map(str, range(900))]
+    named = spark.createDataFrame([(rng.choice(keys), month) for month in months for _ in range(300)], "natural_key STRING, month DATE")
+    records = spark.createDataFrame([(rng.choice(keys), month, rng.randint(1, 9)) for month in months for _ in range(200)],
+                                    "natural_key STRING, month DATE, at INT").select("natural_key", "month", F.struct("at").alias("record"))
+    wh = warehouse_for(spark, "test_months_together")
+    together, apart = star.Dimension(wh, "together"), star.Dimension(wh, "apart")
+    for first, last in [(months[0], months[1]), (months[2], months[4])]:
+        taken = F.col("month").between(first, last)
+        together.refresh(named.filter(taken), records.filter(taken), "month")
+    for month in months:
+        apart.refresh(named.filter(F.col("month") == month), records.filter(F.col("month") == month), month)
+    assert sorted(map(str, together.members().collect())) == sorted(map(str, apart.members().collect()))
