@@ -20,6 +20,8 @@ from strata.llm.tables import documents, split_among, stored
 
 # Documents that share this much of their joint word shingles are copies of each other.
 NEAR_DUPLICATE_PERCENT = 80
+# Passages of some fifty words that recur are cut; in bytes, as languages differ in the length of their words.
+REPEATED_BYTES = 256
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that occur elsewhere too out of the texts."""
-    cut = stored(without_repeats(docs).select(F.col("doc_id").alias("_id"), "digest", F.col("text").alias("_rest")), "pipeline-cut")
+    """Cut strings of ``REPEATED_BYTES`` and more that occur elsewhere too out of the texts."""
+    cut = stored(without_repeats(docs, REPEATED_BYTES).select(F.col("doc_id").alias("_id"), "digest", F.col("text").alias("_rest")), "pipeline-cut")
     affected, others = split_among(docs, "doc_id", cut.select(F.col("_id").alias("doc_id")))
     same = (F.col("_row.doc_id") == F.col("_id")) & (F.unhex(F.sha2("_row.text", 256)) == F.col("digest"))
     row = F.col("_row").withField("text", F.coalesce("_rest", "_row.text"))

@@ -43,6 +43,14 @@ def test_repeated_strings_are_cut_from_their_own_text(spark):
                     (4, None, 0), (None, own[4], len(own[4]))}
 
 
+def test_a_passage_of_just_over_fifty_words_is_cut(spark):
+    passage = "|" + " ".join(words(1, 52)) + "|"
+    assert 256 <= len(passage) < 400
+    own = [" ".join(words(seed, 60)) for seed in range(2, 5)]
+    docs = frame(spark, [(1, own[0] + passage, "a"), (2, passage + own[1], "a"), (3, own[2], "a")])
+    assert {(row.doc_id, row.text) for row in pipeline.cut_repeated_strings(spark, docs, "").collect()} == set(enumerate(own, 1))
+
+
 def test_mix_takes_whole_rows(spark):
     rows = [(i, " ".join(words(i, 30)), "ab"[i % 2]) for i in range(40)] + [(None, "no id here", None), (3, " ".join(words(3, 30)), "b")]
     docs = frame(spark, rows)
