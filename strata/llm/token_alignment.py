@@ -1,10 +1,9 @@
 """Align the tokens of two tokenizers over the same texts, and count which go together.
 
-Each text is tokenised whole by both. Where a token of either ends at the same byte and the
-next ones both begin with a blank, the text is cut: such anchors part it into windows
-of about a word. A window's alignment depends on its token ids alone, so it is worked out
-once and remembered by them. Within a window, every place where two tokens end together
-closes a group, and all tokens of a group are linked across the tokenizers.
+Neither tokenizer joins bytes across the blank before a word, so each text is cut there, and
+a word's tokens and their alignment depend on the word alone. They are worked out once, for
+all new words of some texts together, and remembered. Within a word, every place where two
+tokens end together closes a group, and all tokens of a group are linked across the tokenizers.
 
 How many documents link two token ids is counted over the whole corpus. For looking the
 counts up again, a fixed number of the most frequent pairs goes to every task; the others,
@@ -16,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -27,71 +27,49 @@ from pyspark.sql import functions as F
 
 from strata.llm.packing import ByteTokenizer
 from strata.llm.tables import documents, stored
+from strata.llm.textarrays import blocks
 
 # Pairs whose counts every task holds, at 16 bytes each.
 PAIRS_AT_HAND = 1 << 18
-REMEMBERED_WINDOWS, REMEMBERED_TOKENS = 1 << 18, 32
-
-
-def align(first: Sequence[int], second: Sequence[int], first_bytes: Sequence[bytes], second_bytes: Sequence[bytes]) -> list[tuple]:
-    """Groups of tokens that end together: pairs of id lists, over the same bytes in total."""
-    if len(first) == 1 or len(second) == 1:
-        return [(first, second)]
-    groups, i, j, i_from, j_from, ahead = [], 0, 0, 0, 0, 0
-    while i < len(first) or j < len(second):
-        # ``ahead``: by how many bytes the first tokenizer's tokens taken so far reach further.
-        if ahead <= 0 and i < len(first):
-            ahead += len(first_bytes[first[i]])
-            i += 1
-        else:
-            ahead -= len(second_bytes[second[j]])
-            j += 1
-        if ahead == 0:
-            groups.append((first[i_from:i], second[j_from:j]))
-            i_from, j_from = i, j
-    return groups
-
-
-class Windows:
-    """Alignments of windows seen so far, found by their token ids.
-
-    Window n has its groups as text at place n of ``texts``, and their number and its links
-    from place 2n of ``sums``. Its linked pairs, and how often each is linked, lie from
-    ``bounds[n]`` on in ``pairs`` and ``times``.
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 1 << 18, 1 << 22
+# A group with more links than this is stored as its distinct pairs.
+PLAIN_LINKS = 1 << 8
+# The blank before a word. Of several blanks in a row, none is one: a tokenizer may join them.
+WORD_START = re.compile(r" (?<=[^ ] )(?=\S)")
+LOST = -1
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every range, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class Words:
+    """Alignments of the words seen so far.
+
+    Word n has its groups as text at place n of ``texts``, and their number, its links and its
+    tokens of either kind from place 4n of ``sums``. Its linked pairs, and how often each is
+    linked, lie from ``bounds[n]`` on in ``pairs`` and ``times``.
     """
 
     def __init__(self) -> None:
-        self.numbers: dict[bytes, int] = {}
+        self.numbers: dict[str, int] = {}
         self.texts: list[str] = []
         self.sums, self.bounds, self.pairs, self.times = array("q"), array("q", [0]), array("q"), array("q")
 
-    def add(self, groups: list[tuple], pair_base: int) -> int:
-        links, texts = 0, []
-        for first, second in groups:
-            links += len(first) * len(second)
-            if len(first) + len(second) <= REMEMBERED_TOKENS:
-                pairs = [a * pair_base + b for a in first for b in second]
-                times = [1] * len(pairs)
-            else:
-                firsts, seconds = Counter(first).items(), Counter(second).items()
-                pairs = [a * pair_base + b for a, _ in firsts for b, _ in seconds]
-                times = [n * more for _, n in firsts for _, more in seconds]
-            self.pairs.extend(pairs)
-            self.times.extend(times)
-            texts.append(f"{','.join(map(str, first))}|{','.join(map(str, second))}")
-        self.sums.extend((len(groups), links))
-        self.bounds.append(len(self.pairs))
-        self.texts.append(";".join(texts))
-        return len(self.texts) - 1
-
-    def linked(self, numbers: np.ndarray, repeats: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
-        """Groups and links of some windows, each found ``repeats`` often; their distinct pairs, and how often each is linked."""
+    def full(self) -> bool:
+        return len(self.texts) > REMEMBERED_WORDS or len(self.pairs) > REMEMBERED_PAIRS
+
+    def linked(self, numbers: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sums of some words, each found ``repeats`` often; their distinct pairs, and how often each is linked."""
         sums, bounds, all_pairs, all_times = (np.frombuffer(values, np.int64) for values in (self.sums, self.bounds, self.pairs, self.times))
-        groups, links = repeats @ sums.reshape(-1, 2)[numbers]
         sizes = bounds[numbers + 1] - bounds[numbers]
-        places = np.arange(sizes.sum()) + np.repeat(bounds[numbers] - np.cumsum(sizes) + sizes, sizes)
-        pairs, back = np.unique(all_pairs[places], return_inverse=True)
-        return int(groups), int(links), pairs, np.bincount(back, all_times[places] * np.repeat(repeats, sizes), len(pairs)).astype(np.int64)
+        places = spread(bounds[numbers], sizes)
+        pairs, times = all_pairs[places], all_times[places] * np.repeat(repeats, sizes)
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+        return repeats @ sums.reshape(-1, 4)[numbers], pairs[first], np.add.reduceat(times[order], first)
 
 
 class Aligner:
@@ -105,17 +83,17 @@ class Aligner:
         self.first_bytes = self._byte_tokenizer.token_bytes()
         self.second_bytes = [self._piece_bytes(token) for token in range(self._pieces.get_piece_size())]
         self._sizes = [np.array([len(token) for token in table]) for table in (self.first_bytes, self.second_bytes)]
-        self._blank = [np.array([token[:1] == b" " for token in table]) for table in (self.first_bytes, self.second_bytes)]
-        self._windows = Windows()
+        # Each token id as text, followed by what stands between tokens of a group, and at their end.
+        self._names = [[np.array([f"{token}{mark}" for token in range(len(table))], object) for mark in (",", end)]
+                       for table, end in ((self.first_bytes, "|"), (self.second_bytes, ";"))]
+        self._words = Words()
 
     def _piece_bytes(self, token: int) -> bytes:
         piece = self._pieces.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(token) else piece.replace("▁", " ").encode()
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
+    def tokens(self, text: str) -> tuple[list[int], list[int]]:
         """Ids of a blank and the text by both tokenizers; none where either loses a byte of it."""
-        if not text:
-            return [], []
         spaced = " " + text
         data, second = spaced.encode(), self._pieces.encode(text)
         if b"".join([self.second_bytes[token] for token in second]) != data:
@@ -123,55 +101,95 @@ class Aligner:
         first = self._byte_tokenizer.plain(spaced)
         return (first, second) if b"".join([self.first_bytes[token] for token in first]) == data else ([], [])
 
-    def _cuts(self, *ids: np.ndarray) -> list[np.ndarray]:
-        """Where windows begin and end in either array of ids."""
-        ends = [np.cumsum(sizes[own]) for sizes, own in zip(self._sizes, ids)]
-        # The byte at which each blank-marked token starts, but for the text's first one.
-        places = [np.flatnonzero(blank[own][1:]) + 1 for blank, own in zip(self._blank, ids)]
-        starts = [end[place - 1] for end, place in zip(ends, places)]
-        _, *shared = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        return [np.concatenate(([0], place[own], [len(token)])) for place, own, token in zip(places, shared, ids)]
+    def _learn(self, words: list[str]) -> None:
+        """Align words not seen before, all at once where their tokens can be told apart."""
+        together = [word for word in words if word and word == word.strip()]
+        apart = [[word] for word in words if not word or word != word.strip()]
+        for some in [together, *apart] if together else apart:
+            first, second = self.tokens(" ".join(some))
+            if first:
+                self._add(some, np.array(first), np.array(second))
+            elif len(some) > 1:
+                self._learn(some[: len(some) // 2])
+                self._learn(some[len(some) // 2 :])
+            else:
+                self._words.numbers[some[0]] = LOST
 
-    def __call__(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """Tokens of either kind, groups, links, a digest of the groups, the linked pairs and how often each is linked.
+    def _add(self, words: list[str], *ids: np.ndarray) -> None:
+        known = self._words
+        ends = [np.cumsum(sizes[own]) for sizes, own in zip(self._sizes, ids)]
+        # Groups: the byte at which each ends, its first token and its number of tokens, of either kind.
+        closed, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        starts = [np.concatenate(([0], own[:-1] + 1)) for own in last]
+        sizes = [own + 1 - start for own, start in zip(last, starts)]
+        links = sizes[0] * sizes[1]
+        # The number of groups up to each word's end.
+        word_ends = np.searchsorted(closed, np.cumsum([len(word.encode()) + 1 for word in words]), side="right")
+        group_from = np.concatenate(([0], word_ends[:-1]))
+
+        plain = links <= PLAIN_LINKS
+        stored_links = np.where(plain, links, 0)
+        rows = np.where(plain, sizes[0], 0)
+        first = spread(starts[0], rows)
+        second = spread(np.repeat(starts[1], rows), np.repeat(sizes[1], rows))
+        pairs = np.repeat(ids[0][first], np.repeat(sizes[1], rows)) * len(self.second_bytes) + ids[1][second]
+        times = np.ones(len(pairs), np.int64)
+        if not plain.all():
+            bounds, parts, done = np.concatenate(([0], np.cumsum(stored_links))), [], 0
+            for group in np.flatnonzero(~plain):
+                own = [np.unique(of[start[group] : start[group] + size[group]], return_counts=True) for of, start, size in zip(ids, starts, sizes)]
+                parts += [(pairs[done : bounds[group]], times[done : bounds[group]]),
+                          (np.add.outer(own[0][0] * len(self.second_bytes), own[1][0]).ravel(), np.outer(own[0][1], own[1][1]).ravel())]
+                stored_links[group], done = len(parts[-1][0]), bounds[group]
+            pairs, times = map(np.concatenate, zip(*parts, (pairs[done:], times[done:])))
+
+        # A group's text: its tokens of the first kind, then those of the second.
+        names = np.empty(len(ids[0]) + len(ids[1]), object)
+        for of, own, (between, at_end), before in zip(ids, last, self._names, (starts[1], last[0] + 1)):
+            places = np.arange(len(of)) + np.repeat(before, np.diff(own, prepend=-1))
+            names[places] = between[of]
+            names[places[own]] = at_end[of[own]]
+        names = names.tolist()
+        name_ends = (last[0] + last[1] + 2)[word_ends - 1].tolist()
+
+        def sums(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, group_from)
+
+        number = len(known.texts)
+        known.texts.extend(["".join(names[start:end]) for start, end in zip([0, *name_ends], name_ends)])
+        known.sums.frombytes(np.stack([word_ends - group_from, sums(links), *map(sums, sizes)], axis=1).astype(np.int64).tobytes())
+        known.bounds.frombytes((len(known.pairs) + np.cumsum(sums(stored_links))).astype(np.int64).tobytes())
+        known.pairs.frombytes(pairs.astype(np.int64).tobytes())
+        known.times.frombytes(times.astype(np.int64).tobytes())
+        known.numbers.update(zip(words, range(number, number + len(words))))
+
+    def __call__(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
+        """Per text: tokens of either kind, groups, links, a digest of the groups, the linked pairs and how often each is linked.
 
         A pair is one number: the first id times the second vocabulary's size, plus the second id.
         """
-        first, second = self.tokens(text)
-        if not first:
-            return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if len(self._windows.texts) > REMEMBERED_WINDOWS:
-            self._windows = Windows()
-        windows, ids = self._windows, [np.array(first, "<u4"), np.array(second, "<u4")]
-        a, b = [cut.tolist() for cut in self._cuts(*ids)]
-        a_data, b_data = [own.tobytes() for own in ids]
-        # No token has the number between the two windows' ids, so no two windows look alike.
-        keys = [a_data[4 * i : 4 * j] + b"\xff\xff\xff\xff" + b_data[4 * k : 4 * m] for i, j, k, m in zip(a, a[1:], b, b[1:])]
-        numbers = list(map(windows.numbers.get, keys))
-        for place, number in enumerate(numbers):
-            if number is None:
-                key = keys[place]
-                number = windows.numbers.get(key)
-                if number is None:
-                    own = first[a[place] : a[place + 1]], second[b[place] : b[place + 1]]
-                    number = windows.add(align(*own, self.first_bytes, self.second_bytes), len(self.second_bytes))
-                    if len(own[0]) + len(own[1]) <= REMEMBERED_TOKENS:
-                        windows.numbers[key] = number
-                numbers[place] = number
-        digest = hashlib.sha256(";".join(map(windows.texts.__getitem__, numbers)).encode()).hexdigest()
-        distinct, times = np.unique(np.array(numbers), return_counts=True)
-        groups, links, *linked = windows.linked(distinct, times)
-        return len(first), len(second), groups, links, digest, *linked
+        if self._words.full():
+            self._words = Words()
+        known, split = self._words, [WORD_START.split(text) if text else [] for text in texts]
+        new = {word for words in split for word in words if word not in known.numbers}
+        self._learn(sorted(new))
+        for words in split:
+            numbers = list(map(known.numbers.__getitem__, words))
+            if not numbers or LOST in numbers:
+                yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+                continue
+            digest = hashlib.sha256("".join(map(known.texts.__getitem__, numbers))[:-1].encode()).hexdigest()
+            (groups, links, first, second), pairs, times = known.linked(np.array(numbers), np.ones(len(numbers), np.int64))
+            yield int(first), int(second), int(groups), int(links), digest, pairs, times
 
 
 @functools.lru_cache(maxsize=1)
 def aligner(folder: str) -> Aligner:
-    """One aligner per worker process; its windows stay remembered from task to task."""
+    """One aligner per worker process; its words stay remembered from task to task."""
     return Aligner(folder)
 
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>"
-TEXTS_PER_CALL = 256
 
 
 def aligned_texts(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -180,9 +198,9 @@ def aligned_texts(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(tokenizer_dir)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_PER_CALL):
-                part = batch.slice(start, TEXTS_PER_CALL)
-                *counts, digests, pairs, times = zip(*[own(text) for text in part.column("text").to_pylist()])
+            for start, end, _ in blocks(batch.column("text")):
+                part = batch.slice(start, end - start)
+                *counts, digests, pairs, times = zip(*own(part.column("text").to_pylist()))
                 bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
                 lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(values))) for values in (pairs, times)]
                 yield pa.RecordBatch.from_arrays(

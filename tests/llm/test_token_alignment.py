@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import sentencepiece
 from tokenizers import Tokenizer
 
-from strata.llm.token_alignment import aligned_documents, aligned_texts, aligner, weighed_links
+from strata.llm.token_alignment import Aligner, aligned_documents, aligned_texts, aligner, weighed_links
 from tests.llm.texts import ODD, corpus, words
 
 
@@ -73,3 +73,13 @@ def test_links_and_counts_equal_a_plain_search(spark, tmp_path):
     weighed = weighed_links(aligned_texts(docs, folder), len(aligner(folder).second_bytes), pairs_at_hand=20)
     assert {row.doc_id: (row.n_best, row.count_sum) for row in weighed.collect()} == {i: row[4:6] for i, row in expected.items()}
     assert weighed_links(aligned_texts(corpus(spark, []), folder), 32000).count() == 0
+
+
+def test_a_word_is_tokenised_once(monkeypatch):
+    own, seen = Aligner(os.environ["TOKENIZER_DIR"]), []
+    tokens = own.tokens
+    monkeypatch.setattr(own, "tokens", lambda text: seen.append(text) or tokens(text))
+    texts = ["one two three two", "three two  one", "two one one", None, ""]
+    together = [row[:5] for row in own(texts)]
+    assert together == [row[:5] for text in texts for row in own([text])]
+    assert sorted(" ".join(seen).split()) == ["one", "one", "three", "two", "two"]  # "two  one" is one word of its own
