@@ -72,6 +72,15 @@ def test_stream_gate_rerun_and_old_file(spark, tmp_path):
     assert B.load_frozen(wh, spec.schema_store) == ["id", "n"]
 
 
+def test_tasks_read_less_of_landed_lines_unless_told_otherwise(spark, tmp_path):
+    limit, session = "spark.sql.files.maxPartitionBytes", spark.newSession()
+    LandingZone(session, str(tmp_path))
+    assert session.conf.get(limit) == str(32 * 1024 * 1024)
+    session.conf.set(limit, "64MB")
+    LandingZone(session, str(tmp_path))
+    assert session.conf.get(limit) == "64MB"
+
+
 def test_partitioned_sink(spark, tmp_path):
     zone = landing(spark, str(tmp_path / "zone"), FILES)
     wh = Warehouse(spark, str(tmp_path / "wh"))
