@@ -72,6 +72,20 @@ def test_stream_gate_rerun_and_old_file(spark, tmp_path):
     assert B.load_frozen(wh, spec.schema_store) == ["id", "n"]
 
 
+def test_monthly_batches_read_their_own_lines_only(spark, tmp_path, monkeypatch):
+    zone = landing(spark, str(tmp_path / "zone"), FILES)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    spec, run, read = BronzeSpec("demo", "/l/demo", "/schemas/demo", "csv", "dw", "ID"), B.run_bronze, []
+
+    def counted(zone, wh, spec, files, files_per_batch=None, lines=None):
+        read.append((zone.lines("demo") if lines is None else lines).count() if B.path_exists(spark, B.arrivals_path(wh, "demo")) else 0)
+        return run(zone, wh, spec, files, files_per_batch, lines)
+
+    monkeypatch.setattr(B, "run_bronze", counted)
+    assert sum(m.new_files for m in B.ingest(zone, wh, spec, monthly=True)) == 5
+    assert read == [0, 2, 3]
+
+
 def test_tasks_read_less_of_landed_lines_unless_told_otherwise(spark, tmp_path):
     limit, session = "spark.sql.files.maxPartitionBytes", spark.newSession()
     LandingZone(session, str(tmp_path))
