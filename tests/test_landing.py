@@ -86,6 +86,14 @@ def test_monthly_batches_read_their_own_lines_only(spark, tmp_path, monkeypatch)
     assert read == [0, 2, 3]
 
 
+def test_months_announced_by_a_run_cut_short_are_ingested(spark, tmp_path):
+    zone = landing(spark, str(tmp_path / "zone"), FILES)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    B.publish_arrivals(wh, zone.files(), "demo", before="2025-02-01 00:00:00")
+    metrics = B.ingest(zone, wh, BronzeSpec("demo", "/l/demo", "/schemas/demo", "csv", "dw", "ID"), monthly=True)
+    assert (sum(m.new_files for m in metrics), sum(m.passed for m in metrics)) == (5, 4)
+
+
 def test_tasks_read_less_of_landed_lines_unless_told_otherwise(spark, tmp_path):
     limit, session = "spark.sql.files.maxPartitionBytes", spark.newSession()
     LandingZone(session, str(tmp_path))
