@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from strata.plans.incremental import sales_arrivals
 from strata.plans.specs import BronzeSpec
 from strata.sources.landing import LandingZone, bronze_rows
-from strata.sources.tables import Warehouse
+from strata.sources.tables import Warehouse, count_data_files
 from strata.streaming import bronze as B
 
 # A made-up landing zone for the test: drifted headers, a bad value, a NULL key, an old file.
@@ -103,6 +104,12 @@ def test_tasks_read_less_of_landed_lines_unless_told_otherwise(spark, tmp_path):
     assert session.conf.get(limit) == "64MB"
 
 
+def test_sales_that_wait_together_are_one_batch(spark, small_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    sales_arrivals(LandingZone(spark, small_dir), wh, monthly=False)
+    assert count_data_files(spark, B.arrivals_path(wh, "sales")) == 1
+
+
 def test_partitioned_sink(spark, tmp_path):
     zone = landing(spark, str(tmp_path / "zone"), FILES)
     wh = Warehouse(spark, str(tmp_path / "wh"))
