@@ -104,6 +104,13 @@ def test_tasks_read_less_of_landed_lines_unless_told_otherwise(spark, tmp_path):
     assert session.conf.get(limit) == "64MB"
 
 
+def test_lines_of_a_month(spark, tmp_path):
+    zone = landing(spark, str(tmp_path / "zone"), FILES + FILES[:1])  # a file logged twice keeps its lines once
+    lines = B.lines_by_month(Warehouse(spark, str(tmp_path / "wh")), zone.lines("demo"), zone.files("demo"))
+    assert {row.id for row in B.of_month(lines, dt.date(2025, 1, 1)).collect()} == {"1", "2"}
+    assert B.of_month(lines, dt.date(2025, 2, 1)).count() == 3
+
+
 def test_sales_that_wait_together_are_one_batch(spark, small_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     sales_arrivals(LandingZone(spark, small_dir), wh, monthly=False)
