@@ -51,6 +51,13 @@ def test_bind_by_name_and_rescue(spark, tmp_path):
     assert got["/l/demo/missing.csv"] == ("6", None, None)
 
 
+def test_headers_are_looked_at_once_per_file_not_per_line(spark, tmp_path):
+    zone = landing(spark, str(tmp_path / "zone"), FILES)
+    rows = bronze_rows(zone.lines("demo"), zone.files("demo"), zone.frozen_columns("demo"))
+    per_line = rows._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+    assert "array_contains" not in per_line and "regexp" not in per_line
+
+
 def test_stream_gate_rerun_and_old_file(spark, tmp_path):
     root = str(tmp_path / "zone")
     zone = landing(spark, root, FILES)
