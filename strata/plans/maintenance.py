@@ -14,8 +14,9 @@ import json
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.quality import ExpectationFailed, Rule, rule_counts_frame
 from strata.plans import gold as G
@@ -79,10 +80,29 @@ def compact(wh: Warehouse, name: str, target_file_bytes: int = TARGET_FILE_BYTES
         raise ValueError(f"{name} is not a published table; stream tables are never compacted")
     before = wh.spark.read.parquet(current)
     files = max(1, min(count_data_files(wh.spark, current), math.ceil(_bytes(wh.spark, current) / target_file_bytes)))
-    after = wh.refresh(before.repartition(files), name)
+    # Files are joined as they are read: no row moves to another task first.
+    after = wh.refresh(before.coalesce(files), name)
     return before, after
 
 
+def _leaves(schema: T.StructType, parent: Column | None = None) -> list[Column]:
+    """A table's columns, those inside structs one by one."""
+    out = []
+    for field in schema.fields:
+        column = F.col(f"`{field.name}`") if parent is None else parent[field.name]
+        out += [column.isNull(), *(_leaves(field.dataType, column) if isinstance(field.dataType, T.StructType) else [column])]
+    return out
+
+
+def row_digest(df: DataFrame) -> Row:
+    """The number of rows, and sums of two 64-bit hashes over them: equal for equal rows in any order, each copy counted.
+
+    One pass without a shuffle of rows. Other rows give the same digest by a chance of about 1 in 2**128.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), *_leaves(df.schema)).cast("decimal(20,0)")) for seed in (1, 2)]
+    return df.agg(F.count(F.lit(1)).alias("rows"), *sums).first()
+
+
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver targets rewritten into fewer, larger files without changing a row."""
     p = pipeline_for(spark, data_dir, "table_compaction")
@@ -92,8 +112,8 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for s in p.silver_specs:
         before, after = compact(p.wh, s.target_silver_table)
-        same = before.exceptAll(after).limit(1).count() == 0 and after.exceptAll(before).limit(1).count() == 0
-        rows.append((s.target_silver_table, before.count(), after.count(), same,
+        was, now = row_digest(before), row_digest(after)
+        rows.append((s.target_silver_table, was["rows"], now["rows"], was == now,
                      count_data_files(spark, p.wh.current_path(s.target_silver_table))))
     return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_after BIGINT, "
                                        "same_rows BOOLEAN, files_after BIGINT")

@@ -51,3 +51,19 @@ def test_compaction_never_adds_files(spark, tmp_path):
     assert count_data_files(spark, wh.current_path("numbers")) == 3
     maintenance.compact(wh, "numbers")
     assert count_data_files(spark, wh.current_path("numbers")) == 1
+
+
+def test_row_digest_tells_rows_apart_but_not_their_order(spark):
+    schema = "a STRING, b STRING, s STRUCT<x: STRING, y: STRING>"
+    rows = [("1", None, (None, "u")), ("2", "v", None), ("2", "v", None)]
+    digest = maintenance.row_digest(spark.createDataFrame(rows, schema))
+    assert digest == maintenance.row_digest(spark.createDataFrame(rows[::-1], schema).repartition(3))
+    others = [rows[:2], [*rows, rows[0]], [rows[0], *rows[:2]], [(None, "1", (None, "u")), *rows[1:]], [("1", None, ("u", None)), *rows[1:]]]
+    assert all(digest != maintenance.row_digest(spark.createDataFrame(other, schema)) for other in others)
+
+
+def test_compaction_joins_files_without_moving_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.publish(spark.range(0, 30_000, 1, 3), "numbers")
+    _, after = maintenance.compact(wh, "numbers")
+    assert [row["id"] % 10_000 for row in after.collect()] == [*range(10_000)] * 3
