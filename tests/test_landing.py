@@ -105,7 +105,7 @@ def test_months_announced_by_a_run_cut_short_are_ingested(spark, tmp_path):
 def test_tasks_read_less_of_landed_lines_unless_told_otherwise(spark, tmp_path):
     limit, session = "spark.sql.files.maxPartitionBytes", spark.newSession()
     LandingZone(session, str(tmp_path))
-    assert session.conf.get(limit) == str(32 * 1024 * 1024)
+    assert session.conf.get(limit) == str(8 * 1024 * 1024)
     session.conf.set(limit, "64MB")
     LandingZone(session, str(tmp_path))
     assert session.conf.get(limit) == "64MB"
