@@ -41,7 +41,7 @@ def erased_values(p: Pipeline, customer_ids: Sequence[int]) -> DataFrame:
 
 
 def load_anew(p: Pipeline, feeds: set[str]) -> list[str]:
-    """Load some feeds again from the landing zone, rebuild silver and gold, and only then remove the old rows.
+    """Load some feeds again from the landing zone, rebuild their silver and all gold, and only then remove the old rows.
 
     Returns the folders that still hold old rows because an earlier session wrote
     them: only folders made by this run are removed, the others are their owner's to remove.
@@ -52,7 +52,7 @@ def load_anew(p: Pipeline, feeds: set[str]) -> list[str]:
             streams += [spec.staging_table_name, SV.quarantine_name(spec)]
     for name in streams:
         p.wh.restart_stream(name)
-    report = p.refresh()
+    report = p.refresh(feeds=feeds)
     if report.failed:
         raise RuntimeError(f"old rows are kept, as these tables could not be built anew: {report.failed}")
     published = [spec.target_silver_table for spec in p.silver_specs] + [spec.target for spec in p.gold_specs]

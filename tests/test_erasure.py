@@ -8,10 +8,11 @@ import duckdb
 import pytest
 
 from strata.plans.erasure import erase_from_layers
-from strata.plans.warehouse import Pipeline
+from strata.plans.warehouse import Pipeline, pipeline_for
 from strata.session import new_run_root
 from strata.sources.landing import LandingZone
 from strata.sources.tables import Warehouse, list_dirs
+from strata.streaming import bronze as B
 
 IDS = [17, 42, 156]
 CLEANED = """TRY_CAST(CASE WHEN regexp_full_match(trim(cst_id, ' '), '-?[0-9]+') THEN trim(cst_id, ' ') END AS INTEGER)"""
@@ -67,3 +68,19 @@ def test_layers_equal_a_load_without_the_customers(spark, small_dir, without_cus
         p.wh.restart_stream(spec.staging_table_name)
     p.refresh()
     assert p.table_counts() == expected.table_counts()
+
+
+def test_a_reload_folds_only_the_targets_whose_logs_have_changed(spark, small_dir):
+    p = pipeline_for(spark, small_dir, "reload_of_one_feed")
+    p.run_bronze(before="2025-07-01 00:00:00")
+    p.run_staging()
+    p.apply_silver()
+    folded = lambda: {s.bronze_table_name: p.wh.current_path(s.target_silver_table) for s in p.silver_specs}
+    first = folded()
+    p.apply_silver({"crm_customer"})
+    second = folded()
+    assert {feed for feed in first if first[feed] != second[feed]} == {"crm_customer"}
+    B.ingest(p.zone, p.wh, p.bronze_spec("sales"))
+    p.run_staging()
+    p.apply_silver({"crm_customer"})
+    assert {feed for feed, path in folded().items() if path != second[feed]} == {"crm_customer", "sales"}
